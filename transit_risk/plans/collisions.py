@@ -203,8 +203,9 @@ def collision_persons_latest(persons: DataFrame) -> DataFrame:
     """The current person table: each person row with an id once, in its latest corrected version.
 
     The latest report wins; among reports at the same time the largest injury label, then
-    the latest crash date. Rows without an id cannot be placed and are left out (see
-    :func:`quarantine_missing_ids`).
+    the latest crash date, then the largest value of each remaining column in table order
+    (NULL lowest), so the choice is the same on every run. Rows without an id cannot be
+    placed and are left out (see :func:`quarantine_missing_ids`).
     """
     with_id = persons.where(F.col("unique_id").isNotNull())
     return latest_by_key(with_id, list(COLLISION_KEY), COLLISION_ORDER).select(*persons.columns)
@@ -269,3 +270,104 @@ def run_collision_persons_latest(spark: SparkSession, source_dir: str) -> DataFr
     wh = Warehouse.for_job(spark, "collision_persons_latest", source_dir)
     wh.replace(quarantine_missing_ids(persons), "raw", "collision_persons_quarantine")
     return wh.replace(collision_persons_latest(persons), "analytics", "collision_persons_current")
+
+
+# -- statements of the results, in DuckDB SQL over the raw tables -----------------------------
+
+_STREET = (
+    "CRASH_DATE >= DATE '2023-01-01' AND CRASH_DATE < DATE '2025-01-01' "
+    "AND PERSON_INJURY IN ('Injured', 'Killed') AND PERSON_TYPE IN ('Occupant', 'Bicyclist', 'Pedestrian')"
+)
+_MODE = "CASE PERSON_TYPE WHEN 'Occupant' THEN 'Car' WHEN 'Bicyclist' THEN 'Bike' ELSE PERSON_TYPE END"
+_MONTH = "CAST(date_trunc('month', CRASH_DATE) AS DATE)"
+
+CRASHES_PER_MONTH_SQL = f"""
+SELECT {_MONTH} AS date_month, count(DISTINCT collision_id) AS crashes,
+       count(DISTINCT unique_id) AS persons, count(*) AS rows
+FROM collision_persons WHERE CRASH_DATE IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+PERSONS_PER_CRASH_SQL = """
+WITH c AS (SELECT collision_id, count(DISTINCT unique_id) AS persons FROM collision_persons GROUP BY 1)
+SELECT persons, count(*) AS crashes FROM c GROUP BY 1 ORDER BY 1
+"""
+
+INJURIES_BY_HOUR_SQL = f"""
+WITH s AS (
+    SELECT {_MODE} AS mode, unique_id,
+           TRY_CAST(regexp_extract(CRASH_TIME, '^([0-9]{{1,2}}):([0-9]{{2}})$', 1) AS INTEGER) AS h,
+           TRY_CAST(regexp_extract(CRASH_TIME, '^([0-9]{{1,2}}):([0-9]{{2}})$', 2) AS INTEGER) AS m
+    FROM collision_persons WHERE {_STREET}
+)
+SELECT h AS hour, mode, count(unique_id) AS injuries FROM s
+WHERE h IS NOT NULL AND h <= 23 AND m <= 59 GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+INJURIES_BY_WEEKDAY_SQL = f"""
+WITH s AS (SELECT isodow(CRASH_DATE) AS weekday, {_MODE} AS mode, unique_id FROM collision_persons WHERE {_STREET}),
+d AS (SELECT isodow(d) AS weekday, count(*) AS days
+      FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d) GROUP BY 1)
+SELECT CAST(s.weekday AS INTEGER) AS weekday, mode, count(unique_id) AS injuries,
+       count(unique_id) / max(d.days) AS per_day
+FROM s JOIN d ON s.weekday = d.weekday GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+AGE_BAND_INJURIES_SQL = f"""
+SELECT {_MODE} AS mode,
+       CASE WHEN PERSON_AGE BETWEEN 0 AND 17 THEN '0-17' WHEN PERSON_AGE BETWEEN 18 AND 29 THEN '18-29'
+            WHEN PERSON_AGE BETWEEN 30 AND 44 THEN '30-44' WHEN PERSON_AGE BETWEEN 45 AND 64 THEN '45-64'
+            WHEN PERSON_AGE BETWEEN 65 AND 120 THEN '65+' ELSE 'unknown' END AS band,
+       count(unique_id) AS injuries, count(unique_id) FILTER (WHERE PERSON_INJURY = 'Killed') AS killed
+FROM collision_persons WHERE {_STREET} GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+INJURIES_BY_FACTOR_SQL = f"""
+SELECT CONTRIBUTING_FACTOR_1 AS factor, {_MODE} AS mode, count(unique_id) AS injuries,
+       count(unique_id) FILTER (WHERE PERSON_INJURY = 'Killed') AS killed
+FROM collision_persons WHERE {_STREET} GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+INJURIES_BY_SEVERITY_SQL = f"""
+SELECT {_MONTH} AS date_month, {_MODE} AS mode,
+       count(unique_id) FILTER (WHERE PERSON_INJURY = 'Injured') AS injured,
+       count(unique_id) FILTER (WHERE PERSON_INJURY = 'Killed') AS killed
+FROM collision_persons WHERE {_STREET} GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+PERSONS_BY_TYPE_SQL = f"""
+SELECT {_MONTH} AS date_month, PERSON_TYPE AS person_type, PERSON_INJURY AS person_injury,
+       count(unique_id) AS persons, count(*) AS rows
+FROM collision_persons WHERE CRASH_DATE >= DATE '2023-01-01' AND CRASH_DATE < DATE '2025-01-01'
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+LATE_REPORTS_SQL = f"""
+SELECT {_MONTH} AS date_month, count(*) AS rows,
+       count(*) FILTER (WHERE date_diff('day', CRASH_DATE, CAST(reported_at AS DATE)) >= 30) AS late_rows,
+       CAST(max(date_diff('day', CRASH_DATE, CAST(reported_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM collision_persons WHERE CRASH_DATE IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+LATEST_PERSONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY unique_id
+        ORDER BY reported_at DESC, PERSON_INJURY DESC NULLS LAST, CRASH_DATE DESC NULLS LAST,
+                 collision_id DESC NULLS LAST, CRASH_TIME DESC NULLS LAST, PERSON_ID DESC NULLS LAST,
+                 PERSON_TYPE DESC NULLS LAST, VEHICLE_ID DESC NULLS LAST, PERSON_AGE DESC NULLS LAST,
+                 PERSON_SEX DESC NULLS LAST, BODILY_INJURY DESC NULLS LAST, SAFETY_EQUIPMENT DESC NULLS LAST,
+                 CONTRIBUTING_FACTOR_1 DESC NULLS LAST, COMPLAINT DESC NULLS LAST) AS rn
+    FROM collision_persons WHERE unique_id IS NOT NULL
+) WHERE rn = 1
+"""
+
+
+def fatality_rate_sql(monthly_trips_sql: str) -> str:
+    """Killed per million trips, over the monthly trips statement given."""
+    return f"""
+WITH r AS ({monthly_trips_sql}), s AS ({INJURIES_BY_SEVERITY_SQL})
+SELECT r.date_month, r.mode, round(r.trips, 0) AS trips, CAST(coalesce(s.killed, 0) AS BIGINT) AS killed,
+       round(coalesce(s.killed, 0) * 1000000 / NULLIF(round(r.trips, 0), 0), 2) AS killed_per_million_trips
+FROM r LEFT JOIN s ON r.date_month = s.date_month AND r.mode = s.mode
+WHERE r.mode IN ('Car', 'Bike', 'Pedestrian') ORDER BY 1, 2
+"""

@@ -224,3 +224,52 @@ def run_export_safety_series(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _built_warehouse(spark, source_dir, "export_safety_series")
     flagship = wh.read("analytics", "fct_safety_incidents")
     return export_series(flagship, f"{wh.root}/exports/safety_series")
+
+
+# -- statements of the results, in DuckDB SQL over the flagship table -------------------------
+
+LINE_SERIES_SQL = """
+SELECT date_month, mode, variable, value FROM (
+    SELECT date_month, mode, 0 AS pos, 'trips' AS variable, CAST(trips AS DOUBLE) AS value FROM fct_safety_incidents
+    UNION ALL
+    SELECT date_month, mode, 1, 'injuries', CAST(injuries AS DOUBLE) FROM fct_safety_incidents
+) ORDER BY date_month, mode, pos
+"""
+
+EXPORTED_SERIES_SQL = """
+SELECT date_month, mode, variable, value FROM (
+    SELECT date_month, mode, 'trips' AS variable, CAST(trips AS DOUBLE) AS value FROM fct_safety_incidents
+    UNION ALL SELECT date_month, mode, 'injuries', CAST(injuries AS DOUBLE) FROM fct_safety_incidents
+    UNION ALL SELECT date_month, mode, 'felonies', CAST(felonies AS DOUBLE) FROM fct_safety_incidents
+    UNION ALL SELECT date_month, mode, 'safety_incidents', CAST(safety_incidents AS DOUBLE) FROM fct_safety_incidents
+    UNION ALL SELECT date_month, mode, 'safety_incidents_per_million_trips',
+                     CAST(safety_incidents_per_million_trips AS DOUBLE) FROM fct_safety_incidents
+)
+"""
+
+BAR_TOTALS_SQL = """
+SELECT date_month, CAST(sum(safety_incidents) AS DOUBLE) AS value FROM fct_safety_incidents GROUP BY 1 ORDER BY 1
+"""
+
+STACKED_BAR_TOTALS_SQL = """
+SELECT date_month, mode, CAST(sum(injuries) AS DOUBLE) AS value FROM fct_safety_incidents GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+MONTH_BOUNDS_SQL = """
+SELECT CAST(date_trunc('month', min(date_month)) AS DATE) AS min_month,
+       CAST(date_trunc('month', max(date_month)) AS DATE) AS max_month
+FROM fct_safety_incidents
+"""
+
+MONTH_FILTER_SQL = """
+SELECT * FROM fct_safety_incidents
+WHERE date_month >= DATE '2024-03-01' AND date_month <= DATE '2024-08-01'
+ORDER BY date_month, mode
+"""
+
+STORED_ROW_COUNTS_SQL = """
+SELECT 'fct_collisions' AS table_name, count(*) AS rows FROM fct_collisions
+UNION ALL SELECT 'fct_felonies', count(*) FROM fct_felonies
+UNION ALL SELECT 'fct_ridership', count(*) FROM fct_ridership
+UNION ALL SELECT 'fct_safety_incidents', count(*) FROM fct_safety_incidents
+"""

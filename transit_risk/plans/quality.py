@@ -207,3 +207,56 @@ def run_duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return column_profile(read_all_raw(spark, source_dir))
+
+
+# -- statements of the results, in DuckDB SQL over the raw tables -----------------------------
+
+_MONTH_READ = (
+    "(CASE WHEN regexp_matches(Month, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') THEN CAST(try_strptime(Month, '%m/%d/%Y') AS DATE) "
+    "WHEN regexp_matches(Month, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(Month, '%Y-%m-%d') AS DATE) END)"
+)
+_RULE_SQL = {
+    ("ridership_counts", "count_null"): '"Count" IS NULL',
+    ("ridership_counts", "count_negative"): '"Count" < 0',
+    ("ridership_counts", "mode_unknown"): "Mode IS NULL OR Mode NOT IN (SELECT Mode FROM counting_points)",
+    ("ridership_counts", "point_missing"): "point_id IS NULL OR point_id NOT IN (SELECT point_id FROM counting_points)",
+    ("felony_counts", "month_unreadable"): f"{_MONTH_READ} IS NULL",
+    ("felony_counts", "count_null"): "Felony_Count IS NULL",
+    ("felony_counts", "agency_unknown"): "Agency IS NULL OR Agency NOT IN ('NYCT', 'LIRR', 'MNR', 'SIR')",
+    ("transit_safety", "month_unreadable"): f"{_MONTH_READ} IS NULL",
+    ("transit_safety", "value_null"): "Value IS NULL",
+    ("collision_persons", "id_null"): "unique_id IS NULL",
+    ("collision_persons", "date_null"): "CRASH_DATE IS NULL",
+    ("collision_persons", "age_invalid"): "PERSON_AGE < 0 OR PERSON_AGE > 120",
+}
+
+RULE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{r}' AS rule, count(*) FILTER (WHERE {cond}) AS bad_rows FROM {t}"
+    for (t, r), cond in _RULE_SQL.items()
+)
+
+_PROFILED = {
+    "ridership_counts": ("Date", "Mode", "point_id", "unit_id", "Fare_Class", "Count", "as_of"),
+    "collision_persons": (
+        "unique_id", "collision_id", "CRASH_DATE", "CRASH_TIME", "PERSON_ID", "PERSON_TYPE", "PERSON_INJURY",
+        "VEHICLE_ID", "PERSON_AGE", "PERSON_SEX", "BODILY_INJURY", "SAFETY_EQUIPMENT", "CONTRIBUTING_FACTOR_1",
+        "COMPLAINT", "reported_at",
+    ),
+    "counting_points": ("point_id", "Mode", "name", "borough", "lines", "latitude", "longitude", "opened"),
+    "felony_counts": ("Month", "Agency", "Police_Force", "Felony_Type", "Felony_Count"),
+    "transit_safety": ("Month", "Agency", "Metric", "Value", "Unit", "Published"),
+}
+
+REPEATED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"
+    for t in _PROFILED
+)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+    f"count(DISTINCT \"{c}\") AS distinct_count FROM {t}"
+    for t, cols in _PROFILED.items()
+    for c in cols
+)

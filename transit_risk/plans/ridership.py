@@ -257,3 +257,117 @@ def run_ridership_latest_counts(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_ridership_revisions_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return ridership_revisions_summary(_ridership(spark, source_dir))
+
+
+# -- statements of the results, in DuckDB SQL over the raw tables -----------------------------
+
+_RIDES_WINDOW = "\"Date\" >= DATE '2023-01-01' AND \"Date\" < DATE '2025-01-01'"
+
+MONTHLY_ENTRIES_BY_MODE_SQL = f"""
+SELECT CAST(date_trunc('month', "Date") AS DATE) AS date_month, Mode AS mode,
+       CAST(sum("Count") AS BIGINT) AS trips, count(*) AS rows
+FROM ridership_counts WHERE {_RIDES_WINDOW}
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+DAILY_ENTRIES_BY_MODE_SQL = """
+SELECT "Date", Mode AS mode, CAST(sum("Count") AS BIGINT) AS trips
+FROM ridership_counts
+WHERE Mode IN (SELECT DISTINCT Mode FROM counting_points)
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+FARE_CLASS_ENTRIES_SQL = f"""
+WITH a AS (
+    SELECT CAST(date_trunc('month', "Date") AS DATE) AS date_month, Mode AS mode,
+           Fare_Class AS fare_class, CAST(sum("Count") AS BIGINT) AS trips
+    FROM ridership_counts WHERE {_RIDES_WINDOW} AND Mode IN ('Subway', 'Bus')
+    GROUP BY 1, 2, 3
+)
+SELECT date_month, mode, fare_class, trips,
+       trips / NULLIF(sum(trips) OVER (PARTITION BY date_month, mode), 0) AS share
+FROM a ORDER BY 1, 2, 3
+"""
+
+POINT_ROW_SHARE_SQL = """
+SELECT point_id, count(*) AS rows,
+       count(*) / (SELECT count(*) FROM ridership_counts) AS row_share,
+       CAST(sum("Count") AS BIGINT) AS trips
+FROM ridership_counts GROUP BY point_id ORDER BY rows DESC, point_id
+"""
+
+POINT_MONTH_ENTRIES_SQL = f"""
+SELECT CAST(date_trunc('month', r."Date") AS DATE) AS date_month, r.point_id, p.name, p.Mode AS mode,
+       CAST(sum(r."Count") AS BIGINT) AS trips, count(*) AS rows
+FROM ridership_counts r JOIN counting_points p ON r.point_id = p.point_id
+WHERE r.{_RIDES_WINDOW}
+GROUP BY 1, 2, 3, 4 ORDER BY 1, 2
+"""
+
+TOP_POINTS_SQL = f"""
+WITH pm AS ({POINT_MONTH_ENTRIES_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY date_month, mode ORDER BY trips DESC, point_id) AS rnk
+    FROM pm WHERE trips IS NOT NULL
+)
+SELECT date_month, mode, CAST(rnk AS INTEGER) AS rank, point_id, name, trips
+FROM ranked WHERE rnk <= 5 ORDER BY 1, 2, 3
+"""
+
+BOROUGH_ENTRIES_SQL = f"""
+SELECT CAST(date_trunc('month', r."Date") AS DATE) AS date_month, p.borough, p.Mode AS mode,
+       CAST(sum(r."Count") AS BIGINT) AS trips
+FROM ridership_counts r JOIN counting_points p ON r.point_id = p.point_id
+WHERE r.{_RIDES_WINDOW}
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+_MEASURED_SQL = f"""
+SELECT CAST(date_trunc('month', "Date") AS DATE) AS date_month, Mode AS mode, CAST(sum("Count") AS DOUBLE) AS trips
+FROM ridership_counts WHERE {_RIDES_WINDOW} AND Mode IN ('Subway', 'Bus') GROUP BY 1, 2
+"""
+
+MEASURED_TOTAL_SQL = f"""
+WITH base AS ({_MEASURED_SQL})
+SELECT date_month, 'Bus + Subway total' AS mode, sum(trips) AS trips FROM base GROUP BY 1 ORDER BY 1
+"""
+
+DAILY_SHARE_ESTIMATE_SQL = f"""
+WITH base AS (
+    SELECT "Date", Mode AS mode, CAST(sum("Count") AS DOUBLE) AS trips
+    FROM ridership_counts WHERE {_RIDES_WINDOW} AND Mode IN ('Subway', 'Bus') GROUP BY 1, 2
+),
+total AS (SELECT "Date", sum(trips) AS t FROM base GROUP BY 1)
+SELECT "Date", mode, trips FROM base
+UNION ALL SELECT "Date", 'Pedestrian', t * (45 / 17) FROM total
+UNION ALL SELECT "Date", 'Car', t * (34 / 17) FROM total
+UNION ALL SELECT "Date", 'Bike', t * (3 / 17) FROM total
+ORDER BY 1, 2
+"""
+
+LATEST_RIDERSHIP_SQL = """
+SELECT "Date", Mode, point_id, unit_id, Fare_Class, "Count", as_of FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY "Date", unit_id, Fare_Class
+        ORDER BY as_of DESC, "Count" DESC NULLS LAST, Mode ASC NULLS LAST, point_id ASC NULLS LAST) AS rn
+    FROM ridership_counts
+) WHERE rn = 1
+"""
+
+REVISIONS_SUMMARY_SQL = f"""
+WITH r AS (SELECT * FROM ridership_counts WHERE {_RIDES_WINDOW}),
+k AS (SELECT "Date", unit_id, Fare_Class, min(as_of) AS first_at, max(as_of) AS last_at FROM r GROUP BY 1, 2, 3),
+f AS (
+    SELECT k."Date", k.unit_id, k.Fare_Class, k.first_at <> k.last_at AS revised,
+           max(CASE WHEN r.as_of = k.first_at THEN r."Count" END) AS first_count,
+           max(CASE WHEN r.as_of = k.last_at THEN r."Count" END) AS last_count
+    FROM k JOIN r ON r."Date" = k."Date" AND r.unit_id = k.unit_id
+                 AND r.Fare_Class IS NOT DISTINCT FROM k.Fare_Class
+    GROUP BY 1, 2, 3, 4
+)
+SELECT CAST(date_trunc('month', "Date") AS DATE) AS date_month, count(*) AS keys,
+       count(*) FILTER (WHERE revised) AS revised_keys,
+       CAST(coalesce(sum(CASE WHEN revised AND first_count IS NOT NULL AND last_count IS NOT NULL
+                              THEN last_count - first_count END), 0) AS BIGINT) AS count_change
+FROM f GROUP BY 1 ORDER BY 1
+"""

@@ -408,3 +408,90 @@ def run_poisson_rate_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_incident_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return incident_forecast(combined_frame(spark, source_dir))
+
+
+# -- statements of the results, in DuckDB SQL over the four fact tables -----------------------
+
+COMBINED_ROWS_SQL = """
+SELECT date_month, mode, trips, injuries, felonies, safety_incidents,
+       round(safety_incidents * 1000000 / NULLIF(trips, 0), 2) AS rate
+FROM (
+    SELECT date_month, mode, max(trips) AS trips, sum(injuries) AS injuries,
+           CAST(sum(felonies) AS BIGINT) AS felonies, sum(safety_incidents) AS safety_incidents
+    FROM fct_safety_incidents GROUP BY 1, 2
+)
+"""
+
+MODE_RISK_RANK_SQL = f"""
+WITH c AS ({COMBINED_ROWS_SQL})
+SELECT date_month, mode, rate,
+       CASE WHEN rate IS NOT NULL THEN CAST(rank() OVER (PARTITION BY date_month ORDER BY rate DESC NULLS LAST) AS INTEGER) END AS risk_rank
+FROM c ORDER BY 1, 2
+"""
+
+ROLLING_12M_RATE_SQL = f"""
+WITH c AS ({COMBINED_ROWS_SQL})
+SELECT date_month, mode, CAST(count(*) OVER w AS INTEGER) AS months_12m,
+       sum(trips) OVER w AS trips_12m, sum(safety_incidents) OVER w AS incidents_12m,
+       (sum(safety_incidents) OVER w) * 1000000 / NULLIF(sum(trips) OVER w, 0) AS rate_12m
+FROM c
+WINDOW w AS (PARTITION BY mode ORDER BY year(date_month) * 12 + month(date_month)
+             RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+ORDER BY 1, 2
+"""
+
+YOY_RATE_CHANGE_SQL = f"""
+WITH c AS ({COMBINED_ROWS_SQL}),
+u AS (SELECT date_month, mode, safety_incidents * 1000000 / NULLIF(trips, 0) AS u FROM c)
+SELECT a.date_month, a.mode, a.u AS rate_2024, b.u AS rate_2023, a.u - b.u AS change,
+       a.u / NULLIF(b.u, 0) AS ratio
+FROM u a LEFT JOIN u b ON b.mode = a.mode AND b.date_month = CAST(a.date_month - INTERVAL 12 MONTH AS DATE)
+WHERE year(a.date_month) = 2024 ORDER BY 1, 2
+"""
+
+ANNUAL_RISK_SQL = f"""
+WITH c AS ({COMBINED_ROWS_SQL})
+SELECT CAST(year(date_month) AS INTEGER) AS year, mode, CAST(count(*) AS INTEGER) AS months,
+       sum(trips) AS trips, sum(injuries) AS injuries, CAST(sum(felonies) AS BIGINT) AS felonies,
+       sum(safety_incidents) AS safety_incidents,
+       round(sum(safety_incidents) * 1000000 / NULLIF(sum(trips), 0), 2) AS safety_incidents_per_million_trips
+FROM c GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+WORST_MONTHS_SQL = f"""
+WITH c AS ({COMBINED_ROWS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY mode ORDER BY rate DESC, date_month) AS rnk FROM c WHERE rate IS NOT NULL)
+SELECT mode, CAST(rnk AS INTEGER) AS rank, date_month, rate FROM r WHERE rnk <= 3 ORDER BY 1, 2
+"""
+
+ANOMALY_MONTHS_SQL = f"""
+WITH c AS ({COMBINED_ROWS_SQL}),
+s AS (
+    SELECT date_month, mode, rate, avg(rate) OVER (PARTITION BY mode) AS mean_rate,
+           stddev_samp(rate) OVER (PARTITION BY mode) AS sd_rate, count(*) OVER (PARTITION BY mode) AS n
+    FROM c WHERE rate IS NOT NULL
+)
+SELECT date_month, mode, rate, mean_rate, sd_rate, (rate - mean_rate) / sd_rate AS z
+FROM s WHERE n >= 3 AND sd_rate <> 0 AND abs((rate - mean_rate) / sd_rate) > 2
+ORDER BY 1, 2
+"""
+
+INJURY_TREND_SQL = f"""
+WITH c AS ({COMBINED_ROWS_SQL}),
+p AS (
+    SELECT mode, CAST((year(date_month) - 2023) * 12 + month(date_month) - 1 AS DOUBLE) AS t, injuries
+    FROM c WHERE injuries IS NOT NULL
+),
+f AS (
+    SELECT mode, count(*) AS n, regr_slope(injuries, t) AS slope, regr_intercept(injuries, t) AS intercept,
+           var_pop(t) AS vt, var_pop(injuries) AS vy, avg(injuries) AS my
+    FROM p GROUP BY 1
+)
+SELECT f.mode, f.n, f.slope, f.intercept,
+       CASE WHEN f.vt > 0 AND f.vy > 0 THEN
+           1 - sum(power(p.injuries - (f.intercept + f.slope * p.t), 2)) / sum(power(p.injuries - f.my, 2))
+       END AS r2
+FROM f JOIN p ON p.mode = f.mode
+GROUP BY f.mode, f.n, f.slope, f.intercept, f.vt, f.vy
+ORDER BY 1
+"""

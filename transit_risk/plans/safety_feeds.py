@@ -197,3 +197,104 @@ def run_rate_to_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return injury_counts_from_rates(
         read_table(spark, source_dir, "transit_safety"), read_table(spark, source_dir, "ridership_counts")
     )
+
+
+# -- statements of the results, in DuckDB SQL over the raw tables -----------------------------
+
+
+def _month_text_sql(col: str = "Month", day_first: bool = False) -> str:
+    first = "%d/%m/%Y" if day_first else "%m/%d/%Y"
+    return (
+        f"CASE WHEN regexp_matches({col}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') "
+        f"THEN CAST(try_strptime({col}, '{first}') AS DATE) "
+        f"WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+        f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END"
+    )
+
+
+_IN_WINDOW = "date_month >= DATE '2023-01-01' AND date_month < DATE '2025-01-01'"
+
+FELONIES_BY_TYPE_SQL = f"""
+WITH f AS (
+    SELECT {_month_text_sql()} AS date_month, Agency AS agency, Felony_Type AS felony_type, Felony_Count
+    FROM felony_counts
+)
+SELECT date_month, agency, felony_type, CAST(sum(Felony_Count) AS BIGINT) AS felonies
+FROM f WHERE {_IN_WINDOW} GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""
+
+
+def felony_rate_sql(monthly_trips_sql: str) -> str:
+    """City-transit felonies per million subway trips, over the monthly trips statement given."""
+    return f"""
+WITH t AS ({FELONIES_BY_TYPE_SQL}), r AS ({monthly_trips_sql})
+SELECT t.date_month, t.felony_type, t.felonies, r.trips AS subway_trips,
+       t.felonies * 1000000 / NULLIF(r.trips, 0) AS felonies_per_million_trips
+FROM t LEFT JOIN r ON r.date_month = t.date_month AND r.mode = 'Subway'
+WHERE t.agency = 'NYCT' ORDER BY 1, 2
+"""
+
+
+FORWARD_FILLED_METRICS_SQL = f"""
+WITH v AS (
+    SELECT Metric, CAST(date_trunc('month', {_month_text_sql()}) AS DATE) AS date_month, max(Value) AS value
+    FROM transit_safety WHERE ({_month_text_sql()}) IS NOT NULL GROUP BY 1, 2
+),
+cal AS (
+    SELECT m.Metric, CAST(t.d AS DATE) AS date_month
+    FROM (SELECT DISTINCT Metric FROM v) m,
+         range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(d)
+),
+src AS (
+    SELECT c.date_month, c.Metric,
+           (SELECT max(v.date_month) FROM v
+            WHERE v.Metric = c.Metric AND v.date_month <= c.date_month AND v.value IS NOT NULL) AS source_month
+    FROM cal c
+)
+SELECT s.date_month, s.Metric, v.value, s.source_month IS DISTINCT FROM s.date_month AS filled, s.source_month
+FROM src s LEFT JOIN v ON v.Metric = s.Metric AND v.date_month = s.source_month
+ORDER BY 1, 2
+"""
+
+CARRIED_METRICS_SQL = f"""
+WITH r AS (SELECT {_month_text_sql()} AS date_month, Metric, CAST(Value AS DOUBLE) AS Value FROM transit_safety),
+k AS (SELECT * FROM r WHERE date_month IS NOT NULL)
+SELECT date_month, Metric, Value, false AS copied FROM k
+UNION ALL
+SELECT DATE '2024-12-01', Metric, Value, true FROM k
+WHERE date_month = DATE '2024-11-01'
+  AND Metric NOT IN (SELECT Metric FROM k WHERE date_month = DATE '2024-12-01')
+ORDER BY 1, 2
+"""
+
+COERCED_MONTHS_SQL = f"""
+SELECT Month, Metric, Value, {_month_text_sql()} AS month_date FROM transit_safety
+"""
+
+SWAPPED_MONTHS_SQL = f"""
+WITH l AS (SELECT Month, {_month_text_sql(day_first=True)} AS loaded_date FROM felony_counts)
+SELECT Month, loaded_date, make_date(year(loaded_date), day(loaded_date), month(loaded_date)) AS repaired_date
+FROM l
+"""
+
+RAIL_INJURY_COUNTS_SQL = f"""
+WITH e AS (
+    SELECT CAST(date_trunc('month', "Date") AS DATE) AS date_month, Mode AS mode, CAST(sum("Count") AS DOUBLE) AS trips
+    FROM ridership_counts
+    WHERE "Date" >= DATE '2023-01-01' AND "Date" < DATE '2025-01-01'
+      AND Mode IN ('Subway', 'Staten Island Railway')
+    GROUP BY 1, 2
+),
+r AS (
+    SELECT {_month_text_sql()} AS date_month,
+           CASE Metric WHEN 'Subway Customer Injuries' THEN 'Subway'
+                       WHEN 'Staten Island Railway Customer Accidents' THEN 'Staten Island Railway' END AS mode,
+           CAST(Value AS DOUBLE) AS value
+    FROM transit_safety
+    WHERE Metric IN ('Subway Customer Injuries', 'Staten Island Railway Customer Accidents')
+)
+SELECT r.date_month, r.mode, (r.value / 1000000) * e.trips AS injuries
+FROM r LEFT JOIN e ON r.date_month = e.date_month AND r.mode = e.mode
+WHERE r.{_IN_WINDOW.replace(" AND date_month", " AND r.date_month")}
+ORDER BY 1, 2
+"""
