@@ -216,6 +216,52 @@ def quarantine_missing_ids(persons: DataFrame) -> DataFrame:
     return persons.where(F.col("unique_id").isNull()).withColumn("rule", F.lit("id_null"))
 
 
+def approx_distinct_crashes_monthly(persons: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct crashes per crash month with HyperLogLog++ (relative error ``rsd``).
+
+    Each task keeps a fixed-size sketch per month, so the shuffle is one sketch per month and
+    input partition, whatever the number of persons or crashes.
+    """
+    out = (
+        persons.where(F.col("CRASH_DATE").isNotNull())
+        .groupBy(month_start("CRASH_DATE").alias("date_month"))
+        .agg(F.approx_count_distinct("collision_id", rsd).cast("double").alias("crashes_estimate"))
+    )
+    return _sorted(out, "date_month")
+
+
+def approx_age_quantiles(persons: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles of the age of street casualties per mode (ages 0 to 120 only).
+
+    ``percentile_approx`` keeps a bounded quantile summary per mode; its rank error is at
+    most ``1 / accuracy`` of the rows.
+    """
+    ages = street_rows(persons).where(F.col("PERSON_AGE").between(0, 120))
+    q = F.percentile_approx(F.col("PERSON_AGE"), [0.25, 0.5, 0.75], accuracy)
+    out = ages.groupBy("mode").agg(q.alias("_q")).select(
+        "mode",
+        F.col("_q")[0].cast("double").alias("p25"),
+        F.col("_q")[1].cast("double").alias("p50"),
+        F.col("_q")[2].cast("double").alias("p75"),
+    )
+    return _sorted(out, "mode")
+
+
+def top_factors(persons: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Main crash causes with at least ``min_share`` of all street casualties.
+
+    Contributing factors are a short list of labels, so an exact grouped count (combined on
+    the map side) costs no more than a sketch would, and the shares it reports are exact.
+    """
+    rows = street_rows(persons)
+    total = rows.select(F.count(F.lit(1))).scalar()
+    counts = rows.groupBy(F.col("CONTRIBUTING_FACTOR_1").alias("factor")).agg(F.count(F.lit(1)).alias("_n"))
+    out = counts.select("factor", (F.col("_n") / total).alias("share_estimate")).where(
+        F.col("share_estimate") >= min_share
+    )
+    return out.orderBy(F.desc("share_estimate"), F.asc_nulls_last("factor"))
+
+
 # -- jobs over a source folder ---------------------------------------------------------------
 
 
@@ -264,6 +310,18 @@ def run_late_report_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_report_summary(_persons_table(spark, source_dir))
 
 
+def run_approx_distinct_crashes_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_distinct_crashes_monthly(_persons_table(spark, source_dir))
+
+
+def run_approx_age_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_age_quantiles(_persons_table(spark, source_dir))
+
+
+def run_approx_top_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return top_factors(_persons_table(spark, source_dir))
+
+
 def run_collision_persons_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the current person table (and the rows without id, set aside) and return it."""
     persons = _persons_table(spark, source_dir)
