@@ -202,7 +202,9 @@ BUILD_SCHEMA = T.StructType(
 )
 
 
-def build_model(warehouse: Warehouse, name: str, raw: dict[str, DataFrame], **window) -> DataFrame:
+def build_model(
+    warehouse: Warehouse, name: str, raw: dict[str, DataFrame], build_id: str | None = None, **window
+) -> DataFrame:
     """Build one model from the raw feeds and the stored upstream models, and store it."""
     if name == "fct_felonies":
         df = fct_felonies(raw["felony_counts"], **window)
@@ -223,7 +225,7 @@ def build_model(warehouse: Warehouse, name: str, raw: dict[str, DataFrame], **wi
         )
     else:
         raise ValueError(f"unknown model {name!r}")
-    return warehouse.replace(df, "analytics", name)
+    return warehouse.replace(df, "analytics", name, build_id=build_id)
 
 
 def stored_row_counts(warehouse: Warehouse, names=MODEL_ORDER) -> DataFrame:
@@ -239,20 +241,30 @@ def stored_row_counts(warehouse: Warehouse, names=MODEL_ORDER) -> DataFrame:
 
 
 def build_models(
-    warehouse: Warehouse, raw: dict[str, DataFrame], start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
+    warehouse: Warehouse,
+    raw: dict[str, DataFrame],
+    start: dt.date = DEFAULT_START,
+    end: dt.date = DEFAULT_END,
+    build_id: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Rebuild and store all four fact tables in dependency order.
 
     Each table is written as a new version and becomes visible only once complete, so a
-    failure leaves the earlier table readable and a rerun stores the same rows. Returns the
-    stored row count of each table.
+    failure leaves the earlier table readable and a rerun stores the same rows. With
+    ``resume``, tables already stored under the same ``build_id`` are kept and the build
+    carries on with the first one missing, so a build stopped at any point can be finished
+    without redoing its work; later models always read complete upstream tables. Returns
+    the stored row count of each table.
     """
     warehouse.setup()
     for name in MODEL_ORDER:
+        if resume and build_id and build_id in warehouse.built_by("analytics", name):
+            continue
         if name == "fct_safety_incidents":
-            build_model(warehouse, name, raw)
+            build_model(warehouse, name, raw, build_id=build_id)
         else:
-            build_model(warehouse, name, raw, start=start, end=end)
+            build_model(warehouse, name, raw, build_id=build_id, start=start, end=end)
     return _sorted(stored_row_counts(warehouse), "table_name")
 
 

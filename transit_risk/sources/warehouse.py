@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 LAYERS = ("raw", "analytics")
 _NAME = re.compile(r"^[A-Za-z0-9_]+$")
 _VERSION = re.compile(r"^v[0-9]{20}-[0-9a-f]{8}$")
+_APPEND = re.compile(r"^a[0-9]{20}-[0-9a-f]{8}$")
 _SUCCESS = "_SUCCESS"
+_BUILD_MARK = "_BUILD-"
 
 _local_fallback: dict[int, str] = {}
 
@@ -73,6 +75,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run (a failed version)."""
     fs, p = _fs(spark, path)
@@ -113,34 +120,51 @@ class Warehouse:
             raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
         return f"{self.root}/{layer}/{validate_table_name(name)}"
 
+    def _is_complete(self, path: str) -> bool:
+        return path_exists(self.spark, f"{path}/{_SUCCESS}")
+
     def complete_versions(self, layer: str, name: str) -> list[str]:
+        """Complete full versions of a table, oldest first."""
+        base = self.table_dir(layer, name)
+        return [f"{base}/{v}" for v in list_children(self.spark, base) if _VERSION.match(v) and self._is_complete(f"{base}/{v}")]
+
+    def current_parts(self, layer: str, name: str) -> list[str]:
+        """The folders that make up the table now: the latest full version and later appends.
+
+        Versions are checked from the newest down, so the cost does not grow with the number
+        of versions kept.
+        """
         base = self.table_dir(layer, name)
-        return [
-            f"{base}/{v}"
-            for v in list_children(self.spark, base)
-            if _VERSION.match(v) and path_exists(self.spark, f"{base}/{v}/{_SUCCESS}")
+        children = list_children(self.spark, base)
+        latest = next(
+            (v for v in reversed(children) if _VERSION.match(v) and self._is_complete(f"{base}/{v}")), None
+        )
+        stamp = latest[1:] if latest else ""
+        appends = [
+            a for a in children if _APPEND.match(a) and a[1:] > stamp and self._is_complete(f"{base}/{a}")
         ]
+        return ([f"{base}/{latest}"] if latest else []) + [f"{base}/{a}" for a in appends]
 
     def latest_version(self, layer: str, name: str) -> str | None:
-        versions = self.complete_versions(layer, name)
-        return versions[-1] if versions else None
+        parts = self.current_parts(layer, name)
+        return parts[0] if parts and _VERSION.match(parts[0].rsplit("/", 1)[1]) else None
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.latest_version(layer, name) is not None
+        return bool(self.current_parts(layer, name))
 
-    # -- writing ----------------------------------------------------------------------------
+    def built_by(self, layer: str, name: str) -> set[str]:
+        """Build ids recorded on the latest full version (see ``replace(build_id=...)``)."""
+        latest = self.latest_version(layer, name)
+        if latest is None:
+            return set()
+        return {n[len(_BUILD_MARK):] for n in list_children(self.spark, latest) if n.startswith(_BUILD_MARK)}
 
-    def _new_version_dir(self, layer: str, name: str) -> str:
-        return f"{self.table_dir(layer, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    # -- writing ----------------------------------------------------------------------------
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as ``layer.name``, replacing an earlier table only once the write is complete.
+    def _new_dir(self, layer: str, name: str, kind: str = "v") -> str:
+        return f"{self.table_dir(layer, name)}/{kind}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-        Returns the stored table read back. If the write fails, the half-written version is
-        removed and the earlier table stays registered and readable.
-        """
-        self.setup()
-        target = self._new_version_dir(layer, name)
+    def _write(self, df: DataFrame, target: str, partition_by: list[str] | None) -> None:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -149,23 +173,60 @@ class Warehouse:
         except BaseException:
             _remove_own(self.spark, target)
             raise
-        self._register(layer, name, target)
+
+    def replace(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: list[str] | None = None,
+        build_id: str | None = None,
+        register: bool = True,
+    ) -> DataFrame:
+        """Store ``df`` as ``layer.name``, replacing an earlier table only once the write is complete.
+
+        Returns the stored table read back. If the write fails, the half-written version is
+        removed and the earlier table stays registered and readable. ``build_id`` is recorded
+        on the new version, so that an interrupted build can tell which tables it already
+        stored. ``register=False`` skips the catalog entry (readers by folder see the new
+        version at once), for loops that replace a table many times in a row.
+        """
+        self.setup()
+        target = self._new_dir(layer, name, "v")
+        self._write(df, target, partition_by)
+        if build_id:
+            _touch(self.spark, f"{target}/{_BUILD_MARK}{build_id}")
+        if register:
+            self._register(layer, name)
         return self.spark.read.parquet(target)
 
-    def _register(self, layer: str, name: str, path: str) -> None:
+    def append(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> None:
+        """Add rows to ``layer.name`` without rewriting it: a new complete part is laid on top.
+
+        Readers see the part only once it is complete; a later ``replace`` supersedes it.
+        """
+        self.setup()
+        self._write(df, self._new_dir(layer, name, "a"), partition_by)
+        self._register(layer, name)
+
+    def _register(self, layer: str, name: str) -> None:
         qualified = f"{layer}.{validate_table_name(name)}"
+        parts = self.current_parts(layer, name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(qualified, path=path, source="parquet")
+        if len(parts) == 1:
+            self.spark.catalog.createTable(qualified, path=parts[0], source="parquet")
+        else:
+            self.spark.read.parquet(*parts).createOrReplaceTempView(f"{layer}_{validate_table_name(name)}")
 
     # -- reading ----------------------------------------------------------------------------
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """The latest complete version of ``layer.name``, found from the folder alone."""
-        path = self.latest_version(layer, name)
-        if path is None:
+        """The current content of ``layer.name``, found from the folder alone."""
+        parts = self.current_parts(layer, name)
+        if not parts:
             raise FileNotFoundError(f"no complete table {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*parts)
 
     def table_names(self, layer: str) -> list[str]:
         """Names of the tables of a layer that have a complete version, sorted."""
@@ -184,7 +245,7 @@ class Warehouse:
         """
         for layer in LAYERS:
             for name in self.table_names(layer):
-                self._register(layer, name, self.latest_version(layer, name))
+                self._register(layer, name)
         return self
 
     def sql(self, query: str, args: dict | None = None) -> DataFrame:
