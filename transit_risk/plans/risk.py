@@ -192,16 +192,49 @@ def _gamma_p(a: np.ndarray, x: np.ndarray) -> np.ndarray:
     return out
 
 
+def _gamma_log_pdf(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+    lg = np.vectorize(math.lgamma)(a)
+    return (a - 1) * np.log(x) - x - lg
+
+
 def gamma_quantile(p: float, shape: np.ndarray) -> np.ndarray:
-    """p-quantile of Gamma(shape, scale 1) by bisection on the regularized incomplete gamma."""
-    shape = np.asarray(shape, dtype=float)
-    lo = np.zeros_like(shape)
-    hi = np.maximum(1.0, shape) * 4 + 40
-    for _ in range(200):
+    """p-quantile of Gamma(shape, scale 1): Wilson-Hilferty start, then safeguarded Newton steps.
+
+    Each step evaluates the regularized incomplete gamma once per value; a bracket kept
+    from the signs of ``P(a, x) - p`` guarantees convergence where a Newton step would
+    overshoot.
+    """
+    a = np.asarray(shape, dtype=float)
+    z = _normal_quantile(p)
+    start = a * (1 - 1 / (9 * a) + z / (3 * np.sqrt(a))) ** 3
+    x = np.where(start > 0, start, np.maximum(a, 1e-3) * 0.5)
+    lo = np.zeros_like(a)
+    hi = np.full_like(a, np.inf)
+    for _ in range(100):
+        f = _gamma_p(a, x) - p
+        lo = np.where(f < 0, x, lo)
+        hi = np.where(f >= 0, x, hi)
+        step = f / np.exp(_gamma_log_pdf(a, x))
+        nxt = x - step
+        bad = ~np.isfinite(nxt) | (nxt <= lo) | (nxt >= hi)
+        mid = np.where(np.isfinite(hi), (lo + hi) / 2, x * 2)
+        nxt = np.where(bad, mid, nxt)
+        if np.all(np.abs(nxt - x) <= 1e-14 * np.maximum(1.0, np.abs(x))):
+            x = nxt
+            break
+        x = nxt
+    return x
+
+
+def _normal_quantile(p: float) -> float:
+    """Standard normal quantile by bisection on ``erf`` (used only for a starting point)."""
+    lo, hi = -10.0, 10.0
+    for _ in range(100):
         mid = (lo + hi) / 2
-        below = _gamma_p(shape, mid) < p
-        lo = np.where(below, mid, lo)
-        hi = np.where(below, hi, mid)
+        if 0.5 * (1 + math.erf(mid / math.sqrt(2))) < p:
+            lo = mid
+        else:
+            hi = mid
     return (lo + hi) / 2
 
 
