@@ -273,3 +273,18 @@ UNION ALL SELECT 'fct_felonies', count(*) FROM fct_felonies
 UNION ALL SELECT 'fct_ridership', count(*) FROM fct_ridership
 UNION ALL SELECT 'fct_safety_incidents', count(*) FROM fct_safety_incidents
 """
+
+COLUMN_KINDS_SQL = """
+SELECT * FROM (VALUES
+    ('date_month', 1, 'datetime'), ('mode', 2, 'categorical'), ('trips', 3, 'numeric'),
+    ('injuries', 4, 'numeric'), ('felonies', 5, 'numeric'), ('safety_incidents', 6, 'numeric'),
+    ('safety_incidents_per_million_trips', 7, 'numeric')
+) AS t(column_name, position, kind)
+"""
+
+ANALYTICS_TABLES_SQL = """
+SELECT * FROM (VALUES ('fct_collisions'), ('fct_felonies'), ('fct_ridership'), ('fct_safety_incidents'))
+AS t(table_name) ORDER BY 1
+"""
+
+INCIDENTS_BY_MODE_DUCKDB_SQL = INCIDENTS_BY_MODE_SQL.replace("analytics.fct_safety_incidents", "fct_safety_incidents")
