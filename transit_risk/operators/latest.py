@@ -1,7 +1,7 @@
 """Keeping the latest version of each row, and merging new versions into a stored table.
 
-The winner of each key is chosen by one ``max`` aggregate over a struct whose leading fields
-encode the ordering, so that "larger is better" for every field. Unlike a window with
+The winner of each key is chosen by one ``max`` (or ``min``) aggregate over a struct whose leading fields
+encode the ordering, so that one direction is better for every field. Unlike a window with
 ``row_number``, this aggregate is combined on the map side: a key that holds a large share of
 the rows is reduced within each input partition before anything is shuffled, and no task
 ever holds all rows of one key.
@@ -50,18 +50,35 @@ def _smaller_is_larger(c: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"cannot order by {dtype.simpleString()} smallest-first")
 
 
-def ordering_key(df: DataFrame, order: Sequence[tuple[str, str]]) -> Column:
-    """A struct that compares larger for the row that should win."""
+def _larger_is_smaller(c: Column, dtype: T.DataType) -> Column:
+    """An order-reversing key for ``min``: the largest input gives the smallest key."""
+    return _smaller_is_larger(c, dtype)
+
+
+def _use_min(df: DataFrame, order: Sequence[tuple[str, str]]) -> bool:
+    """Pick the aggregate that needs the fewest reversed strings (reversing text is the costly part)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    strings = [d for n, d in order if isinstance(types[n], T.StringType)]
+    return strings.count("asc") > strings.count("desc")
+
+
+def ordering_key(df: DataFrame, order: Sequence[tuple[str, str]], for_min: bool = False) -> Column:
+    """A struct that compares larger (or, ``for_min``, smaller) for the row that should win.
+
+    NULL must lose either way. Spark orders NULL below every value, which already makes it
+    lose under ``max``; under ``min`` each field is preceded by its NULL flag.
+    """
     fields = []
     types = {f.name: f.dataType for f in df.schema.fields}
     for i, (name, direction) in enumerate(order):
+        if direction not in ("asc", "desc"):
+            raise ValueError(f"direction must be 'asc' or 'desc', not {direction!r}")
         c = F.col(name)
-        if direction == "desc":
-            key = c
-        elif direction == "asc":
-            key = _smaller_is_larger(c, types[name])
+        if for_min:
+            key = c if direction == "asc" else _larger_is_smaller(c, types[name])
+            fields.append(c.isNull().alias(f"_n{i}"))
         else:
-            raise ValueError(f"direction must be 'asc' or 'desc', not {direction!r}")
+            key = c if direction == "desc" else _smaller_is_larger(c, types[name])
         fields.append(key.alias(f"_k{i}"))
     return F.struct(*fields)
 
@@ -69,10 +86,13 @@ def ordering_key(df: DataFrame, order: Sequence[tuple[str, str]]) -> Column:
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per key: the row that ranks first by ``order``; exact repeats collapse.
 
-    NULL key values form groups of their own, as in ``GROUP BY``.
+    NULL key values form groups of their own, as in ``GROUP BY``. A full tie on the ordering
+    is broken by the remaining columns in table order, so every run picks the same row.
     """
-    packed = F.struct(ordering_key(df, order).alias("_order"), F.struct(*df.columns).alias("_row"))
-    return df.groupBy(*keys).agg(F.max(packed).alias("_w")).select("_w._row.*")
+    for_min = _use_min(df, order)
+    packed = F.struct(ordering_key(df, order, for_min).alias("_order"), F.struct(*df.columns).alias("_row"))
+    pick = F.min(packed) if for_min else F.max(packed)
+    return df.groupBy(*keys).agg(pick.alias("_w")).select("_w._row.*")
 
 
 def merge_latest(
