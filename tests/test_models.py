@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tests.compare import compare
 from transit_risk.plans import models
-from transit_risk.plans.reference_sql import (
+from transit_risk.plans.model_sql import (
     MONTHLY_FELONIES_SQL,
     MONTHLY_INJURIES_SQL,
     MONTHLY_TRIPS_SQL,

@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import compare
 from transit_risk.plans import collisions, explore, models, quality, ridership, risk, safety_feeds
-from transit_risk.plans.reference_sql import MONTHLY_TRIPS_SQL, over_models
+from transit_risk.plans.model_sql import MONTHLY_TRIPS_SQL, over_models
 
 TRIPS = MONTHLY_TRIPS_SQL
 
@@ -24,6 +24,7 @@ CASES = {
     "estimate_by_share": (ridership.run_estimate_by_share, ridership.DAILY_SHARE_ESTIMATE_SQL),
     "ridership_latest_counts": (ridership.run_ridership_latest_counts, ridership.LATEST_RIDERSHIP_SQL),
     "ridership_revisions_summary": (ridership.run_ridership_revisions_summary, ridership.REVISIONS_SUMMARY_SQL),
+    "ridership_publication_lag": (ridership.run_ridership_publication_lag, ridership.PUBLICATION_LAG_SQL),
     "crashes_per_month": (collisions.run_crashes_per_month, collisions.CRASHES_PER_MONTH_SQL),
     "persons_per_crash_distribution": (collisions.run_persons_per_crash_distribution, collisions.PERSONS_PER_CRASH_SQL),
     "injuries_by_hour_of_day": (collisions.run_injuries_by_hour_of_day, collisions.INJURIES_BY_HOUR_SQL),
@@ -49,6 +50,7 @@ CASES = {
     "worst_months_per_mode": (risk.run_worst_months_per_mode, over_models(risk.WORST_MONTHS_SQL)),
     "incident_anomaly_months": (risk.run_incident_anomaly_months, over_models(risk.ANOMALY_MONTHS_SQL)),
     "injury_trend_regression": (risk.run_injury_trend_regression, over_models(risk.INJURY_TREND_SQL)),
+    "incident_share_by_mode": (risk.run_incident_share_by_mode, over_models(risk.INCIDENT_SHARE_SQL)),
     "raw_validation": (quality.run_raw_validation, quality.RULE_FAILURES_SQL),
     "duplicate_rows_report": (quality.run_duplicate_rows_report, quality.REPEATED_ROWS_SQL),
     "column_profile": (quality.run_column_profile, quality.COLUMN_PROFILE_SQL),

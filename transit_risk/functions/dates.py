@@ -42,7 +42,7 @@ def parse_month_text(c: str | Column) -> Column:
 def parse_day_first_text(c: str | Column) -> Column:
     """Read month text as a day-first loader would: ``dd/MM/yyyy`` or ISO ``yyyy-MM-dd``.
 
-    This reproduces how the original CSV loader misread ``11/01/2024`` as 2024-01-11.
+    This is how a day-first CSV reader turns ``11/01/2024`` into 2024-01-11.
     """
     c = _col(c)
     return (

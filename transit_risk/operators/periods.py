@@ -26,7 +26,7 @@ def carry_forward_period(
     ``only_if_missing`` a group (``group_cols``, by default the category column) is copied
     only when it has no row of its own in the target period; the check is a left anti join
     against the distinct groups present in the target period, which is at most one row per
-    group. ``flag_col``, when given, marks original rows false and copies true.
+    group. ``flag_col``, when given, marks the rows as given false and the copies true.
     """
     rows = df
     if flag_col:

@@ -201,6 +201,30 @@ def ridership_revisions_summary(
     return _sorted(out, "date_month")
 
 
+def ridership_publication_lag(
+    ridership: DataFrame, on_time_days: int = 8, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
+) -> DataFrame:
+    """How late ridership rows are published, per service month and mode label as delivered.
+
+    ``lag_days`` of a row is the number of calendar days from its service day to the day it
+    was published; a row is late when published on or after its day plus ``on_time_days``
+    (the rule the daily stream uses). Sizes how much the streaming figures undercount.
+    """
+    lag = F.datediff(F.to_date("as_of"), F.col("Date"))
+    late = F.col("as_of") >= F.date_add(F.col("Date"), on_time_days).cast("timestamp_ntz")
+    out = (
+        _windowed(ridership, start, end)
+        .groupBy(month_start("Date").alias("date_month"), F.col("Mode").alias("mode"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.count(F.when(late, 1)).cast("long").alias("late_rows"),
+            F.max(lag).cast("int").alias("max_lag_days"),
+        )
+        .withColumn("late_share", F.col("late_rows") / F.col("rows"))
+    )
+    return _sorted(out, "date_month", "mode")
+
+
 # -- jobs over a source folder ---------------------------------------------------------------
 
 
@@ -255,6 +279,10 @@ def run_ridership_latest_counts(spark: SparkSession, source_dir: str) -> DataFra
     return wh.replace(ridership_latest_counts(_ridership(spark, source_dir)), "analytics", "ridership_current")
 
 
+def run_ridership_publication_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ridership_publication_lag(_ridership(spark, source_dir))
+
+
 def run_ridership_revisions_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return ridership_revisions_summary(_ridership(spark, source_dir))
 
@@ -371,3 +399,12 @@ SELECT CAST(date_trunc('month', "Date") AS DATE) AS date_month, count(*) AS keys
                               THEN last_count - first_count END), 0) AS BIGINT) AS count_change
 FROM f GROUP BY 1 ORDER BY 1
 """
+
+PUBLICATION_LAG_SQL = f"""
+SELECT CAST(date_trunc('month', "Date") AS DATE) AS date_month, Mode AS mode, count(*) AS rows,
+       count(*) FILTER (WHERE as_of >= CAST("Date" + INTERVAL 8 DAY AS TIMESTAMP)) AS late_rows,
+       CAST(max(date_diff('day', "Date", CAST(as_of AS DATE))) AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE as_of >= CAST("Date" + INTERVAL 8 DAY AS TIMESTAMP)) / count(*) AS late_share
+FROM ridership_counts WHERE {_RIDES_WINDOW}
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

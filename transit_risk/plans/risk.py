@@ -143,6 +143,26 @@ def injury_trend_regression(combined: DataFrame, origin: dt.date = DEFAULT_START
     return _sorted(out.select("mode", "n", "slope", "intercept", r2.alias("r2")), "mode")
 
 
+def incident_share_by_mode(combined: DataFrame) -> DataFrame:
+    """Each mode's share of the month's incidents next to its share of the month's trips.
+
+    A mode whose incident share exceeds its trip share is riskier than the month's average.
+    Shares are NULL when the month's total is 0 or NULL.
+    """
+    w = Window.partitionBy("date_month")
+    out = combined.select(
+        "date_month",
+        "mode",
+        "safety_incidents",
+        "trips",
+        F.when(F.sum("safety_incidents").over(w) != 0, F.col("safety_incidents") / F.sum("safety_incidents").over(w)).alias(
+            "incident_share"
+        ),
+        F.when(F.sum("trips").over(w) != 0, F.col("trips") / F.sum("trips").over(w)).alias("trip_share"),
+    )
+    return _sorted(out, "date_month", "mode")
+
+
 # -- Poisson interval ---------------------------------------------------------------------------
 
 
@@ -288,7 +308,7 @@ _POISSON_SCHEMA = T.StructType(
 )
 
 
-def fit_poisson_mode_trend(stats: pd.DataFrame, reference: str = "Subway") -> pd.DataFrame:
+def fit_poisson_mode_trend(stats: pd.DataFrame, baseline_mode: str = "Subway") -> pd.DataFrame:
     """Maximum-likelihood fit of ``k ~ Poisson(trips * exp(a_mode + b * t))``.
 
     ``stats`` holds sufficient statistics per mode and month index: summed incidents ``k``
@@ -296,8 +316,8 @@ def fit_poisson_mode_trend(stats: pd.DataFrame, reference: str = "Subway") -> pd
     ``log(K_mode / sum_t e * exp(b t))``, so the fit is a one-dimensional Newton solve for
     ``b`` on the concave profile likelihood.
     """
-    if reference not in set(stats["mode"]):
-        raise ValueError(f"no {reference} rows to compare the other modes with")
+    if baseline_mode not in set(stats["mode"]):
+        raise ValueError(f"no {baseline_mode} rows to compare the other modes with")
     groups = {m: g for m, g in stats.groupby("mode")}
     b = 0.0
     for _ in range(100):
@@ -324,13 +344,13 @@ def fit_poisson_mode_trend(stats: pd.DataFrame, reference: str = "Subway") -> pd
         total = g["k"].to_numpy(float).sum()
         w = g["e"].to_numpy(float) * np.exp(b * g["t"].to_numpy(float))
         alphas[m] = math.log(total / w.sum()) if total > 0 else -math.inf
-    a_ref = alphas[reference]
+    a_ref = alphas[baseline_mode]
     rows = []
     for m, a in alphas.items():
         if a == -math.inf:
             ratio, base = 0.0, 0.0
         else:
-            ratio = 1.0 if m == reference else math.exp(a - a_ref)
+            ratio = 1.0 if m == baseline_mode else math.exp(a - a_ref)
             base = 1_000_000 * math.exp(a)
         rows.append((m, ratio, base, math.exp(b)))
     return pd.DataFrame(rows, columns=["mode", "rate_ratio", "base_rate_per_million", "monthly_trend"])
@@ -439,6 +459,10 @@ def run_poisson_rate_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     return poisson_rate_ratios(combined_frame(spark, source_dir))
 
 
+def run_incident_share_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incident_share_by_mode(combined_frame(spark, source_dir))
+
+
 def run_incident_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return incident_forecast(combined_frame(spark, source_dir))
 
@@ -528,3 +552,11 @@ FROM f JOIN p ON p.mode = f.mode
 GROUP BY f.mode, f.n, f.slope, f.intercept, f.vt, f.vy
 ORDER BY 1
 """
+
+INCIDENT_SHARE_SQL = f"""
+WITH c AS ({COMBINED_ROWS_SQL})
+SELECT date_month, mode, safety_incidents, trips,
+       safety_incidents / NULLIF(sum(safety_incidents) OVER (PARTITION BY date_month), 0) AS incident_share,
+       trips / NULLIF(sum(trips) OVER (PARTITION BY date_month), 0) AS trip_share
+FROM c ORDER BY 1, 2
+"""
