@@ -24,24 +24,36 @@ def carry_forward_period(
 
     ``categories`` (values of ``category_col``) limits which rows are copied. With
     ``only_if_missing`` a group (``group_cols``, by default the category column) is copied
-    only when it has no row of its own in the target period; the check is a left anti join
-    against the distinct groups present in the target period, which is at most one row per
-    group. ``flag_col``, when given, marks the rows as given false and the copies true.
+    only when it has no row of its own in the target period. ``flag_col``, when given, marks
+    the rows as given false and the copies true.
+
+    The input is read once: every row emits itself and, when it qualifies, its copy, through
+    one ``inline``. The "missing" check is a window over the group, so the plan never
+    duplicates the input's subplan (which would scan its sources twice).
     """
-    rows = df
-    if flag_col:
-        rows = rows.withColumn(flag_col, F.lit(False))
-    copies = rows.where(F.col(period_col) == F.lit(source))
+    is_source = F.col(period_col) == F.lit(source)
     if categories is not None:
-        copies = copies.where(F.col(category_col).isin(*categories))
+        is_source = is_source & F.col(category_col).isin(*categories)
+    rows = df
     if only_if_missing:
         groups = list(group_cols or ([category_col] if category_col else []))
-        present = df.where(F.col(period_col) == F.lit(target)).select(*groups).distinct()
-        copies = copies.join(present, groups, "left_anti") if groups else copies.limit(0)
-    copies = copies.withColumn(period_col, F.lit(target))
-    if flag_col:
-        copies = copies.withColumn(flag_col, F.lit(True))
-    return rows.unionByName(copies.select(*rows.columns))
+        w = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
+        has_target = F.max((F.col(period_col) == F.lit(target)).cast("int")).over(w)
+        rows = rows.withColumn("_has_target", F.coalesce(has_target, F.lit(0)))
+        is_source = is_source & (F.col("_has_target") == 0)
+    out_cols = list(df.columns) + ([flag_col] if flag_col else [])
+
+    def entry(copy: bool):
+        fields = [
+            (F.lit(target).cast(df.schema[period_col].dataType) if (copy and c == period_col) else F.col(c)).alias(c)
+            for c in df.columns
+        ]
+        if flag_col:
+            fields.append(F.lit(copy).alias(flag_col))
+        return F.struct(*fields)
+
+    both = F.array(entry(False), F.when(F.coalesce(is_source, F.lit(False)), entry(True)))
+    return rows.select(F.inline(F.filter(both, lambda e: e.isNotNull()))).select(*out_cols)
 
 
 def forward_fill_months(

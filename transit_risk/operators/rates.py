@@ -23,16 +23,16 @@ def rate_to_count(
     """Convert per-``per`` rates into counts for the chosen categories: ``(rate / per) * exposure``.
 
     ``exposure`` is joined on ``keys`` (a left join, so a rate without exposure gives NULL);
-    only its rows of the chosen categories take part. Rows of other categories pass through
-    unchanged. The rate rows are not aggregated, so repeated rows stay repeated.
+    only rows of the chosen categories are converted, and rows of other categories pass
+    through unchanged. The rate rows are not aggregated, so repeated rows stay repeated.
+    ``exposure`` is joined as given (no filter of its own), so a plan that also uses the same
+    exposure elsewhere can share its scan and shuffle.
 
     The exposure side is an aggregate with one row per key and is normally small; Spark
     broadcasts it when its measured size is under the broadcast threshold and falls back to
     a sort-merge join otherwise.
     """
-    exp = exposure.where(F.col(category).isin(*categories)).select(
-        *keys, F.col(exposure_col).alias("_exposure")
-    )
+    exp = exposure.select(*keys, F.col(exposure_col).alias("_exposure"))
     joined = rates.join(exp, list(keys), "left")
     converted = F.when(
         F.col(category).isin(*categories),

@@ -44,7 +44,7 @@ from transit_risk.operators.periods import carry_forward_period
 from transit_risk.operators.rates import incident_rate, rate_to_count
 from transit_risk.operators.shares import estimate_by_share
 from transit_risk.sources.tables import read_model_inputs
-from transit_risk.sources.warehouse import Warehouse
+from transit_risk.sources.warehouse import Warehouse, shared_folder
 
 # The transit metrics are not published for December 2024; November's counts stand in.
 CARRY_SOURCE_MONTH = dt.date(2024, 11, 1)
@@ -312,13 +312,15 @@ def run_fct_safety_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def safety_incidents_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flagship table computed lazily from the feeds, without storing anything.
+    """The flagship table computed from the feeds without storing the models.
 
-    The reports built on the flagship read this plan; Spark evaluates the upstream models
-    as part of the same job.
+    The monthly ridership model feeds both the trips and the rate conversion; it is cut from
+    its lineage with a reliable checkpoint in the shared folder (a few hundred rows), so the
+    raw ridership is scanned once however the two uses are planned.
     """
     raw = read_model_inputs(spark, source_dir)
-    rides = fct_ridership(raw["ridership_counts"])
+    shared_folder(spark)
+    rides = fct_ridership(raw["ridership_counts"]).checkpoint(eager=True)
     return fct_safety_incidents(
         rides,
         fct_collisions(raw["transit_safety"], raw["collision_persons"], rides),
