@@ -7,12 +7,31 @@ import os
 import pytest
 
 from tests.compare import compare
-from transit_risk.plans import collisions, explore, models, quality, ridership, risk, safety_feeds
+from transit_risk.plans import collisions, explore, model_steps, models, quality, ridership, risk, safety_feeds
 from transit_risk.plans.model_sql import MONTHLY_TRIPS_SQL, over_models
 
 TRIPS = MONTHLY_TRIPS_SQL
 
 CASES = {
+    "project_columns": (model_steps.run_project_columns, model_steps.PROJECTED_RIDERSHIP_SQL),
+    "filter_date_window": (model_steps.run_filter_date_window, model_steps.WINDOWED_RIDERSHIP_SQL),
+    "filter_values": (model_steps.run_filter_values, model_steps.MEASURED_MODE_ROWS_SQL),
+    "recode_category": (model_steps.run_recode_category, model_steps.RECODED_LABELS_SQL),
+    "explode_modes": (model_steps.run_explode_modes, model_steps.EXPLODED_MODES_SQL),
+    "filter_month_range": (model_steps.run_filter_month_range, over_models(model_steps.DEFAULT_RANGE_FLAGSHIP_SQL)),
+    "left_join_month": (model_steps.run_left_join_month, model_steps.MEASURED_WITH_TOTAL_SQL),
+    "left_join_month_mode": (model_steps.run_left_join_month_mode, model_steps.RATES_WITH_TRIPS_SQL),
+    "join_facts": (model_steps.run_join_facts, over_models(model_steps.JOINED_FACTS_SQL)),
+    "monthly_sum": (model_steps.run_monthly_sum, model_steps.MEASURED_MONTHLY_SQL),
+    "monthly_count": (model_steps.run_monthly_count, model_steps.STREET_COUNTS_SQL),
+    "total_across_modes": (model_steps.run_total_across_modes, model_steps.MEASURED_MONTH_TOTAL_SQL),
+    "sort_month_mode": (model_steps.run_sort_month_mode, over_models(model_steps.SORTED_FLAGSHIP_SQL)),
+    "union_all": (model_steps.run_union_all, model_steps.RATES_AND_COUNTS_SQL),
+    "truncate_month": (model_steps.run_truncate_month, model_steps.CRASH_DAY_MONTHS_SQL),
+    "conditional_arithmetic": (model_steps.run_conditional_arithmetic, model_steps.ESTIMATED_TRIPS_SQL),
+    "fill_missing": (model_steps.run_fill_missing, over_models(model_steps.FILLED_FACTS_SQL)),
+    "round_measures": (model_steps.run_round_measures, over_models(model_steps.ROUNDED_INJURIES_SQL)),
+    "incident_rate": (model_steps.run_incident_rate, over_models(model_steps.INCIDENT_RATES_SQL)),
     "monthly_ridership_by_mode": (ridership.run_monthly_ridership_by_mode, ridership.MONTHLY_ENTRIES_BY_MODE_SQL),
     "daily_ridership_by_mode": (ridership.run_daily_ridership_by_mode, ridership.DAILY_ENTRIES_BY_MODE_SQL),
     "ridership_by_fare_class": (ridership.run_ridership_by_fare_class, ridership.FARE_CLASS_ENTRIES_SQL),
