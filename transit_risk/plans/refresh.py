@@ -32,9 +32,16 @@ from transit_risk.sources.schemas import MODEL_INPUTS
 from transit_risk.sources.warehouse import Warehouse
 
 
+# The date each raw feed is filtered by; stored files are sorted on it so that the month
+# filters of a refresh skip row groups outside the touched months.
+RAW_DATE_COLUMNS = {"ridership_counts": ["Date"], "collision_persons": ["CRASH_DATE"]}
+
+
 def store_raw(warehouse: Warehouse, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Store the raw feeds in layer ``raw`` and return them as stored."""
-    return {name: warehouse.replace(df, "raw", name) for name, df in raw.items()}
+    return {
+        name: warehouse.replace(df, "raw", name, cluster_by=RAW_DATE_COLUMNS.get(name)) for name, df in raw.items()
+    }
 
 
 def stored_raw(warehouse: Warehouse, names=MODEL_INPUTS) -> dict[str, DataFrame]:
@@ -106,7 +113,7 @@ def refresh_models(
     """
     months = touched_months(new_rows, start, end)
     for name, rows in new_rows.items():
-        warehouse.append(rows, "raw", name)
+        warehouse.append(rows, "raw", name, cluster_by=RAW_DATE_COLUMNS.get(name))
     raw = stored_raw(warehouse)
     if months["fct_felonies"]:
         felonies = raw["felony_counts"].where(parse_month_text("Month").isin(*months["fct_felonies"]))

@@ -164,7 +164,11 @@ class Warehouse:
     def _new_dir(self, layer: str, name: str, kind: str = "v") -> str:
         return f"{self.table_dir(layer, name)}/{kind}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def _write(self, df: DataFrame, target: str, partition_by: list[str] | None) -> None:
+    def _write(
+        self, df: DataFrame, target: str, partition_by: list[str] | None, cluster_by: list[str] | None = None
+    ) -> None:
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -182,6 +186,7 @@ class Warehouse:
         partition_by: list[str] | None = None,
         build_id: str | None = None,
         register: bool = True,
+        cluster_by: list[str] | None = None,
     ) -> DataFrame:
         """Store ``df`` as ``layer.name``, replacing an earlier table only once the write is complete.
 
@@ -193,20 +198,27 @@ class Warehouse:
         """
         self.setup()
         target = self._new_dir(layer, name, "v")
-        self._write(df, target, partition_by)
+        self._write(df, target, partition_by, cluster_by)
         if build_id:
             _touch(self.spark, f"{target}/{_BUILD_MARK}{build_id}")
         if register:
             self._register(layer, name)
         return self.spark.read.parquet(target)
 
-    def append(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> None:
+    def append(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: list[str] | None = None,
+        cluster_by: list[str] | None = None,
+    ) -> None:
         """Add rows to ``layer.name`` without rewriting it: a new complete part is laid on top.
 
         Readers see the part only once it is complete; a later ``replace`` supersedes it.
         """
         self.setup()
-        self._write(df, self._new_dir(layer, name, "a"), partition_by)
+        self._write(df, self._new_dir(layer, name, "a"), partition_by, cluster_by)
         self._register(layer, name)
 
     def _register(self, layer: str, name: str) -> None:
