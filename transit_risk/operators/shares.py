@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def total_across(
@@ -61,11 +60,3 @@ def estimate_by_share(
         )
     kept = F.filter(F.array(*entries), lambda e: e["_keep"])
     return rows.select(*keys, F.inline(kept)).drop("_keep")
-
-
-def share_ratio_table(spark, shares: Mapping[str, float], base_share: float, category: str = "mode") -> DataFrame:
-    """The estimate ratios as a small table, for reports that show them."""
-    schema = T.StructType([T.StructField(category, T.StringType()), T.StructField("ratio", T.DoubleType())])
-    return spark.createDataFrame(
-        [(k, float(v) / float(base_share)) for k, v in shares.items()], schema
-    )

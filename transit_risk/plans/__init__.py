@@ -1,0 +1 @@
+"""The jobs: monthly models, reports, quality checks, explorer data and incremental updates."""

@@ -139,12 +139,13 @@ def export_series(df: DataFrame, folder: str, ys: Sequence[str] | None = None) -
 
 
 def read_latest_export(spark: SparkSession, folder: str) -> DataFrame:
-    spark_ok = [
+    """The latest complete export under ``folder``."""
+    complete = [
         v for v in list_children(spark, folder) if v.startswith("v") and path_exists(spark, f"{folder}/{v}/_SUCCESS")
     ]
-    if not spark_ok:
+    if not complete:
         raise FileNotFoundError(f"no complete export under {folder}")
-    got = spark.read.parquet(f"{folder.rstrip('/')}/{spark_ok[-1]}")
+    got = spark.read.parquet(f"{folder.rstrip('/')}/{complete[-1]}")
     return got.select("date_month", "mode", "variable", "value")
 
 

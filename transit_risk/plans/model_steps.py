@@ -18,11 +18,10 @@ from transit_risk.functions.labels import (
     MEASURED_MODES,
     STREET_PERSON_MODES,
     TRANSIT_ACCIDENT_METRICS,
-    is_street_casualty,
     recode,
 )
 from transit_risk.functions.numbers import round_half_away
-from transit_risk.operators.rates import incident_rate, rate_to_count
+from transit_risk.operators.rates import incident_rate
 from transit_risk.operators.shares import total_across
 from transit_risk.plans import models
 from transit_risk.sources.tables import read_model_inputs, read_table

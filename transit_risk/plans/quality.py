@@ -87,33 +87,6 @@ def validated_rows(flagged: DataFrame, table: str) -> DataFrame:
     return flagged.where(ok).drop(*rules)
 
 
-def rule_counts(flagged: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, rule, bad_rows`` for every table and rule, zero included (one pass per table)."""
-    parts = []
-    for table, rules in RULES.items():
-        agg = flagged[table].agg(*[F.count(F.when(F.col(r), 1)).alias(r) for r in rules])
-        parts.append(
-            agg.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(table).alias("table_name"),
-                                F.lit(r).alias("rule"),
-                                F.col(r).cast("long").alias("bad_rows"),
-                            )
-                            for r in rules
-                        ]
-                    )
-                )
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def raw_validation(warehouse: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
     """Check the four feeds, store failing rows in quarantine tables and passing rows as validated.
 
