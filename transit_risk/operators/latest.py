@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _FAR_DATE = dt.date(9999, 12, 31)
-_FAR_TIMESTAMP = dt.datetime(9999, 12, 31, 23, 59, 59)
+_FAR_TIMESTAMP = "9999-12-31 23:59:59"
 
 # Hex digits and their complements: reading a string's UTF-8 bytes through this map reverses
 # their byte order, which is the order Spark compares strings in.
