@@ -133,33 +133,21 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL and distinct non-NULL value counts of every column of every table.
 
-    One aggregate per table computes all of its columns at once; Spark de-duplicates each
-    column's values on the map side before the shuffle.
+    Each column is profiled by its own aggregate over a scan that reads that column alone
+    (Parquet column pruning), with its distinct values combined on the map side. Profiling
+    all columns in one aggregate would make Spark copy every row once per column first.
     """
     parts = []
     for name, df in tables.items():
-        aggs = []
-        for i, c in enumerate(df.columns):
-            aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}"))
-            aggs.append(F.countDistinct(F.col(c)).alias(f"d{i}"))
-        agg = df.agg(*aggs)
-        parts.append(
-            agg.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(name).alias("table_name"),
-                                F.lit(c).alias("column_name"),
-                                F.col(f"n{i}").cast("long").alias("null_count"),
-                                F.col(f"d{i}").cast("long").alias("distinct_count"),
-                            )
-                            for i, c in enumerate(df.columns)
-                        ]
-                    )
+        for c in df.columns:
+            parts.append(
+                df.select(c).agg(
+                    F.lit(name).alias("table_name"),
+                    F.lit(c).alias("column_name"),
+                    F.count(F.when(F.col(c).isNull(), 1)).cast("long").alias("null_count"),
+                    F.countDistinct(F.col(c)).cast("long").alias("distinct_count"),
                 )
             )
-        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
