@@ -72,20 +72,56 @@ def upsert_table(
     return warehouse.replace(merged, layer, name, register=register)
 
 
+def read_current(
+    warehouse: Warehouse, layer: str, name: str, keys: Sequence[str], order: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The current rows of a table kept by :func:`upsert_log`: the latest row of each key over the
+    stored version and the parts merged since."""
+    stored = warehouse.read(layer, name)
+    if warehouse.pending_appends(layer, name) == 0:
+        return stored
+    return latest_by_key(stored, list(keys), order).select(*stored.columns)
+
+
+def upsert_log(
+    warehouse: Warehouse,
+    layer: str,
+    name: str,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[tuple[str, str]],
+    compact_every: int = 32,
+) -> None:
+    """Merge ``incoming`` by appending its winners; readers resolve keys with :func:`read_current`.
+
+    A merge writes only the batch's own winners (one row per key it touches), so its cost
+    follows the batch, not the table. Every ``compact_every`` parts the table is rewritten as
+    one version with one row per key. Appending the same batch twice leaves exact repeats,
+    which the latest-row step collapses, so a replayed batch changes nothing; a part is only
+    read once complete, so a stopped merge loses nothing.
+    """
+    winners = latest_by_key(incoming, list(keys), order).select(*incoming.columns)
+    parts = warehouse.current_parts(layer, name)
+    if not parts:
+        warehouse.replace(winners, layer, name, register=False)
+        return
+    warehouse.append(winners, layer, name, register=False)
+    if len(parts) >= compact_every:
+        warehouse.replace(read_current(warehouse, layer, name, keys, order), layer, name, register=False)
+
+
 def upsert_ridership_batches(
-    warehouse: Warehouse, batches: Iterable[DataFrame], name: str = "ridership_current"
+    warehouse: Warehouse, batches: Iterable[DataFrame], name: str = "ridership_current", compact_every: int = 32
 ) -> DataFrame:
     """Merge ridership batches, in order, into the stored current ridership table.
 
-    Each batch is committed as its own version before the next is read, so a stop between
-    batches loses nothing and rerunning a batch changes nothing. The catalog entry is
-    refreshed once, after the last batch.
+    Each batch is committed (as an appended part of its winners) before the next is read, so
+    a stop between batches loses nothing and rerunning a batch changes nothing. Returns the
+    current table: one row per key, the latest by the ridership order.
     """
-    result = None
     for batch in batches:
-        result = upsert_table(warehouse, "analytics", name, batch, RIDERSHIP_KEY, RIDERSHIP_ORDER, register=False)
-    warehouse.attach()
-    return result if result is not None else warehouse.read("analytics", name)
+        upsert_log(warehouse, "analytics", name, batch, RIDERSHIP_KEY, RIDERSHIP_ORDER, compact_every)
+    return read_current(warehouse, "analytics", name, RIDERSHIP_KEY, RIDERSHIP_ORDER)
 
 
 def quarantine_snapshot(warehouse: Warehouse, snapshot: DataFrame, snapshot_id: str) -> None:

@@ -152,6 +152,11 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.current_parts(layer, name))
 
+    def pending_appends(self, layer: str, name: str) -> int:
+        """How many appended parts lie on top of the latest full version."""
+        parts = self.current_parts(layer, name)
+        return sum(1 for p in parts if _APPEND.match(p.rsplit("/", 1)[1]))
+
     def built_by(self, layer: str, name: str) -> set[str]:
         """Build ids recorded on the latest full version (see ``replace(build_id=...)``)."""
         latest = self.latest_version(layer, name)
@@ -212,6 +217,7 @@ class Warehouse:
         name: str,
         partition_by: list[str] | None = None,
         cluster_by: list[str] | None = None,
+        register: bool = True,
     ) -> None:
         """Add rows to ``layer.name`` without rewriting it: a new complete part is laid on top.
 
@@ -219,7 +225,8 @@ class Warehouse:
         """
         self.setup()
         self._write(df, self._new_dir(layer, name, "a"), partition_by, cluster_by)
-        self._register(layer, name)
+        if register:
+            self._register(layer, name)
 
     def _register(self, layer: str, name: str) -> None:
         qualified = f"{layer}.{validate_table_name(name)}"

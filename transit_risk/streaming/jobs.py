@@ -40,7 +40,7 @@ from transit_risk.operators.latest import COLLISION_KEY, COLLISION_ORDER
 from transit_risk.operators.periods import carry_forward_period
 from transit_risk.operators.rates import rate_to_count
 from transit_risk.operators.shares import estimate_by_share
-from transit_risk.plans.current_tables import quarantine_snapshot, upsert_table
+from transit_risk.plans.current_tables import quarantine_snapshot, read_current, upsert_log
 from transit_risk.plans.models import (
     CARRY_SOURCE_MONTH,
     CARRY_TARGET_MONTH,
@@ -171,9 +171,7 @@ def start_collision_upsert(
     def write(batch: DataFrame, batch_id: int) -> None:
         quarantine_snapshot(warehouse, batch, f"batch-{batch_id}")
         with_id = batch.where(F.col("unique_id").isNotNull())
-        upsert_table(
-            warehouse, "analytics", "collision_persons_current", with_id, COLLISION_KEY, COLLISION_ORDER, register=False
-        )
+        upsert_log(warehouse, "analytics", "collision_persons_current", with_id, COLLISION_KEY, COLLISION_ORDER)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint_root}/collision_upsert")
     return [(writer.trigger(availableNow=True) if available_now else writer).start()]
@@ -244,6 +242,11 @@ def fct_collisions_from_counts(transit_safety: DataFrame, street_counts: DataFra
     )
 
 
+def read_current_persons(warehouse: Warehouse) -> DataFrame:
+    """The current person table the upsert stream keeps (one row per ``unique_id``)."""
+    return read_current(warehouse, "analytics", "collision_persons_current", COLLISION_KEY, COLLISION_ORDER)
+
+
 def late_path(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root}/streams/{name}"
 
