@@ -105,3 +105,11 @@ def test_list_tables_ignores_other_layers_and_views(spark, folder):
     wh.replace(df, "raw", "raw_only")
     df.createOrReplaceTempView("a_view")
     assert [r[0] for r in wh.list_tables("analytics").collect()] == ["a_table", "b_table"]
+
+
+def test_csv_numbers_with_grouped_digits(spark, folder):
+    path = f"{folder}/counts.csv"
+    _write_text(path, 'Date,Count\n2024-01-02,"1,234"\n2024-01-03,17\n2024-01-04,\n')
+    df = csv_scan(spark, path, types={"Date": T.DateType(), "Count": T.LongType()}, grouped_digits=["Count"])
+    assert isinstance(df.schema["Count"].dataType, T.LongType)
+    assert [r["Count"] for r in df.orderBy("Date").collect()] == [1234, 17, None]

@@ -8,9 +8,10 @@ lines fail the read instead of turning values into NULL.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # How the snapshots write values: RFC 4180 quoting with doubled inner quotes, ISO dates and
@@ -39,6 +40,7 @@ def csv_scan(
     types: T.StructType | Mapping[str, T.DataType] | None = None,
     multi_line: bool = False,
     options: Mapping[str, str] | None = None,
+    grouped_digits: Sequence[str] = (),
 ) -> DataFrame:
     """Read a CSV file (or a folder of CSV parts) with a header into a DataFrame.
 
@@ -47,7 +49,9 @@ def csv_scan(
     are inferred from the text (whole numbers as integers, ISO dates as dates, timestamps
     as timestamps, the rest as text) and the declared ones are cast by name. An empty field
     reads as NULL. ``multi_line`` allows quoted line breaks at the price of not splitting
-    a file across tasks.
+    a file across tasks. Columns named in ``grouped_digits`` hold numbers written with
+    thousands separators (``1,234``); they are read as text and converted to their declared
+    type with the separators removed, failing on anything that is not a number.
     """
     opts = {**CSV_OPTIONS, **(options or {})}
     if multi_line:
@@ -56,11 +60,22 @@ def csv_scan(
         declared = {f.name: f.dataType for f in types.fields}
     else:
         declared = dict(types or {})
+    grouped = set(grouped_digits)
     columns = header_columns(spark, path, opts)
     if columns and all(c in declared for c in columns):
-        schema = T.StructType([T.StructField(c, declared[c]) for c in columns])
-        return spark.read.options(**opts).option("enforceSchema", "false").schema(schema).csv(path)
-    inferred = spark.read.options(**opts).option("inferSchema", "true").option("preferDate", "true").csv(path)
-    return inferred.select(
-        *[inferred[c].cast(declared[c]).alias(c) if c in declared else inferred[c] for c in inferred.columns]
-    )
+        schema = T.StructType(
+            [T.StructField(c, T.StringType() if c in grouped else declared[c]) for c in columns]
+        )
+        df = spark.read.options(**opts).option("enforceSchema", "false").schema(schema).csv(path)
+    else:
+        df = spark.read.options(**opts).option("inferSchema", "true").option("preferDate", "true").csv(path)
+    return df.select(*[_convert(df, c, declared.get(c), c in grouped) for c in df.columns])
+
+
+def _convert(df: DataFrame, c: str, dtype: T.DataType | None, grouped: bool):
+    col = df[c]
+    if grouped:
+        col = F.regexp_replace(col.cast("string"), ",", "")
+    if dtype is not None and (grouped or df.schema[c].dataType != dtype):
+        col = col.cast(dtype)
+    return col.alias(c)
