@@ -46,16 +46,19 @@ def _persons(c: Column | None = None) -> Column:
 
 
 def crashes_per_month(persons: DataFrame) -> DataFrame:
-    """Per crash month: distinct crashes, distinct persons and all person rows."""
-    out = (
-        persons.where(F.col("CRASH_DATE").isNotNull())
-        .groupBy(month_start("CRASH_DATE").alias("date_month"))
-        .agg(
-            F.countDistinct("collision_id").cast("long").alias("crashes"),
-            F.countDistinct("unique_id").cast("long").alias("persons"),
-            F.count(F.lit(1)).cast("long").alias("rows"),
-        )
+    """Per crash month: distinct crashes, distinct persons and all person rows.
+
+    The two distinct counts run as separate aggregates over scans that read only their
+    columns, joined on the month (a few dozen rows), rather than one aggregate that copies
+    every row once per distinct column.
+    """
+    dated = persons.where(F.col("CRASH_DATE").isNotNull())
+    month = month_start("CRASH_DATE").alias("date_month")
+    crashes = dated.groupBy(month).agg(F.countDistinct("collision_id").cast("long").alias("crashes"))
+    people = dated.groupBy(month).agg(
+        F.countDistinct("unique_id").cast("long").alias("persons"), F.count(F.lit(1)).cast("long").alias("rows")
     )
+    out = crashes.join(people, "date_month", "inner").select("date_month", "crashes", "persons", "rows")
     return _sorted(out, "date_month")
 
 
