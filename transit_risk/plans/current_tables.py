@@ -92,20 +92,20 @@ def upsert_log(
     order: Sequence[tuple[str, str]],
     compact_every: int = 32,
 ) -> None:
-    """Merge ``incoming`` by appending its winners; readers resolve keys with :func:`read_current`.
+    """Merge ``incoming`` by appending it; readers resolve keys with :func:`read_current`.
 
-    A merge writes only the batch's own winners (one row per key it touches), so its cost
-    follows the batch, not the table. Every ``compact_every`` parts the table is rewritten as
-    one version with one row per key. Appending the same batch twice leaves exact repeats,
-    which the latest-row step collapses, so a replayed batch changes nothing; a part is only
-    read once complete, so a stopped merge loses nothing.
+    A merge writes only the batch (no shuffle), so its cost follows the batch, not the table.
+    Every ``compact_every`` parts the table is rewritten as one version with one row per key.
+    Appending the same batch twice leaves exact repeats, which the latest-row step collapses,
+    so a replayed batch changes nothing; a part is only read once complete, so a stopped
+    merge loses nothing.
     """
-    winners = latest_by_key(incoming, list(keys), order).select(*incoming.columns)
     parts = warehouse.current_parts(layer, name)
     if not parts:
+        winners = latest_by_key(incoming, list(keys), order).select(*incoming.columns)
         warehouse.replace(winners, layer, name, register=False)
         return
-    warehouse.append(winners, layer, name, register=False)
+    warehouse.append(incoming, layer, name, register=False)
     if len(parts) >= compact_every:
         warehouse.replace(read_current(warehouse, layer, name, keys, order), layer, name, register=False)
 
