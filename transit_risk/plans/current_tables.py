@@ -5,7 +5,12 @@ partial table), but only the keys that the incoming rows touch are re-decided: t
 rows are split by a join against the incoming keys, the untouched ones pass straight
 through, and only the touched ones are shuffled with the incoming rows to choose winners.
 The join side is the incoming key set, which Spark broadcasts when its measured size
-allows and shuffles otherwise.
+allows and shuffles otherwise. That suits one large snapshot.
+
+Many small batches (daily ridership revisions, streamed person rows) are merged on read
+instead: each batch is appended as a complete part without a shuffle, readers take the
+latest row per key over the stored version and its parts, and the parts are compacted into
+a new version every so many batches.
 """
 
 from __future__ import annotations
@@ -115,7 +120,7 @@ def upsert_ridership_batches(
 ) -> DataFrame:
     """Merge ridership batches, in order, into the stored current ridership table.
 
-    Each batch is committed (as an appended part of its winners) before the next is read, so
+    Each batch is committed (as an appended part) before the next is read, so
     a stop between batches loses nothing and rerunning a batch changes nothing. Returns the
     current table: one row per key, the latest by the ridership order.
     """
