@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_risk.llm.scratch import Scratch
-from transit_risk.llm.words import ALPHANUMERIC, int_list, slices, split_words
+from transit_risk.llm.words import ALPHANUMERIC, expand, int_list, slices, split_words
 from transit_risk.sources.tables import read_table
 
 #: Bound on the benchmark words sent to the tasks at once (about 100 bytes each as phrases).
@@ -65,12 +65,6 @@ def _blocks(benchmark: DataFrame, length: int) -> Iterator[Phrases]:
     yield Phrases(items, length)
 
 
-def _expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The numbers ``start`` to ``start + count - 1`` of every pair, one after another."""
-    before = np.cumsum(counts) - counts
-    return np.arange(counts.sum()) + np.repeat(starts - before, counts)
-
-
 def _look_up(terms: np.ndarray, first: np.ndarray, phrases: np.ndarray, n_terms: int, slop: int) -> Iterator[tuple]:
     """Phrase numbers and places of exact and of near matches.
 
@@ -86,7 +80,7 @@ def _look_up(terms: np.ndarray, first: np.ndarray, phrases: np.ndarray, n_terms:
     order = np.argsort(counts[phrases[possible]], axis=1, kind="stable")
     rarest = phrases[possible, order[:, 0]]
     phrase = np.repeat(np.arange(len(possible)), counts[rarest])
-    start = postings[_expand(begins[rarest], counts[rarest])] - order[phrase, 0]
+    start = postings[expand(begins[rarest], counts[rarest])] - order[phrase, 0]
     document = np.searchsorted(first, start + order[phrase, 0], "right") - 1
     inside = (start >= first[document]) & (start + width <= first[document + 1])
     phrase, start, document = phrase[inside], start[inside], document[inside]

@@ -29,7 +29,7 @@ REMEMBERED = 300_000
 _END = "</w>"
 #: Control characters that Python's ``split`` takes as white space, unlike the vocabulary's pattern.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
-_CHUNKS = regex.compile(r"[^\t-\r \x85\xa0  -     　]+")
+_CHUNKS = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def merge_pairs(symbols: list, ranks: dict[tuple, int], merged: Sequence) -> int:

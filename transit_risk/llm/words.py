@@ -119,3 +119,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 def int_list(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column from flat values and the offsets of each row's part."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
+
+
+def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + count - 1`` of every pair, one after another."""
+    before = np.cumsum(counts) - counts
+    return np.arange(counts.sum()) + np.repeat(starts - before, counts)
