@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_risk.llm.scratch import Scratch
+from transit_risk.llm.scratch import Scratch, without
 from transit_risk.llm.words import ALPHANUMERIC, expand, int_list, slices, split_words
 from transit_risk.sources.tables import read_table
 
@@ -196,8 +196,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13,
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = 13, share: int = 20) -> DataFrame:
     """``documents`` without the contaminated ones; rows with a null ``doc_id`` stay."""
-    found = contamination(documents, benchmark, length, share).where("contaminated").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    found = contamination(documents, benchmark, length, share).where("contaminated")
+    return without(documents, found, Scratch(documents.sparkSession, "contamination"))
 
 
 def run_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

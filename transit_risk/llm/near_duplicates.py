@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_risk.llm.components import components
-from transit_risk.llm.scratch import Scratch
+from transit_risk.llm.scratch import Scratch, without
 from transit_risk.llm.words import NON_SPACE, mix, run_hashes, slices, split_words
 from transit_risk.sources.tables import read_table
 
@@ -160,9 +160,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document left of each group, the one with the smallest ``doc_id``."""
-    removed = near_duplicates(documents, shingle_words, percent).where("not kept").select("doc_id").distinct()
-    return documents.join(removed, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one document left of each group, the one with the smallest ``doc_id``.
+
+    Of rows that repeat a ``doc_id`` one stays; all rows with a null ``doc_id`` stay.
+    """
+    scratch = Scratch(documents.sparkSession, "near-duplicates")
+    kept = without(documents, near_duplicates(documents, shingle_words, percent).where("not kept"), scratch)
+    repeated = scratch.store(documents.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated")
+    return without(kept, repeated, scratch).unionAll(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

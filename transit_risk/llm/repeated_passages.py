@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_risk.llm.scratch import Scratch
-from transit_risk.llm.words import NON_SPACE, run_hashes, slices, split_words
+from transit_risk.llm.scratch import Scratch, without
+from transit_risk.llm.words import NON_SPACE, run_hashes, slices, split_words, text_bytes
 from transit_risk.sources.tables import read_table
 
 #: Words whose hash makes a position an anchor.
@@ -229,23 +229,32 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     return merged.select("doc_id", n_words.alias("n_repeated_words"), "passages", "later_copies")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = split_words(batch.column("text"), NON_SPACE)
-        ends = np.cumsum([0] + [len((t or "").encode()) for t in batch.column("text").to_pylist()])
-        texts = []
-        for row, (text, spans) in enumerate(zip(batch.column("text").to_pylist(), batch.column("later_copies").to_pylist())):
-            if spans:
-                data, a, b = text.encode(), words.first[row], words.first[row + 1]
-                starts = np.append(words.starts[a:b] - ends[row], len(data))
-                kept, at = [], 0
-                for span in spans:
-                    kept.append(data[at : starts[min(span["low"], b - a)]])
-                    at = starts[min(span["high"], b - a)]
-                text = b"".join([*kept, data[at:]]).decode()
-            texts.append(text)
-        place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, batch.schema.field(place).with_type(pa.string()), pa.array(texts, pa.string())).drop_columns(["later_copies"])
+def _without_spans(text: bytes, starts: np.ndarray, spans: list[dict]) -> bytes:
+    """A text without the given word spans; ``starts`` has where each word begins, and the end."""
+    kept, at = [], 0
+    for span in spans:
+        low, high = (starts[min(span[k], len(starts) - 1)] for k in ("low", "high"))
+        kept.append(text[at:low])
+        at = high
+    return b"".join([*kept, text[at:]])
+
+
+def _cut(column: str):
+    """Remove the word spans in ``column`` from each text, and that column."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch.column("text"), NON_SPACE)
+            _, offsets = text_bytes(batch.column("text"))
+            texts = []
+            for row, (text, spans) in enumerate(zip(batch.column("text").to_pylist(), batch.column(column).to_pylist())):
+                own = words.starts[words.first[row] : words.first[row + 1]]
+                starts = np.append(own, offsets[row + 1]) - offsets[row]
+                texts.append(text and _without_spans(text.encode(), starts, spans).decode())
+            place = batch.schema.get_field_index("text")
+            yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns([column])
+
+    return cut
 
 
 def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -255,10 +264,15 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     document or earlier in the same one. Documents of which only white space is left are
     removed; all others keep every column.
     """
-    copies = repeated_passages(documents, min_words).where(F.size("later_copies") > 0).select("doc_id", "later_copies")
-    affected = documents.join(copies, "doc_id").select(*documents.columns, "later_copies")
-    cut = affected.mapInArrow(_cut, documents.schema).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns).unionAll(cut)
+    scratch = Scratch(documents.sparkSession, "repeated-passages")
+    column = "later_copies"
+    while column in documents.columns:
+        column += "_"
+    found = repeated_passages(documents, min_words).where(F.size("later_copies") > 0)
+    copies = scratch.store(found.select("doc_id", F.col("later_copies").alias(column)), "copies")
+    affected = documents.join(copies, "doc_id").select(*documents.columns, column)
+    cut = affected.mapInArrow(_cut(column), documents.schema).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return without(documents, copies, scratch).unionAll(cut)
 
 
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

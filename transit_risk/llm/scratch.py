@@ -34,3 +34,13 @@ class Scratch:
         """Remove the latest table stored under ``name`` in this run."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}-{self._names[name]}")
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def without(documents: DataFrame, removed: DataFrame, scratch: Scratch) -> DataFrame:
+    """``documents`` whose ``doc_id`` is not in ``removed``; null ids stay.
+
+    The ids are stored first, so Spark knows their size when it chooses the join, and texts are
+    shuffled only if the ids are too many to send to every task.
+    """
+    ids = scratch.store(removed.select("doc_id").distinct(), "removed")
+    return documents.join(ids, "doc_id", "left_anti").select(documents.columns)
