@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_risk.llm.components import components
-from transit_risk.llm.scratch import Scratch, without
+from transit_risk.llm.scratch import Scratch, likely_among, without
 from transit_risk.llm.words import NON_SPACE, mix, run_hashes, slices, split_words
 from transit_risk.sources.tables import read_table
 
@@ -138,7 +138,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     pairs = scratch.store(_candidates(single, percent), "pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = scratch.store(texts.join(compared, "doc_id").mapInArrow(_full_sets(shingle_words), "doc_id long, shingles array<long>"), "sets")
+    sets = scratch.store(likely_among(texts, compared).join(compared, "doc_id").mapInArrow(_full_sets(shingle_words), "doc_id long, shingles array<long>"), "sets")
     common = F.size(F.array_intersect("of_a", "of_b"))
     links = (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")

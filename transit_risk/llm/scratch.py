@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transit_risk.sources.warehouse import shared_folder
 
@@ -36,6 +37,24 @@ class Scratch:
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+_BITMAPS, _BITS = 1 << 12, 1 << 15
+
+
+def likely_among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` whose ``doc_id`` is in ``ids``, and few others, without a shuffle of texts.
+
+    The ids are marked in bitmaps of 16 MB in total, whatever their number, which every task
+    gets. The exact join that follows then moves few needless texts, unless there are so many
+    ids (some hundred million) that most bits are set.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_BITMAPS * _BITS))
+    number, bit = F.floor(slot / _BITS).alias("number"), slot % _BITS
+    bitmaps = ids.select(number, bit.alias("bit")).groupBy("number").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = documents.join(F.broadcast(bitmaps), number == F.col("number"))
+    return marked.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(documents.columns)
+
+
 def without(documents: DataFrame, removed: DataFrame, scratch: Scratch) -> DataFrame:
     """``documents`` whose ``doc_id`` is not in ``removed``; null ids stay.
 
