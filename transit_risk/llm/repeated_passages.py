@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_risk.llm.scratch import Scratch, without
+from transit_risk.llm.scratch import Scratch, likely_among, without
 from transit_risk.llm.words import NON_SPACE, run_hashes, slices, split_words, text_bytes
 from transit_risk.sources.tables import read_table
 
@@ -207,8 +207,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     texts = documents.select("doc_id", "text")
     found = scratch.store(texts.mapInArrow(_anchor_rows(min_words), "doc_id long, position int, run long"), "anchors")
     repeated = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    places = found.join(repeated, "run").groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
-    suffixes = scratch.store(texts.join(places, "doc_id").mapInArrow(_suffix_rows(min_words), _SUFFIX), "suffixes")
+    places = scratch.store(found.join(repeated, "run").groupBy("doc_id").agg(F.collect_set("position").alias("positions")), "places")
+    suffixes = scratch.store(likely_among(texts, places).join(places, "doc_id").mapInArrow(_suffix_rows(min_words), _SUFFIX), "suffixes")
     scratch.drop("anchors")
 
     order = ["following", "preceding", "doc_id", "position"]

@@ -49,25 +49,24 @@ def _header(*lines: str) -> bytes:
     return ("\r\n".join(lines) + "\r\n\r\n").encode()
 
 
-def make_record(page_id: int | None, url: str | None, payload: bytes, first: int | None, date: str = _DATE) -> bytes:
-    """One WARC record as a gzip member; ``first`` is the page whose payload a revisit repeats.
+def make_record(page_id: int | None, url: str | None, digest: str, length: int, payload: bytes | None, first: int | None = None) -> bytes:
+    """One WARC record as a gzip member: a response with its payload, or a revisit of page ``first``.
 
-    The HTTP header of a revisit keeps the length of the payload that it stands for. A page
-    without an id is named by its content.
+    ``digest`` and ``length`` are those of the full payload; the HTTP header of a revisit keeps
+    the length. A page without an id is named by its content.
     """
-    digest = hashlib.sha256(payload).hexdigest()
     name = f"{_UNNAMED}{digest}" if page_id is None else f"{_PAGE}{page_id}"
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or name)
-    http = _header("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {len(payload)}")
-    block = http if first is not None else http + payload
+    http = _header("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {length}")
+    block = http if payload is None else http + payload
     again = ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <{_PAGE}{first}>"]
     warc = _header(
         "WARC/1.1",
-        f"WARC-Type: {'response' if first is None else 'revisit'}",
+        f"WARC-Type: {'revisit' if payload is None else 'response'}",
         f"WARC-Record-ID: <{name}>",
-        f"WARC-Date: {date}",
+        f"WARC-Date: {_DATE}",
         f"WARC-Target-URI: {target}",
-        *([] if first is None else again),
+        *(again if payload is None else []),
         f"WARC-Payload-Digest: sha256:{digest}",
         f"WARC-Block-Digest: sha256:{hashlib.sha256(block).hexdigest()}",
         "Content-Type: application/http; msgtype=response",
@@ -77,12 +76,33 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, first: int
     return packer.compress(warc + block + b"\r\n\r\n") + packer.flush()
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _responses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A response record for each page, with what a revisit in its place would need."""
     for batch in slices(batches, "html"):
-        columns = (batch.column(c).to_pylist() for c in ("page_id", "url", "html", "refers_to"))
-        data = [make_record(page, url, (html or "").encode(), first) for page, url, html, first in zip(*columns)]
-        sizes = pa.array(map(len, data), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("place"), sizes, pa.array(data, pa.binary())], ["place", "size", "record"])
+        ids, urls = batch.column("page_id").to_pylist(), batch.column("url").to_pylist()
+        payloads = [(html or "").encode() for html in batch.column("html").to_pylist()]
+        digests = [hashlib.sha256(p).hexdigest() for p in payloads]
+        records = [make_record(i, url, d, len(p), p) for i, url, d, p in zip(ids, urls, digests, payloads)]
+        lengths = (pa.array(map(len, x), pa.int64()) for x in (payloads, records))
+        values = [batch.column("page_id"), batch.column("url"), pa.array(digests), *lengths, pa.array(records, pa.binary())]
+        yield pa.RecordBatch.from_arrays(values, ["page_id", "url", "digest", "length", "size", "record"])
+
+
+def _revisits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "digest", "length", "first")))
+        records = [make_record(i, url, digest, length, None, first) for i, url, digest, length, first in rows]
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(map(len, records), pa.int64()), pa.array(records, pa.binary())], ["page_id", "size", "record"])
+
+
+def _deduplicated(responses: DataFrame) -> DataFrame:
+    """Responses, with revisits in place of those whose payload a page with a smaller id has."""
+    known = responses.where((F.col("length") >= MIN_SHARED) & F.col("page_id").isNotNull())
+    first = known.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = known.select("page_id", "url", "digest", "length").join(first, "digest").where("page_id != first")
+    stored = responses.select("page_id", "digest", "size", "record").join(again.select("page_id", "digest").distinct(), ["page_id", "digest"], "left_anti")
+    revisits = again.select("page_id", "url", "digest", "length", "first").mapInArrow(_revisits, "page_id long, size long, record binary")
+    return stored.drop("digest").unionAll(revisits).select(F.coalesce("page_id", F.lit(_FIRST)).alias("place"), "size", "record")
 
 
 def _numbered(records: DataFrame, roll_bytes: int) -> DataFrame:
@@ -123,16 +143,6 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row(last, parts)
 
 
-def _with_revisits(pages: DataFrame) -> DataFrame:
-    """Pages with the page that each repeated payload refers to."""
-    html = F.coalesce("html", F.lit(""))
-    digested = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
-    narrow = digested.where((F.octet_length("html") >= MIN_SHARED) & F.col("page_id").isNotNull()).select("page_id", "digest")
-    first = narrow.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = narrow.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
-    return digested.join(revisits, ["page_id", "digest"], "left").withColumn("place", F.coalesce("page_id", F.lit(_FIRST)))
-
-
 def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as an archive in ``folder``, which must not exist.
 
@@ -147,7 +157,10 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES) -
     if files.exists(path(folder)):
         raise FileExistsError(folder)
     scratch = Scratch(spark, "web-archive")
-    records = scratch.store(_with_revisits(pages).mapInArrow(_records, "place long, size long, record binary"), "records")
+    schema = "page_id long, url string, digest string, length long, size long, record binary"
+    responses = scratch.store(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(_responses, schema), "responses")
+    records = scratch.store(_deduplicated(responses), "records")
+    scratch.drop("responses")
     joined = (
         _numbered(records, roll_bytes)
         .repartition("file")
