@@ -4,14 +4,19 @@ Only some positions of a text start a suffix: in every window of word runs the r
 smallest hash is an anchor. The choice depends on the window's words alone, so every copy of a
 passage of ``min_words`` words has an anchor at the same place. Anchors whose run occurs once
 are dropped. The suffixes of the others are range-sorted over the cluster by the words that
-follow, so that copies become neighbours, and each suffix is compared with the earliest document of the
-current series of copies and with its last few neighbours. A match is extended to the right
-and to the left; if it spans ``min_words`` words it counts.
+follow, so that copies become neighbours, and each suffix is compared with its last few
+neighbours and with the earliest document of the current series of copies. A match is extended
+to the right and to the left; if it spans ``min_words`` words it counts.
 
 Longer passages hold an anchor at least every ``min_words`` words, so the words compared per
-anchor are bounded and the matches of successive anchors overlap. A passage that very many
-documents share is spread over as many sort partitions as it fills; the outermost suffixes of
-each partition are compared once more with those of the next.
+anchor are bounded and the matches of successive anchors overlap.
+
+Two copies need not be near each other in the sorted order, when many texts share the words
+behind the anchor but not those before it, or when a sort partition ends between them. So each
+suffix also reports the windows of ``min_words`` words around it for which it met no earlier
+copy, as long as a sorted neighbour shares the part behind the anchor. Equal windows are then
+brought together by their hashes. Of a passage that very many documents share, nearly all
+copies meet an earlier one in the sort and report nothing.
 """
 
 from __future__ import annotations
@@ -25,17 +30,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_risk.llm.scratch import Scratch, likely_among, without
-from transit_risk.llm.words import NON_SPACE, run_hashes, slices, split_words, text_bytes
+from transit_risk.llm.words import NON_SPACE, mix, run_hashes, slices, split_words, text_bytes
 from transit_risk.sources.tables import read_table
 
 #: Words whose hash makes a position an anchor.
 RUN = 12
-#: Sorted suffixes before its own that a suffix is compared with, until every word around it has a copy.
+#: Sorted suffixes before its own that a suffix is compared with, until every window has an earlier copy.
 NEIGHBOURS = 8
 _WORD = 4
 
 _SUFFIX = "following binary, preceding binary, doc_id long, position int"
-_MATCH = f"{_SUFFIX}, low int, high int, later_low int, later_high int, edge boolean"
+_MATCH = "doc_id long, low int, high int, later_low int, later_high int, window long"
+_WEIGHTS = mix(np.arange(1, 1 << 12, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -105,72 +111,115 @@ def _common_words(x: bytes, y: bytes) -> int:
 
 
 class _Suffix:
-    """A suffix with the widest match found so far: with any copy, and with an earlier one."""
+    """A suffix and what is known of its copies.
 
-    __slots__ = ("following", "preceding", "place", "any", "earlier")
+    ``any`` and ``earlier`` hold how many words to the left and right of the anchor have a copy,
+    and an earlier one. ``met`` has a bit for each number of words before the anchor at which a
+    window may begin, set if an earlier copy of that window was met. ``reach`` is how many words
+    from the anchor on the suffix shares with a sorted neighbour.
+    """
+
+    __slots__ = ("following", "preceding", "place", "any", "earlier", "met", "reach")
 
     def __init__(self, following: bytes, preceding: bytes, doc_id: int, position: int):
         self.following, self.preceding, self.place = following, preceding, (doc_id, position)
         self.any = self.earlier = (0, 0)
+        self.met = self.reach = 0
 
-    def compare(self, other: _Suffix, min_words: int) -> bool:
-        if self.place == other.place:
-            return True
+    def matches(self, other: _Suffix, min_words: int) -> bool:
+        """Compare with another suffix, and note on both what they have in common."""
         right = _common_words(self.following, other.following)
-        if right < RUN or right + (left := _common_words(self.preceding, other.preceding)) < min_words:
+        if self.place == other.place or right < RUN or right + (left := _common_words(self.preceding, other.preceding)) < min_words:
             return False
         for x in (self, other):
             x.any = (max(x.any[0], left), max(x.any[1], right))
         x = max(self, other, key=lambda s: s.place)
         x.earlier = (max(x.earlier[0], left), max(x.earlier[1], right))
+        x.met |= _bits(min_words - right, left)
         return True
 
-    def complete(self, min_words: int) -> bool:
-        """Whether a copy is known for every word around this anchor."""
-        return self.any[0] >= min_words - RUN and self.any[1] >= min_words
+    def open_windows(self, min_words: int) -> int:
+        """The windows, as in ``met``, that may have an earlier copy which was not met."""
+        reach = min(self.reach, len(self.following) // _WORD)
+        return _bits(min_words - reach, len(self.preceding) // _WORD) & ~self.met
+
+    def row(self) -> tuple:
+        doc_id, p = self.place
+        return (doc_id, *(None if not r else v for (l, r) in (self.any, self.earlier) for v in (p - l, p + r)), None)
+
+
+def _bits(low: int, high: int) -> int:
+    """An integer with the bits ``low`` to ``high`` set."""
+    return (1 << (high + 1)) - (1 << low) if low <= high else 0
+
 
-    def row(self, edge: bool) -> tuple:
-        p = self.place[1]
-        spans = [None if not r else v for (l, r) in (self.any, self.earlier) for v in (p - l, p + r)]
-        return (self.following if edge else None, self.preceding if edge else None, *self.place, *spans, edge)
+def _beginnings(words: list[bytes], size: int) -> np.ndarray:
+    """Hashes of the first 0, 1, ... ``size`` words of each byte string."""
+    codes = np.frombuffer(b"".join(w.ljust(size * _WORD, b"\0") for w in words), ">u4").reshape(-1, size)
+    hashes = np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * _WEIGHTS[:size], axis=1, dtype=np.uint64)
+    return np.concatenate([np.zeros((len(words), 1), np.uint64), hashes], axis=1)
+
+
+def _window_rows(suffixes: list[_Suffix], min_words: int) -> pa.RecordBatch:
+    """The open windows of suffixes: where they lie, and their hashes."""
+    before = min_words - RUN
+    size = before // 8 + 1
+    windows = [(s, w.to_bytes(size, "little")) for s in suffixes if (w := s.open_windows(min_words))]
+    bits = np.frombuffer(b"".join(w for _, w in windows), np.uint8).reshape(-1, size)
+    row, left = np.nonzero(np.unpackbits(bits, axis=1, bitorder="little"))
+    onward = _beginnings([s.following for s, _ in windows], min_words)[row, min_words - left]
+    back = _beginnings([s.preceding for s, _ in windows], before)[row, left]
+    places = np.array([s.place for s, _ in windows], np.int64).reshape(-1, 2)[row]
+    low = (places[:, 1] - left).astype(np.int32)
+    none = pa.nulls(len(low), pa.int32())
+    hashes = mix(onward + mix(back + left.astype(np.uint64))).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(places[:, 0]), pa.array(low), pa.array(low + np.int32(min_words)), none, none, pa.array(hashes)], _COLUMNS)
+
+
+_COLUMNS = ["doc_id", "low", "high", "later_low", "later_high", "window"]
 
 
 def _compare_neighbours(min_words: int):
-    """Compare sorted suffixes; also return the outermost ones of the partition, as edges."""
-    names = ["following", "preceding", "doc_id", "position", "low", "high", "later_low", "later_high", "edge"]
-    kinds = [pa.binary(), pa.binary(), pa.int64(), *[pa.int32()] * 5, pa.bool_()]
+    """Compare sorted suffixes; return their matches, and the windows still open."""
+    every = _bits(0, min_words - RUN)
+    kinds = (pa.int64(), *[pa.int32()] * 4, pa.int64())
 
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows) if rows else [()] * 9, kinds)], names)
+    def rows(done: list[_Suffix]) -> Iterator[pa.RecordBatch]:
+        if matched := [s.row() for s in done if s.any[1]]:
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*matched), kinds)], _COLUMNS)
+        yield _window_rows(done, min_words)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: deque[_Suffix] = deque()
         first = None  # the earliest of the current series of copies
-        opening = True
         for batch in batches:
-            done: list[tuple] = []
+            done: list[_Suffix] = []
             for values in zip(*(c.to_pylist() for c in batch.columns)):
                 now = _Suffix(*values)
-                if first is None:
-                    done.append(now.row(True))
-                    first = now
-                    recent.append(now)
-                    continue
-                series = now.compare(first, min_words)
-                near = [x for x in reversed(recent) if x is not first and not now.complete(min_words) and now.compare(x, min_words)]
-                start = min([now, *([first] if series else near)], key=lambda s: s.place)
-                if opening and not series:
-                    done.append(first.row(True))
-                    opening = False
+                if recent:
+                    now.reach = _common_words(now.following, recent[-1].following)
+                    recent[-1].reach = max(recent[-1].reach, now.reach)
+                else:
+                    now.reach = min_words  # the neighbour is in another partition
+                copies = [now]
+                if now.reach >= RUN:
+                    for other in (first, *reversed(recent)):
+                        if now.met == every:
+                            break
+                        if other and now.matches(other, min_words):
+                            copies.append(other)
+                earliest = min(copies, key=lambda s: s.place)
+                if first is not earliest:
+                    if first and first not in recent:
+                        done.append(first)
+                    first = earliest
                 recent.append(now)
-                gone = [recent.popleft()] if len(recent) > NEIGHBOURS else []
-                gone = [x for x in gone if x is not start] + [first] * (first is not start and first not in recent and first not in gone)
-                done += [x.row(False) for x in gone if x.any[1]]
-                first = start
-            yield batch_of(done)
-        if first is not None:
-            rest = list(recent) + [first] * (first not in recent)
-            yield batch_of([x.row(False) for x in rest if x.any[1]] + [recent[-1].row(True), first.row(True)])
+                if len(recent) > NEIGHBOURS and (old := recent.popleft()) is not first:
+                    done.append(old)
+            yield from rows(done)
+        if recent:
+            recent[-1].reach = min_words
+            yield from rows([*recent, *([] if first in recent else [first])])
 
     return compare
 
@@ -201,8 +250,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     null ``doc_id`` are not searched, and rows that repeat one count as one document. Other
     columns are ignored.
     """
-    if min_words < 2 * RUN:
-        raise ValueError(f"min_words must be at least {2 * RUN}")
+    if not 2 * RUN <= min_words < len(_WEIGHTS):
+        raise ValueError(f"min_words must be from {2 * RUN} to {len(_WEIGHTS) - 1}")
     scratch = Scratch(documents.sparkSession, "repeated-passages")
     texts = documents.select("doc_id", "text")
     found = scratch.store(texts.mapInArrow(_anchor_rows(min_words), "doc_id long, position int, run long"), "anchors")
@@ -212,19 +261,19 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     scratch.drop("anchors")
 
     order = ["following", "preceding", "doc_id", "position"]
-    compare = _compare_neighbours(min_words)
-    matches = scratch.store(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _MATCH), "matches")
+    compared = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours(min_words), _MATCH)
+    matches = scratch.store(compared, "matches")
     scratch.drop("suffixes")
-    edges = matches.where("edge").select(*order).repartition(1).sortWithinPartitions(*order).mapInArrow(compare, _MATCH)
+
+    place, is_later = F.struct("doc_id", "low"), F.struct("doc_id", "low") != F.col("first")
+    windows = matches.where("window is not null")
+    equal = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("window", "first")
+    found_later = [F.when(is_later, F.col(c)).alias(f"later_{c}") for c in ("low", "high")]
+    spans = matches.where("window is null").drop("window").unionAll(windows.join(equal, "window").select("doc_id", "low", "high", *found_later))
 
     span = F.struct(F.col("low"), F.col("high"))
     later = F.when(F.col("later_high").isNotNull(), F.struct(F.col("later_low").alias("low"), F.col("later_high").alias("high")))
-    merged = (
-        matches.unionAll(edges)
-        .where("not edge and high is not null")
-        .groupBy("doc_id")
-        .agg(_merged(F.collect_set(span)).alias("passages"), _merged(F.collect_set(later)).alias("later_copies"))
-    )
+    merged = spans.groupBy("doc_id").agg(_merged(F.collect_set(span)).alias("passages"), _merged(F.collect_set(later)).alias("later_copies"))
     n_words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, s: n + s["high"] - s["low"])
     return merged.select("doc_id", n_words.alias("n_repeated_words"), "passages", "later_copies")
 
