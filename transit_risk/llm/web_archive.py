@@ -41,6 +41,8 @@ ROLL_BYTES = 32 << 20
 _DATE = "2000-01-01T00:00:00Z"
 _PAGE, _UNNAMED = "urn:page:", "urn:page-content:"
 _BLOCK = 1 << 12
+#: Stands at the end of each file; a gzip file may end in zero bytes.
+_LINE_END = "\0"
 _FIRST = -(1 << 63)
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -128,7 +130,8 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def row(file: int, parts: list[bytes]) -> pa.RecordBatch:
         data = b"".join(parts)
-        values = (pa.array([file]), pa.array([len(parts)]), pa.array([hashlib.sha256(data).hexdigest()]), pa.array([data], pa.binary()))
+        digest = hashlib.sha256(data + _LINE_END.encode()).hexdigest()
+        values = (pa.array([file]), pa.array([len(parts)]), pa.array([digest]), pa.array([data], pa.binary()))
         return pa.RecordBatch.from_arrays(list(values), ["file", "n_records", "sha256", "data"])
 
     last, parts = None, []
@@ -167,11 +170,10 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES) -
         .sortWithinPartitions("file", "place", "record")
         .mapInArrow(_joined, "file long, n_records long, sha256 string, data binary")
     )
-    # The text writer puts out bytes as they are. A gzip file may end in zero bytes, so the
-    # line separator behind its only line does no harm.
+    # The text writer puts out bytes as they are, and a line end behind them.
     temporary = f"{folder}/_temporary-{uuid.uuid4().hex}"
     named = joined.select(F.format_string("pages-%06d-%s-%d", "file", "sha256", "n_records").alias("name"), F.col("data").cast("string"))
-    named.write.partitionBy("name").option("lineSep", "\0").text(temporary)
+    named.write.partitionBy("name").option("lineSep", _LINE_END).text(temporary)
     scratch.drop("records")
 
     manifest = []
