@@ -12,11 +12,12 @@ Longer passages hold an anchor at least every ``min_words`` words, so the words
 anchor are bounded and the matches of successive anchors overlap.
 
 Two copies need not be near each other in the sorted order, when many texts share the words
-behind the anchor but not those before it, or when a sort partition ends between them. So each
-suffix also reports the windows of ``min_words`` words around it for which it met no earlier
-copy, as long as a sorted neighbour shares the part behind the anchor. Equal windows are then
-brought together by their hashes. Of a passage that very many documents share, nearly all
-copies meet an earlier one in the sort and report nothing.
+behind the anchor but not those before it, or when a sort partition ends between them. So where
+not all suffixes of a run could be compared with each other, each also reports the windows of
+``min_words`` words around it for which it met no earlier copy, as long as a sorted neighbour
+shares the part behind the anchor. Equal windows are then brought together by their hashes. Of a
+passage that very many documents share, nearly all copies meet an earlier one in the sort and
+report nothing.
 """
 
 from __future__ import annotations
@@ -110,6 +111,15 @@ def _common_words(x: bytes, y: bytes) -> int:
     return (n - (differing.bit_length() + 7) // 8) // _WORD
 
 
+class _Series:
+    """The sorted suffixes that begin with the same run: how many so far, and whether a partition ends in it."""
+
+    __slots__ = ("n", "is_cut")
+
+    def __init__(self, is_cut: bool):
+        self.n, self.is_cut = 0, is_cut
+
+
 class _Suffix:
     """A suffix and what is known of its copies.
 
@@ -119,12 +129,13 @@ class _Suffix:
     from the anchor on the suffix shares with a sorted neighbour.
     """
 
-    __slots__ = ("following", "preceding", "place", "any", "earlier", "met", "reach")
+    __slots__ = ("following", "preceding", "place", "any", "earlier", "met", "reach", "series")
 
     def __init__(self, following: bytes, preceding: bytes, doc_id: int, position: int):
         self.following, self.preceding, self.place = following, preceding, (doc_id, position)
         self.any = self.earlier = (0, 0)
         self.met = self.reach = 0
+        self.series: _Series | None = None
 
     def matches(self, other: _Suffix, min_words: int) -> bool:
         """Compare with another suffix, and note on both what they have in common."""
@@ -140,6 +151,8 @@ class _Suffix:
 
     def open_windows(self, min_words: int) -> int:
         """The windows, as in ``met``, that may have an earlier copy which was not met."""
+        if self.series.n <= NEIGHBOURS and not self.series.is_cut:
+            return 0  # all were compared with each other
         reach = min(self.reach, len(self.following) // _WORD)
         return _bits(min_words - reach, len(self.preceding) // _WORD) & ~self.met
 
@@ -191,7 +204,7 @@ def _compare_neighbours(min_words: int):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: deque[_Suffix] = deque()
-        first = None  # the earliest of the current series of copies
+        first = None  # the earliest of the latest copies
         for batch in batches:
             done: list[_Suffix] = []
             for values in zip(*(c.to_pylist() for c in batch.columns)):
@@ -201,6 +214,8 @@ def _compare_neighbours(min_words: int):
                     recent[-1].reach = max(recent[-1].reach, now.reach)
                 else:
                     now.reach = min_words  # the neighbour is in another partition
+                now.series = recent[-1].series if recent and now.reach >= RUN else _Series(is_cut=not recent)
+                now.series.n += 1
                 copies = [now]
                 if now.reach >= RUN:
                     for other in (first, *reversed(recent)):
@@ -219,6 +234,7 @@ def _compare_neighbours(min_words: int):
             yield from rows(done)
         if recent:
             recent[-1].reach = min_words
+            recent[-1].series.is_cut = True
             yield from rows([*recent, *([] if first in recent else [first])])
 
     return compare
