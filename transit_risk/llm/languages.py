@@ -106,9 +106,10 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def train(documents: DataFrame, sample: int = SAMPLE) -> Centroids:
     """Centroids of the languages in ``lang``; rows without ``lang`` or without letters are ignored."""
     scratch = Scratch(documents.sparkSession, "languages")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = documents.where("lang is not null and doc_id is not null").select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
-    chosen = ranked.where(F.col("rank") <= sample).select("doc_id", "lang")
+    chosen = documents.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    for group in (["lang", F.pmod(F.hash("doc_id"), F.lit(256))], ["lang"]):  # in parts first, so a large language is no single task
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample).drop("rank")
     texts = documents.select("doc_id", "text").where(F.col("text").rlike(r"\p{L}")).join(chosen, "doc_id").select("lang", "text")
     vectors = scratch.store(texts.mapInArrow(_vector_rows, "lang string, terms array<float>"), "vectors")
     counts = vectors.select("terms").mapInArrow(_document_counts, "n long, found array<long>").collect()
