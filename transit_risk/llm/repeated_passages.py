@@ -2,8 +2,9 @@
 
 Only some positions of a text start a suffix: in every window of word runs the run with the
 smallest hash is an anchor. The choice depends on the window's words alone, so every copy of a
-passage of ``min_words`` words has an anchor at the same place. Anchors whose run occurs once
-are dropped. The suffixes of the others are range-sorted over the cluster by the words that
+passage of ``min_words`` words has an anchor at the same place. Anchors with equal words all
+around are copies of each other, and only the earliest of them goes on. Anchors whose run occurs
+once are dropped. The suffixes of the others are range-sorted over the cluster by the words that
 follow, so that copies become neighbours, and each suffix is compared with its last few
 neighbours and with the earliest document of the current series of copies. A match is extended
 to the right and to the left; if it spans ``min_words`` words it counts.
@@ -42,6 +43,9 @@ _WORD = 4
 
 _SUFFIX = "following binary, preceding binary, doc_id long, position int"
 _MATCH = "doc_id long, low int, high int, later_low int, later_high int, window long"
+#: An odd factor of word hashes and its inverse, modulo 2**64.
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 _WEIGHTS = mix(np.arange(1, 1 << 12, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -63,20 +67,32 @@ def anchors(runs: np.ndarray, window: int) -> np.ndarray:
     return np.flatnonzero(_sliding(np.concatenate([pad, least, pad]), window, np.maximum) == runs)
 
 
+def _span_hashes(words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A hash of the words from each ``low`` to before ``high``, whatever stands before them."""
+    powers, inverse = (np.cumprod(np.full(len(words), k, np.uint64), dtype=np.uint64) for k in (_FACTOR, _INVERSE))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)])
+    return mix((total[high] - total[low]) * inverse[low])
+
+
 def _anchor_rows(min_words: int):
+    """Each anchor with hashes of its run and of all words around it, which span ``low`` to ``high``."""
+    before = min_words - RUN
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"), NON_SPACE)
-            ids, at, keys = [], [], []
+            out: tuple[list, ...] = ([], [], [], [], [], [])
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), words.first, words.first[1:]):
                 if b - a >= min_words and doc_id is not None:
                     runs = run_hashes(words.hashes[a:b], RUN)
                     found = anchors(runs, min_words - RUN + 1)
-                    ids.append(np.full(len(found), doc_id, np.int64))
-                    at.append(found.astype(np.int32))
-                    keys.append(runs[found].view(np.int64))
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, at, keys)], ["doc_id", "position", "run"])
+                    low, high = np.maximum(found - before, 0), np.minimum(found + min_words, b - a)
+                    around = mix(_span_hashes(words.hashes[a:b], low, high) + (found - low).astype(np.uint64))
+                    values = (np.full(len(found), doc_id, np.int64), *(x.astype(np.int32) for x in (found, low, high)), runs[found].view(np.int64), around.view(np.int64))
+                    for column, value in zip(out, values):
+                        column.append(value)
+            if out[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["doc_id", "position", "low", "high", "run", "around"])
 
     return rows
 
@@ -253,6 +269,12 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), empty, add)
 
 
+def _spans(found: DataFrame, is_later: Column) -> DataFrame:
+    """Spans with a copy; those with an earlier one have it as ``later_low`` and ``later_high`` too."""
+    later = [F.when(is_later, F.col(c)).alias(f"later_{c}") for c in ("low", "high")]
+    return found.select("doc_id", "low", "high", *later)
+
+
 def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Where documents hold passages of at least ``min_words`` words that also stand elsewhere.
 
@@ -270,22 +292,31 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError(f"min_words must be from {2 * RUN} to {len(_WEIGHTS) - 1}")
     scratch = Scratch(documents.sparkSession, "repeated-passages")
     texts = documents.select("doc_id", "text")
-    found = scratch.store(texts.mapInArrow(_anchor_rows(min_words), "doc_id long, position int, run long"), "anchors")
-    repeated = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    places = scratch.store(found.join(repeated, "run").groupBy("doc_id").agg(F.collect_set("position").alias("positions")), "places")
-    suffixes = scratch.store(likely_among(texts, places).join(places, "doc_id").mapInArrow(_suffix_rows(min_words), _SUFFIX), "suffixes")
+    schema = "doc_id long, position int, low int, high int, run long, around long"
+    found = scratch.store(texts.mapInArrow(_anchor_rows(min_words), schema), "anchors")
+    place = F.struct("doc_id", "position")
+    distinct = found.groupBy("around").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min("run").alias("run"))
+    distinct = scratch.store(distinct, "distinct")
+    copies = found.join(distinct.where("first != last").select("around", "first"), "around")
+    copies = scratch.store(_spans(copies, place != F.col("first")), "copies")
     scratch.drop("anchors")
 
+    repeated = distinct.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
+    places = distinct.join(repeated, "run").groupBy("first.doc_id").agg(F.collect_set("first.position").alias("positions"))
+    places = scratch.store(places, "places")
+    suffixes = scratch.store(likely_among(texts, places).join(places, "doc_id").mapInArrow(_suffix_rows(min_words), _SUFFIX), "suffixes")
+    scratch.drop("distinct")
+
     order = ["following", "preceding", "doc_id", "position"]
     compared = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours(min_words), _MATCH)
     matches = scratch.store(compared, "matches")
     scratch.drop("suffixes")
 
-    place, is_later = F.struct("doc_id", "low"), F.struct("doc_id", "low") != F.col("first")
+    begin = F.struct("doc_id", "low")
     windows = matches.where("window is not null")
-    equal = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("window", "first")
-    found_later = [F.when(is_later, F.col(c)).alias(f"later_{c}") for c in ("low", "high")]
-    spans = matches.where("window is null").drop("window").unionAll(windows.join(equal, "window").select("doc_id", "low", "high", *found_later))
+    equal = windows.groupBy("window").agg(F.min(begin).alias("first"), F.max(begin).alias("last")).where("first != last").select("window", "first")
+    met = _spans(windows.join(equal, "window"), begin != F.col("first"))
+    spans = copies.unionAll(matches.where("window is null").drop("window")).unionAll(met)
 
     span = F.struct(F.col("low"), F.col("high"))
     later = F.when(F.col("later_high").isNotNull(), F.struct(F.col("later_low").alias("low"), F.col("later_high").alias("high")))
