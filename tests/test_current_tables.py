@@ -34,8 +34,9 @@ def test_revisions_replays_and_compaction(spark):
     upsert_ridership_batches(wh, [first, revision, revision], compact_every=100)
     expected = [(1, "Full Fare", 12, 3), (2, None, 5, 1), (3, "Student", 7, 1), (4, "Senior", 1, 2)]
     assert sorted(_current(wh), key=str) == sorted(expected, key=str)
-    assert wh.pending_appends("analytics", "ridership_current") == 2
-    upsert_log(wh, "analytics", "ridership_current", revision, RIDERSHIP_KEY, RIDERSHIP_ORDER, compact_every=2)
+    assert wh.pending_appends("analytics", "ridership_current") == 0
+    assert wh.sql("SELECT * FROM analytics.ridership_current").count() == 4
+    upsert_log(wh, "analytics", "ridership_current", revision, RIDERSHIP_KEY, RIDERSHIP_ORDER, compact_every=1)
     assert wh.pending_appends("analytics", "ridership_current") == 0
     assert sorted(_current(wh), key=str) == sorted(expected, key=str)
     assert wh.read("analytics", "ridership_current").count() == 4

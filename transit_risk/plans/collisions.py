@@ -23,7 +23,7 @@ from transit_risk.sources.warehouse import Warehouse
 # Age bands of the casualty report, as (label, lowest age, highest age); other ages are unknown.
 AGE_BANDS = (("0-17", 0, 17), ("18-29", 18, 29), ("30-44", 30, 44), ("45-64", 45, 64), ("65+", 65, 120))
 
-_TIME = r"^([0-9]{1,2}):([0-9]{2})$"
+_TIME = r"^([0-9]{1,2}):([0-9]{2})\z"
 
 
 def _sorted(df: DataFrame, *cols) -> DataFrame:

@@ -115,18 +115,27 @@ def upsert_log(
         warehouse.replace(read_current(warehouse, layer, name, keys, order), layer, name, register=False)
 
 
+def compact(
+    warehouse: Warehouse, layer: str, name: str, keys: Sequence[str], order: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Store a table kept by :func:`upsert_log` with one row per key, for readers by name, and return it."""
+    if warehouse.pending_appends(layer, name):
+        return warehouse.replace(read_current(warehouse, layer, name, keys, order), layer, name)
+    return warehouse.read(layer, name)
+
+
 def upsert_ridership_batches(
     warehouse: Warehouse, batches: Iterable[DataFrame], name: str = "ridership_current", compact_every: int = 32
 ) -> DataFrame:
     """Merge ridership batches, in order, into the stored current ridership table.
 
     Each batch is committed (as an appended part) before the next is read, so
-    a stop between batches loses nothing and rerunning a batch changes nothing. Returns the
-    current table: one row per key, the latest by the ridership order.
+    a stop between batches loses nothing and rerunning a batch changes nothing. Stores and returns
+    the current table: one row per key, the latest by the ridership order.
     """
     for batch in batches:
         upsert_log(warehouse, "analytics", name, batch, RIDERSHIP_KEY, RIDERSHIP_ORDER, compact_every)
-    return read_current(warehouse, "analytics", name, RIDERSHIP_KEY, RIDERSHIP_ORDER)
+    return compact(warehouse, "analytics", name, RIDERSHIP_KEY, RIDERSHIP_ORDER)
 
 
 def quarantine_snapshot(warehouse: Warehouse, snapshot: DataFrame, snapshot_id: str) -> None:
@@ -165,5 +174,4 @@ def snapshot_diff(old_snapshot: DataFrame, new_snapshot: DataFrame) -> DataFrame
     old = collision_persons_latest(old_snapshot)
     new = collision_persons_latest(new_snapshot)
     compare_cols = [c for c in new.columns if c != "unique_id"]
-    out = changed_keys(old, new, "unique_id", compare_cols, "reported_at")
-    return out.orderBy("unique_id")
+    return changed_keys(old, new, "unique_id", compare_cols, "reported_at")

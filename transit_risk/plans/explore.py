@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from transit_risk.plans.models import build_models
 from transit_risk.sources.tables import read_model_inputs
-from transit_risk.sources.warehouse import Warehouse, list_children, path_exists
+from transit_risk.sources.warehouse import Warehouse, path_exists, rename
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _DATETIME = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -126,27 +126,19 @@ def filter_month_range(
 
 
 def export_series(df: DataFrame, folder: str, ys: Sequence[str] | None = None) -> DataFrame:
-    """Write the long series of ``df`` under ``folder``, one subfolder per mode, and read it back.
+    """Write the long series of ``df`` to ``folder``, one subfolder per mode, and read it back.
 
-    Every run writes a new complete version folder beside the earlier ones and readers take
-    the latest complete one, so a rerun replaces what the folder shows without deleting
-    anything a reader may still be using.
+    The series is written beside the folder first and then takes its name, so readers see a
+    complete export. An earlier one is kept beside it under the name ``<folder>.until-<time>``.
     """
+    spark, folder = df.sparkSession, folder.rstrip("/")
     series = line_series(df, ys=ys or numeric_columns(df))
-    target = f"{folder.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    series.write.partitionBy("mode").parquet(target)
-    return read_latest_export(df.sparkSession, folder)
-
-
-def read_latest_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest complete export under ``folder``."""
-    complete = [
-        v for v in list_children(spark, folder) if v.startswith("v") and path_exists(spark, f"{folder}/{v}/_SUCCESS")
-    ]
-    if not complete:
-        raise FileNotFoundError(f"no complete export under {folder}")
-    got = spark.read.parquet(f"{folder.rstrip('/')}/{complete[-1]}")
-    return got.select("date_month", "mode", "variable", "value")
+    fresh, stamp = f"{folder}.new-{uuid.uuid4().hex}", f"{time.time_ns():020d}"
+    series.write.partitionBy("mode").parquet(fresh)
+    if path_exists(spark, folder):
+        rename(spark, folder, f"{folder}.until-{stamp}")
+    rename(spark, fresh, folder)
+    return spark.read.parquet(folder).select("date_month", "mode", "variable", "value")
 
 
 # A caller's query over the stored tables; common table expressions are welcome.

@@ -35,7 +35,7 @@ def project_columns(ridership: DataFrame) -> DataFrame:
     """Ridership rows with renamed columns, a constant source label and every column appended."""
     return ridership.select(
         F.col("Date").alias("service_day"),
-        F.col("Mode").alias("mode"),
+        F.col("Mode").alias("mode_label"),
         F.lit("ridership_counts").alias("source"),
         *[F.col(c) for c in ridership.columns],
     )
@@ -278,7 +278,7 @@ FROM ridership_counts WHERE {_WINDOW} AND Mode IN ('Subway', 'Bus') GROUP BY 1,
 """
 
 PROJECTED_RIDERSHIP_SQL = """
-SELECT "Date" AS service_day, Mode AS mode, 'ridership_counts' AS source, * FROM ridership_counts
+SELECT "Date" AS service_day, Mode AS mode_label, 'ridership_counts' AS source, * FROM ridership_counts
 """
 WINDOWED_RIDERSHIP_SQL = f"SELECT * FROM ridership_counts WHERE {_WINDOW}"
 MEASURED_MODE_ROWS_SQL = "SELECT * FROM ridership_counts WHERE Mode IN ('Subway', 'Bus')"

@@ -101,6 +101,12 @@ def month_start_py(d: dt.date) -> dt.date:
     return d.replace(day=1)
 
 
+def content_id(rows: DataFrame) -> str:
+    """An identity of a batch that follows from its rows, in whatever order they come."""
+    h = F.xxhash64(*rows.columns)
+    return str(tuple(rows.agg(F.count("*"), F.bit_xor(h), F.sum(F.pmod(h, F.lit(2**31 - 1)))).first()))
+
+
 def refresh_models(
     warehouse: Warehouse,
     new_rows: dict[str, DataFrame],
@@ -109,11 +115,13 @@ def refresh_models(
 ) -> DataFrame:
     """Append new raw rows and rewrite only the touched months of the four fact tables.
 
+    A batch is known by its content, so a refresh that stopped can be run again with the same
+    rows: those already appended are not added twice, and the models are rewritten.
     Returns the stored flagship table afterwards, which equals a full rebuild over all rows.
     """
     months = touched_months(new_rows, start, end)
     for name, rows in new_rows.items():
-        warehouse.append(rows, "raw", name, cluster_by=RAW_DATE_COLUMNS.get(name))
+        warehouse.append(rows, "raw", name, cluster_by=RAW_DATE_COLUMNS.get(name), batch_id=content_id(rows))
     raw = stored_raw(warehouse)
     if months["fct_felonies"]:
         felonies = raw["felony_counts"].where(parse_month_text("Month").isin(*months["fct_felonies"]))

@@ -166,6 +166,10 @@ def incident_share_by_mode(combined: DataFrame) -> DataFrame:
 # -- Poisson interval ---------------------------------------------------------------------------
 
 
+# Gamma shapes from which quantiles come from their expansion instead of the incomplete gamma.
+LARGE_SHAPE = 10_000
+
+
 def _gamma_p(a: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Regularized lower incomplete gamma P(a, x), by series below a + 1 and continued fraction above."""
     a = np.asarray(a, dtype=float)
@@ -179,12 +183,14 @@ def _gamma_p(a: np.ndarray, x: np.ndarray) -> np.ndarray:
         term = 1.0 / aa
         total = term.copy()
         ap = aa.copy()
-        for _ in range(1000):
+        for _ in range(10_000):
             ap = ap + 1
             term = term * xx / ap
             total = total + term
-            if np.all(np.abs(term) < np.abs(total) * 1e-16):
+            if np.all(np.abs(term) < np.abs(total) * 1e-15):
                 break
+        else:
+            raise ArithmeticError("the incomplete gamma series did not converge")
         with np.errstate(divide="ignore"):
             out[series] = total * np.exp(-xx + aa * np.log(np.where(xx > 0, xx, 1.0)) - lg[series])
         out[series & (x <= 0)] = 0.0
@@ -196,7 +202,7 @@ def _gamma_p(a: np.ndarray, x: np.ndarray) -> np.ndarray:
         c = np.full_like(b, 1 / tiny)
         d = 1 / b
         h = d.copy()
-        for i in range(1, 1000):
+        for i in range(1, 10_000):
             an = -i * (i - aa)
             b = b + 2
             d = an * d + b
@@ -206,8 +212,10 @@ def _gamma_p(a: np.ndarray, x: np.ndarray) -> np.ndarray:
             d = 1 / d
             delta = d * c
             h = h * delta
-            if np.all(np.abs(delta - 1) < 1e-16):
+            if np.all(np.abs(delta - 1) < 1e-15):
                 break
+        else:
+            raise ArithmeticError("the incomplete gamma fraction did not converge")
         out[cf] = 1.0 - np.exp(-xx + aa * np.log(xx) - lg[cf]) * h
     return out
 
@@ -222,10 +230,19 @@ def gamma_quantile(p: float, shape: np.ndarray) -> np.ndarray:
 
     Each step evaluates the regularized incomplete gamma once per value; a bracket kept
     from the signs of ``P(a, x) - p`` guarantees convergence where a Newton step would
-    overshoot.
+    overshoot. From ``LARGE_SHAPE`` on the Cornish-Fisher expansion in the normal quantile is
+    exact to far below a thousandth.
     """
     a = np.asarray(shape, dtype=float)
     z = _normal_quantile(p)
+    large = a >= LARGE_SHAPE
+    if large.all():
+        return _large_gamma_quantile(z, a)
+    if large.any():
+        out = np.empty_like(a)
+        out[large] = _large_gamma_quantile(z, a[large])
+        out[~large] = gamma_quantile(p, a[~large])
+        return out
     start = a * (1 - 1 / (9 * a) + z / (3 * np.sqrt(a))) ** 3
     x = np.where(start > 0, start, np.maximum(a, 1e-3) * 0.5)
     lo = np.zeros_like(a)
@@ -239,11 +256,16 @@ def gamma_quantile(p: float, shape: np.ndarray) -> np.ndarray:
         bad = ~np.isfinite(nxt) | (nxt <= lo) | (nxt >= hi)
         mid = np.where(np.isfinite(hi), (lo + hi) / 2, x * 2)
         nxt = np.where(bad, mid, nxt)
-        if np.all(np.abs(nxt - x) <= 1e-14 * np.maximum(1.0, np.abs(x))):
-            x = nxt
-            break
+        if np.all(np.abs(nxt - x) <= 1e-12 * np.maximum(1.0, np.abs(x))):
+            return nxt
         x = nxt
-    return x
+    raise ArithmeticError("the gamma quantile did not converge")
+
+
+def _large_gamma_quantile(z: float, a: np.ndarray) -> np.ndarray:
+    root = np.sqrt(a)
+    tail = (z**3 - 7 * z) / (36 * root) - (3 * z**4 + 7 * z**2 - 16) / (810 * a)
+    return a + z * root + (z**2 - 1) / 3 + tail + (9 * z**5 + 256 * z**3 - 433 * z) / (38880 * a * root)
 
 
 def _normal_quantile(p: float) -> float:
@@ -337,8 +359,10 @@ def fit_poisson_mode_trend(stats: pd.DataFrame, baseline_mode: str = "Subway") -
             break
         step = score / info
         b += step
-        if abs(step) < 1e-13:
+        if abs(step) < 1e-12:
             break
+    else:
+        raise ArithmeticError("the Poisson fit did not converge")
     alphas = {}
     for m, g in groups.items():
         total = g["k"].to_numpy(float).sum()
@@ -410,7 +434,7 @@ def incident_forecast(combined: DataFrame, horizon: int = 3, origin: dt.date = D
         "mode",
         F.col("step").cast("int").alias("horizon"),
         F.greatest(F.lit(0.0), point).alias("forecast_rate"),
-        F.greatest(F.lit(0.0), point - 2 * F.col("se")).alias("lower"),
+        F.when(F.col("se").isNotNull(), F.greatest(F.lit(0.0), point - 2 * F.col("se"))).alias("lower"),
         (point + 2 * F.col("se")).alias("upper"),
     )
     return _sorted(out, "mode", "date_month")

@@ -45,9 +45,9 @@ def csv_scan(
     """Read a CSV file (or a folder of CSV parts) with a header into a DataFrame.
 
     ``types`` declares the type of known columns by name. When every header column has a
-    declared type the file is read once with that schema; otherwise the remaining columns
-    are inferred from the text (whole numbers as integers, ISO dates as dates, timestamps
-    as timestamps, the rest as text) and the declared ones are cast by name. An empty field
+    declared type the file is read once with that schema; otherwise a first pass infers the
+    types of the remaining columns (whole numbers as integers, ISO dates as dates, timestamps
+    as timestamps, the rest as text). Declared text is never converted. An empty field
     reads as NULL. ``multi_line`` allows quoted line breaks at the price of not splitting
     a file across tasks. Columns named in ``grouped_digits`` hold numbers written with
     thousands separators (``1,234``); they are read as text and converted to their declared
@@ -62,13 +62,11 @@ def csv_scan(
         declared = dict(types or {})
     grouped = set(grouped_digits)
     columns = header_columns(spark, path, opts)
-    if columns and all(c in declared for c in columns):
-        schema = T.StructType(
-            [T.StructField(c, T.StringType() if c in grouped else declared[c]) for c in columns]
-        )
-        df = spark.read.options(**opts).option("enforceSchema", "false").schema(schema).csv(path)
-    else:
-        df = spark.read.options(**opts).option("inferSchema", "true").option("preferDate", "true").csv(path)
+    if any(c not in declared for c in columns):
+        inferred = spark.read.options(**opts).option("inferSchema", "true").option("preferDate", "true").csv(path).schema
+        declared = {f.name: f.dataType for f in inferred} | declared
+    schema = T.StructType([T.StructField(c, T.StringType() if c in grouped else declared[c]) for c in columns])
+    df = spark.read.options(**opts).option("enforceSchema", "false").schema(schema).csv(path)
     return df.select(*[_convert(df, c, declared.get(c), c in grouped) for c in df.columns])
 
 

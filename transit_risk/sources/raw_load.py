@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import re
 from collections.abc import Mapping, Sequence
@@ -22,6 +23,7 @@ LOAD_REPORT = T.StructType(
     ]
 )
 
+_log = logging.getLogger(__name__)
 _SNAPSHOT_SUFFIX = re.compile(r"_[0-9]{8}$")
 
 
@@ -36,13 +38,18 @@ def declared_types(name: str, schemas: Mapping[str, T.StructType] = RAW_SCHEMAS)
 
 
 def raw_load(
-    warehouse: Warehouse, paths: Sequence[str], schemas: Mapping[str, T.StructType] = RAW_SCHEMAS
+    warehouse: Warehouse,
+    paths: Sequence[str],
+    schemas: Mapping[str, T.StructType] = RAW_SCHEMAS,
+    scan_options: Mapping[str, Mapping] | None = None,
 ) -> DataFrame:
     """Land each CSV snapshot as ``raw.<file stem>``, keeping every column, and report per file.
 
     Files are loaded one after another; a file that cannot be read or stored is reported as
     ``failed`` and the others still load. Because a table is only replaced once its new
     version is complete, a failed file leaves any earlier table of that name as it was.
+    ``scan_options`` gives further arguments of ``csv_scan`` by path, for files with their own
+    date format, line breaks in quotes or grouped digits. The reason of a failure is logged.
     Returns ``table_name, status, rows``; ``rows`` counts the stored table.
     """
     spark = warehouse.spark
@@ -52,9 +59,10 @@ def raw_load(
         name = table_name_for(path)
         try:
             stored_name = validate_table_name(name)
-            df = csv_scan(spark, path, types=declared_types(stored_name, schemas))
+            df = csv_scan(spark, path, types=declared_types(stored_name, schemas), **(scan_options or {}).get(path, {}))
             stored = warehouse.replace(df, "raw", stored_name)
             report.append((name, "loaded", stored.count()))
-        except Exception:
+        except Exception as error:
+            _log.warning("could not load %s: %s", path, error)
             report.append((name, "failed", None))
     return spark.createDataFrame(report, LOAD_REPORT).orderBy(F.col("table_name"))

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 LAYERS = ("raw", "analytics")
 _NAME = re.compile(r"^[A-Za-z0-9_]+$")
 _VERSION = re.compile(r"^v[0-9]{20}-[0-9a-f]{8}$")
-_APPEND = re.compile(r"^a[0-9]{20}-[0-9a-f]{8}$")
+_APPEND = re.compile(r"^a[0-9]{20}-([0-9a-f]{8}|[0-9a-f]{32})$")
 _SUCCESS = "_SUCCESS"
 _BUILD_MARK = "_BUILD-"
 
@@ -38,13 +38,18 @@ _local_fallback: dict[int, str] = {}
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent, as in a bare local session, a fresh local folder is created
-    and set as the checkpoint folder, so that ``DataFrame.checkpoint()`` and the warehouse
-    agree on one place.
+    When the setting is absent, the folder given to ``setCheckpointDir`` is used. A local
+    session without either gets a fresh local folder, set as the checkpoint folder, so that
+    ``DataFrame.checkpoint()`` and the warehouse agree on one place; on a cluster, where
+    executors could not read such a folder, it is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
+    if folder := spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     key = id(spark.sparkContext)
     if key not in _local_fallback:
         _local_fallback[key] = tempfile.mkdtemp(prefix="transit-risk-")
@@ -67,6 +72,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder another name, under which nothing exists yet."""
+    fs, p = _fs(spark, path)
+    if fs.exists(_jvm_path(spark, target)) or not fs.rename(p, _jvm_path(spark, target)):
+        raise OSError(f"cannot rename {path} to {target}")
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     fs, p = _fs(spark, path)
@@ -166,8 +178,8 @@ class Warehouse:
 
     # -- writing ----------------------------------------------------------------------------
 
-    def _new_dir(self, layer: str, name: str, kind: str = "v") -> str:
-        return f"{self.table_dir(layer, name)}/{kind}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def _new_dir(self, layer: str, name: str, kind: str = "v", mark: str | None = None) -> str:
+        return f"{self.table_dir(layer, name)}/{kind}{time.time_ns():020d}-{mark or uuid.uuid4().hex[:8]}"
 
     def _write(
         self, df: DataFrame, target: str, partition_by: list[str] | None, cluster_by: list[str] | None = None
@@ -218,13 +230,18 @@ class Warehouse:
         partition_by: list[str] | None = None,
         cluster_by: list[str] | None = None,
         register: bool = True,
+        batch_id: str | None = None,
     ) -> None:
         """Add rows to ``layer.name`` without rewriting it: a new complete part is laid on top.
 
-        Readers see the part only once it is complete; a later ``replace`` supersedes it.
+        Readers see the part only once it is complete; a later ``replace`` supersedes it. The
+        part's name carries ``batch_id``, so appending the same batch again adds nothing.
         """
         self.setup()
-        self._write(df, self._new_dir(layer, name, "a"), partition_by, cluster_by)
+        base = self.table_dir(layer, name)
+        mark = hashlib.sha256(batch_id.encode()).hexdigest()[:32] if batch_id else None
+        if not mark or not any(c.endswith(f"-{mark}") and self._is_complete(f"{base}/{c}") for c in list_children(self.spark, base)):
+            self._write(df, self._new_dir(layer, name, "a", mark), partition_by, cluster_by)
         if register:
             self._register(layer, name)
 
@@ -232,11 +249,15 @@ class Warehouse:
         qualified = f"{layer}.{validate_table_name(name)}"
         parts = self.current_parts(layer, name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if self.spark.catalog.tableExists(qualified):
+            kind = "VIEW" if self.spark.catalog.getTable(qualified).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {qualified}")
         if len(parts) == 1:
             self.spark.catalog.createTable(qualified, path=parts[0], source="parquet")
         else:
-            self.spark.read.parquet(*parts).createOrReplaceTempView(f"{layer}_{validate_table_name(name)}")
+            columns = ", ".join(f"`{c}`" for c in self.read(layer, name).columns)
+            union = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{part}`" for part in parts)
+            self.spark.sql(f"CREATE VIEW {qualified} AS {union}")
 
     # -- reading ----------------------------------------------------------------------------
 

@@ -22,6 +22,7 @@ queries run continuously.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ from transit_risk.operators.latest import COLLISION_KEY, COLLISION_ORDER
 from transit_risk.operators.periods import carry_forward_period
 from transit_risk.operators.rates import rate_to_count
 from transit_risk.operators.shares import estimate_by_share
-from transit_risk.plans.current_tables import quarantine_snapshot, read_current, upsert_log
+from transit_risk.plans.current_tables import compact, quarantine_snapshot, upsert_log
 from transit_risk.plans.models import (
     CARRY_SOURCE_MONTH,
     CARRY_TARGET_MONTH,
@@ -204,6 +205,8 @@ def start_incident_rate(
         .agg(F.count("unique_id").cast("long").alias("injuries"))
     )
 
+    one_at_a_time = threading.Lock()
+
     def refresh() -> None:
         if not (warehouse.exists("analytics", "stream_measured_trips") and warehouse.exists("analytics", "stream_street_injuries")):
             return
@@ -218,8 +221,9 @@ def start_incident_rate(
 
     def sink(name: str) -> Callable[[DataFrame, int], None]:
         def write(batch: DataFrame, batch_id: int) -> None:
-            replace_keys(warehouse, name, batch, ["date_month", "mode"])
-            refresh()
+            with one_at_a_time:  # both streams refresh the flagship table
+                replace_keys(warehouse, name, batch, ["date_month", "mode"])
+                refresh()
 
         return write
 
@@ -243,8 +247,11 @@ def fct_collisions_from_counts(transit_safety: DataFrame, street_counts: DataFra
 
 
 def read_current_persons(warehouse: Warehouse) -> DataFrame:
-    """The current person table the upsert stream keeps (one row per ``unique_id``)."""
-    return read_current(warehouse, "analytics", "collision_persons_current", COLLISION_KEY, COLLISION_ORDER)
+    """The current person table the upsert stream keeps, stored with one row per ``unique_id``.
+
+    Call it while the stream is not running.
+    """
+    return compact(warehouse, "analytics", "collision_persons_current", COLLISION_KEY, COLLISION_ORDER)
 
 
 def late_path(warehouse: Warehouse, name: str) -> str:
