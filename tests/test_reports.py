@@ -39,12 +39,14 @@ CASES = {
     "ridership_by_point_month": (ridership.run_ridership_by_point_month, ridership.POINT_MONTH_ENTRIES_SQL),
     "top_points_by_ridership": (ridership.run_top_points_by_ridership, ridership.TOP_POINTS_SQL),
     "borough_ridership_month": (ridership.run_borough_ridership_month, ridership.BOROUGH_ENTRIES_SQL),
+    "subway_trips_by_line": (ridership.run_subway_trips_by_line, ridership.LINE_ENTRIES_SQL),
     "monthly_total_trips": (ridership.run_monthly_total_trips, ridership.MEASURED_TOTAL_SQL),
     "estimate_by_share": (ridership.run_estimate_by_share, ridership.DAILY_SHARE_ESTIMATE_SQL),
     "ridership_latest_counts": (ridership.run_ridership_latest_counts, ridership.LATEST_RIDERSHIP_SQL),
     "ridership_revisions_summary": (ridership.run_ridership_revisions_summary, ridership.REVISIONS_SUMMARY_SQL),
     "ridership_publication_lag": (ridership.run_ridership_publication_lag, ridership.PUBLICATION_LAG_SQL),
     "crashes_per_month": (collisions.run_crashes_per_month, collisions.CRASHES_PER_MONTH_SQL),
+    "crash_party_injuries": (collisions.run_crash_party_injuries, collisions.CRASH_PARTY_INJURIES_SQL),
     "persons_per_crash_distribution": (collisions.run_persons_per_crash_distribution, collisions.PERSONS_PER_CRASH_SQL),
     "injuries_by_hour_of_day": (collisions.run_injuries_by_hour_of_day, collisions.INJURIES_BY_HOUR_SQL),
     "injuries_by_weekday": (collisions.run_injuries_by_weekday, collisions.INJURIES_BY_WEEKDAY_SQL),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transit_risk.sources.csv import csv_scan
-from transit_risk.sources.raw_load import raw_load, table_name_for
+from transit_risk.sources.raw_load import landed_inputs, raw_load, table_name_for
 from transit_risk.sources.warehouse import Warehouse, shared_folder, validate_table_name
 
 
@@ -113,3 +113,23 @@ def test_csv_numbers_with_grouped_digits(spark, folder):
     df = csv_scan(spark, path, types={"Date": T.DateType(), "Count": T.LongType()}, grouped_digits=["Count"])
     assert isinstance(df.schema["Count"].dataType, T.LongType)
     assert [r["Count"] for r in df.orderBy("Date").collect()] == [1234, 17, None]
+
+
+def test_csv_separator_and_column_names_of_a_file(spark, folder):
+    path = f"{folder}/felonies.csv"
+    _write_text(path, "Month;Felony Count;Code\n11/01/2024;3;007\n")
+    types = {"Felony_Count": T.LongType(), "Code": T.StringType()}
+    df = csv_scan(spark, path, types=types, options={"sep": ";"}, names={"Felony Count": "Felony_Count"})
+    assert df.columns == ["Month", "Felony_Count", "Code"]
+    assert df.collect()[0][1:] == (3, "007")
+
+
+def test_models_need_a_snapshot_of_every_feed(spark, folder):
+    wh = Warehouse(spark, f"{folder}/wh")
+    for name, n in (("ridership_counts_20250110", 1), ("ridership_counts_20250210", 2)):
+        wh.replace(spark.range(n), "raw", name)
+    with pytest.raises(FileNotFoundError, match="felony_counts"):
+        landed_inputs(wh)
+    for name in ("felony_counts", "transit_safety", "collision_persons"):
+        wh.replace(spark.range(1), "raw", name)
+    assert landed_inputs(wh)["ridership_counts"].count() == 2

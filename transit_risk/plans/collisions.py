@@ -62,6 +62,36 @@ def crashes_per_month(persons: DataFrame) -> DataFrame:
     return _sorted(out, "date_month")
 
 
+def crash_party_injuries(
+    persons: DataFrame, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
+) -> DataFrame:
+    """Who is hurt when which road users collide.
+
+    ``persons`` holds one row per person. The ``parties`` of a crash are the modes of its
+    persons, such as ``Bike+Car``. Persons are counted per crash and mode first, so a crash is
+    put together from at most one row per mode.
+    """
+    mode = F.coalesce(street_mode(), F.lit("Other"))
+    counts = (
+        persons.where(in_window("CRASH_DATE", start, end))
+        .groupBy("collision_id", mode.alias("mode"))
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.count_if(F.col("PERSON_INJURY") == "Injured").alias("injured"),
+            F.count_if(F.col("PERSON_INJURY") == "Killed").alias("killed"),
+        )
+    )
+    crashes = counts.groupBy("collision_id").agg(
+        F.sort_array(F.collect_list(F.struct("mode", "persons", "injured", "killed"))).alias("modes")
+    )
+    out = (
+        crashes.select(F.array_join("modes.mode", "+").alias("parties"), F.inline("modes"))
+        .groupBy("parties", "mode")
+        .agg(F.count(F.lit(1)).alias("crashes"), *[F.sum(c).alias(c) for c in ("persons", "injured", "killed")])
+    )
+    return _sorted(out, "parties", "mode")
+
+
 def persons_per_crash_distribution(persons: DataFrame) -> DataFrame:
     """How many crashes have 0, 1, 2, ... distinct persons with an id."""
     per_crash = persons.groupBy("collision_id").agg(F.countDistinct("unique_id").cast("long").alias("persons"))
@@ -325,6 +355,10 @@ def run_approx_top_factors(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_factors(_persons_table(spark, source_dir))
 
 
+def run_crash_party_injuries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return crash_party_injuries(collision_persons_latest(_persons_table(spark, source_dir)))
+
+
 def run_collision_persons_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the current person table (and the rows without id, set aside) and return it."""
     persons = _persons_table(spark, source_dir)
@@ -423,6 +457,22 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+CRASH_PARTY_INJURIES_SQL = f"""
+WITH p AS (
+    SELECT collision_id, PERSON_INJURY,
+           CASE PERSON_TYPE WHEN 'Occupant' THEN 'Car' WHEN 'Bicyclist' THEN 'Bike'
+                            WHEN 'Pedestrian' THEN 'Pedestrian' ELSE 'Other' END AS mode
+    FROM ({LATEST_PERSONS_SQL}) WHERE CRASH_DATE >= DATE '2023-01-01' AND CRASH_DATE < DATE '2025-01-01'
+), c AS (
+    SELECT collision_id, string_agg(DISTINCT mode, '+' ORDER BY mode) AS parties FROM p GROUP BY 1
+)
+SELECT c.parties, p.mode, count(DISTINCT coalesce(p.collision_id, -1)) AS crashes, count(*) AS persons,
+       count(*) FILTER (PERSON_INJURY = 'Injured') AS injured, count(*) FILTER (PERSON_INJURY = 'Killed') AS killed
+FROM p JOIN c ON p.collision_id IS NOT DISTINCT FROM c.collision_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
 def fatality_rate_sql(monthly_trips_sql: str) -> str:
     """Killed per million trips, over the monthly trips statement given."""
     return f"""

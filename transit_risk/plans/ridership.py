@@ -143,6 +143,50 @@ def borough_ridership_month(
     return _sorted(out, "date_month", "borough", "mode")
 
 
+def subway_trips_by_line(
+    ridership: DataFrame,
+    counting_points: DataFrame,
+    start: dt.date = DEFAULT_START,
+    end: dt.date = DEFAULT_END,
+) -> DataFrame:
+    """Monthly entries per service line: a complex's entries are shared equally among its lines.
+
+    Entries are summed per point and month before they are spread over the lines, so a busy
+    complex adds one row per month to the join. ``points`` counts the complexes on the line
+    that reported in the month.
+    """
+    served = (
+        counting_points.select("point_id", F.explode("lines").alias("line"))
+        .groupBy("point_id")
+        .agg(F.collect_set("line").alias("lines"))
+        .where(F.size("lines") > 0)
+    )
+    spread = (
+        _point_months(ridership, start, end)
+        .join(served, "point_id")
+        .select("date_month", (F.col("trips") / F.size("lines")).alias("part"), F.explode("lines").alias("line"))
+    )
+    out = spread.groupBy("date_month", "line").agg(F.sum("part").alias("trips"), F.count(F.lit(1)).alias("points"))
+    return _sorted(out, "date_month", "line")
+
+
+def ridership_on_time_gap(daily: DataFrame, on_time: DataFrame) -> DataFrame:
+    """What late publication costs each day's figure: all entries against those published on time.
+
+    ``daily`` is the result of ``daily_ridership_by_mode``, ``on_time`` the table that the daily
+    stream keeps (``Date, Mode, trips``). A day that the stream lacks has NULL ``stream_trips``.
+    """
+    streamed = on_time.select("Date", F.col("Mode").alias("mode"), F.col("trips").alias("stream_trips"))
+    gap = F.coalesce("batch_trips", F.lit(0)) - F.coalesce("stream_trips", F.lit(0))
+    out = (
+        daily.withColumnRenamed("trips", "batch_trips")
+        .join(streamed, ["Date", "mode"], "left")
+        .select("Date", "mode", "batch_trips", "stream_trips", gap.alias("gap"))
+        .withColumn("gap_share", F.when(F.col("batch_trips") != 0, F.col("gap") / F.col("batch_trips")))
+    )
+    return _sorted(out, "Date", "mode")
+
+
 def monthly_total_trips(
     ridership: DataFrame, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
 ) -> DataFrame:
@@ -265,6 +309,10 @@ def run_borough_ridership_month(spark: SparkSession, source_dir: str) -> DataFra
     return borough_ridership_month(_ridership(spark, source_dir), _points(spark, source_dir))
 
 
+def run_subway_trips_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return subway_trips_by_line(_ridership(spark, source_dir), _points(spark, source_dir))
+
+
 def run_monthly_total_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_total_trips(_ridership(spark, source_dir))
 
@@ -350,6 +398,16 @@ WHERE r.{_RIDES_WINDOW}
 GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
 
+LINE_ENTRIES_SQL = f"""
+WITH served AS (SELECT DISTINCT point_id, unnest(lines) AS line FROM counting_points),
+     shares AS (SELECT point_id, line, count(*) OVER (PARTITION BY point_id) AS n FROM served WHERE line IS NOT NULL)
+SELECT CAST(date_trunc('month', r."Date") AS DATE) AS date_month, s.line,
+       sum(r."Count" / s.n) AS trips, count(DISTINCT r.point_id) AS points
+FROM ridership_counts r JOIN shares s ON r.point_id = s.point_id
+WHERE r.{_RIDES_WINDOW}
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 _MEASURED_SQL = f"""
 SELECT CAST(date_trunc('month', "Date") AS DATE) AS date_month, Mode AS mode, CAST(sum("Count") AS DOUBLE) AS trips
 FROM ridership_counts WHERE {_RIDES_WINDOW} AND Mode IN ('Subway', 'Bus') GROUP BY 1, 2

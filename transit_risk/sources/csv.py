@@ -41,6 +41,7 @@ def csv_scan(
     multi_line: bool = False,
     options: Mapping[str, str] | None = None,
     grouped_digits: Sequence[str] = (),
+    names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a CSV file (or a folder of CSV parts) with a header into a DataFrame.
 
@@ -51,7 +52,9 @@ def csv_scan(
     reads as NULL. ``multi_line`` allows quoted line breaks at the price of not splitting
     a file across tasks. Columns named in ``grouped_digits`` hold numbers written with
     thousands separators (``1,234``); they are read as text and converted to their declared
-    type with the separators removed, failing on anything that is not a number.
+    type with the separators removed, failing on anything that is not a number. ``names``
+    maps names in the header to the names that columns get; ``types`` and ``grouped_digits``
+    go by the latter.
     """
     opts = {**CSV_OPTIONS, **(options or {})}
     if multi_line:
@@ -61,12 +64,15 @@ def csv_scan(
     else:
         declared = dict(types or {})
     grouped = set(grouped_digits)
-    columns = header_columns(spark, path, opts)
+    header = header_columns(spark, path, opts)
+    columns = [(names or {}).get(c, c) for c in header]
     if any(c not in declared for c in columns):
         inferred = spark.read.options(**opts).option("inferSchema", "true").option("preferDate", "true").csv(path).schema
-        declared = {f.name: f.dataType for f in inferred} | declared
-    schema = T.StructType([T.StructField(c, T.StringType() if c in grouped else declared[c]) for c in columns])
-    df = spark.read.options(**opts).option("enforceSchema", "false").schema(schema).csv(path)
+        declared = {c: f.dataType for c, f in zip(columns, inferred)} | declared
+    schema = T.StructType(
+        [T.StructField(h, T.StringType() if c in grouped else declared[c]) for h, c in zip(header, columns)]
+    )
+    df = spark.read.options(**opts).option("enforceSchema", "false").schema(schema).csv(path).toDF(*columns)
     return df.select(*[_convert(df, c, declared.get(c), c in grouped) for c in df.columns])
 
 

@@ -7,12 +7,13 @@ import os
 import re
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transit_risk.sources.csv import csv_scan
-from transit_risk.sources.schemas import RAW_SCHEMAS
+from transit_risk.sources.schemas import MODEL_INPUTS, RAW_SCHEMAS
 from transit_risk.sources.warehouse import Warehouse, validate_table_name
 
 LOAD_REPORT = T.StructType(
@@ -20,6 +21,7 @@ LOAD_REPORT = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("reason", T.StringType()),
     ]
 )
 
@@ -37,6 +39,20 @@ def declared_types(name: str, schemas: Mapping[str, T.StructType] = RAW_SCHEMAS)
     return schemas.get(_SNAPSHOT_SUFFIX.sub("", name.lower()))
 
 
+def failure_reason(error: Exception) -> str:
+    """Why a load failed, in one line.
+
+    When tasks failed, the innermost cause says what was wrong with the file.
+    """
+    message = str(error)
+    if isinstance(error, Py4JJavaError):
+        cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        message = cause.getMessage() or cause.toString()
+    return (message.strip() or type(error).__name__).splitlines()[0]
+
+
 def raw_load(
     warehouse: Warehouse,
     paths: Sequence[str],
@@ -49,8 +65,9 @@ def raw_load(
     ``failed`` and the others still load. Because a table is only replaced once its new
     version is complete, a failed file leaves any earlier table of that name as it was.
     ``scan_options`` gives further arguments of ``csv_scan`` by path, for files with their own
-    date format, line breaks in quotes or grouped digits. The reason of a failure is logged.
-    Returns ``table_name, status, rows``; ``rows`` counts the stored table.
+    separator, date format, column names, line breaks in quotes or grouped digits.
+    Returns ``table_name, status, rows, reason``; ``rows`` counts the stored table, and
+    ``reason`` says why a file failed.
     """
     spark = warehouse.spark
     warehouse.setup()
@@ -61,8 +78,24 @@ def raw_load(
             stored_name = validate_table_name(name)
             df = csv_scan(spark, path, types=declared_types(stored_name, schemas), **(scan_options or {}).get(path, {}))
             stored = warehouse.replace(df, "raw", stored_name)
-            report.append((name, "loaded", stored.count()))
+            report.append((name, "loaded", stored.count(), None))
         except Exception as error:
             _log.warning("could not load %s: %s", path, error)
-            report.append((name, "failed", None))
+            report.append((name, "failed", None, failure_reason(error)))
     return spark.createDataFrame(report, LOAD_REPORT).orderBy(F.col("table_name"))
+
+
+def landed_inputs(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The four feeds of the monthly models, each from its newest snapshot among the raw tables.
+
+    Snapshots are told apart by the ``_YYYYMMDD`` date at the end of their names; a table
+    without a date counts as the oldest. A feed that was never landed is an error.
+    """
+    landed = warehouse.table_names("raw")
+    found = {}
+    for feed in MODEL_INPUTS:
+        snapshots = [n for n in landed if _SNAPSHOT_SUFFIX.sub("", n) == feed]
+        if not snapshots:
+            raise FileNotFoundError(f"no snapshot of {feed} among the raw tables under {warehouse.root}")
+        found[feed] = warehouse.read("raw", max(snapshots))
+    return found
