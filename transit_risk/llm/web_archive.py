@@ -107,11 +107,12 @@ def _deduplicated(responses: DataFrame) -> DataFrame:
     return stored.drop("digest").unionAll(revisits).select(F.coalesce("page_id", F.lit(_FIRST)).alias("place"), "size", "record")
 
 
-def _numbered(records: DataFrame, roll_bytes: int) -> DataFrame:
+def _numbered(records: DataFrame, roll_bytes: int, scratch: Scratch) -> DataFrame:
     """Records with the number of their file, by the compressed bytes that go before.
 
     Totals are taken over blocks of neighbouring page ids first, so only one row a block goes
-    through the running sum over all pages, and records are not moved for it.
+    through the running sum over all pages. The places where files begin are stored before the
+    join, so Spark knows how few they are and does not shuffle the records for it.
     """
     records = records.withColumn("block", F.floor(F.col("place") / _BLOCK))
     totals = records.groupBy("block").agg(F.sum("size").alias("total"))
@@ -120,7 +121,7 @@ def _numbered(records: DataFrame, roll_bytes: int) -> DataFrame:
     sizes = records.groupBy("block", "place").agg(F.sum("size").alias("size"))
     files = sizes.withColumn("inside", inside).join(before, "block").withColumn("file", F.floor((F.col("before") + F.col("inside")) / roll_bytes))
     begins = files.groupBy("block", "file").agg(F.min("place").alias("begin"))
-    begins = begins.groupBy("block").agg(F.collect_list(F.struct("begin", "file")).alias("files"))
+    begins = scratch.store(begins.groupBy("block").agg(F.collect_list(F.struct("begin", "file")).alias("files")), "begins")
     own = F.array_max(F.transform(F.filter("files", lambda f: f["begin"] <= F.col("place")), lambda f: f["file"]))
     return records.join(begins, "block").select(own.alias("file"), "place", "record")
 
@@ -165,7 +166,7 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES) -
     records = scratch.store(_deduplicated(responses), "records")
     scratch.drop("responses")
     joined = (
-        _numbered(records, roll_bytes)
+        _numbered(records, roll_bytes, scratch)
         .repartition("file")
         .sortWithinPartitions("file", "place", "record")
         .mapInArrow(_joined, "file long, n_records long, sha256 string, data binary")
