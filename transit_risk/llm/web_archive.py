@@ -94,40 +94,44 @@ def _revisits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "digest", "length", "first")))
         records = [make_record(i, url, digest, length, None, first) for i, url, digest, length, first in rows]
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(map(len, records), pa.int64()), pa.array(records, pa.binary())], ["page_id", "size", "record"])
+        values = [batch.column("page_id"), batch.column("digest"), pa.array(map(len, records), pa.int64()), pa.array(records, pa.binary())]
+        yield pa.RecordBatch.from_arrays(values, ["page_id", "digest", "size", "record"])
 
 
-def _deduplicated(responses: DataFrame) -> DataFrame:
-    """Responses, with revisits in place of those whose payload a page with a smaller id has."""
-    known = responses.where((F.col("length") >= MIN_SHARED) & F.col("page_id").isNotNull())
+def _repeats(described: DataFrame) -> DataFrame:
+    """Revisit records of the pages whose payload a page with a smaller id has."""
+    known = described.where((F.col("length") >= MIN_SHARED) & F.col("page_id").isNotNull())
     first = known.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = known.select("page_id", "url", "digest", "length").join(first, "digest").where("page_id != first")
-    stored = responses.select("page_id", "digest", "size", "record").join(again.select("page_id", "digest").distinct(), ["page_id", "digest"], "left_anti")
-    revisits = again.select("page_id", "url", "digest", "length", "first").mapInArrow(_revisits, "page_id long, size long, record binary")
-    return stored.drop("digest").unionAll(revisits).select(F.coalesce("page_id", F.lit(_FIRST)).alias("place"), "size", "record")
+    again = known.join(first, "digest").where("page_id != first").select("page_id", "url", "digest", "length", "first")
+    return again.mapInArrow(_revisits, "page_id long, digest string, size long, record binary")
 
 
-def _numbered(records: DataFrame, roll_bytes: int, scratch: Scratch) -> DataFrame:
-    """Records with the number of their file, by the compressed bytes that go before.
+def _placed(records: DataFrame) -> DataFrame:
+    place = F.coalesce("page_id", F.lit(_FIRST))
+    return records.withColumns({"place": place, "block": F.floor(place / _BLOCK)})
 
-    Totals are taken over blocks of neighbouring page ids first, so only one row a block goes
-    through the running sum over all pages. The places where files begin are stored before the
-    join, so Spark knows how few they are and does not shuffle the records for it.
+
+def _file_begins(records: DataFrame, roll_bytes: int) -> DataFrame:
+    """Where files begin, for each block of neighbouring page ids, by the compressed bytes that go before.
+
+    Totals are taken over the blocks first, so only one row a block goes through the running
+    sum over all pages.
     """
-    records = records.withColumn("block", F.floor(F.col("place") / _BLOCK))
+    records = _placed(records)
     totals = records.groupBy("block").agg(F.sum("size").alias("total"))
     before = totals.select("block", (F.sum("total").over(Window.orderBy("block")) - F.col("total")).alias("before"))
     inside = F.sum("size").over(Window.partitionBy("block").orderBy("place")) - F.col("size")
     sizes = records.groupBy("block", "place").agg(F.sum("size").alias("size"))
     files = sizes.withColumn("inside", inside).join(before, "block").withColumn("file", F.floor((F.col("before") + F.col("inside")) / roll_bytes))
     begins = files.groupBy("block", "file").agg(F.min("place").alias("begin"))
-    begins = scratch.store(begins.groupBy("block").agg(F.collect_list(F.struct("begin", "file")).alias("files")), "begins")
-    own = F.array_max(F.transform(F.filter("files", lambda f: f["begin"] <= F.col("place")), lambda f: f["file"]))
-    return records.join(begins, "block").select(own.alias("file"), "place", "record")
+    return begins.groupBy("block").agg(F.collect_list(F.struct("begin", "file")).alias("files"))
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The content of each file in one row, from records sorted by file."""
+    """The content of each file in one row, from records sorted by file.
+
+    A revisit comes before the response in whose place it stands, which is left out.
+    """
 
     def row(file: int, parts: list[bytes]) -> pa.RecordBatch:
         data = b"".join(parts)
@@ -135,9 +139,13 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = (pa.array([file]), pa.array([len(parts)]), pa.array([digest]), pa.array([data], pa.binary()))
         return pa.RecordBatch.from_arrays(list(values), ["file", "n_records", "sha256", "data"])
 
-    last, parts = None, []
+    last, parts, revisit = None, [], None
     for batch in batches:
-        for file, record in zip(batch.column("file").to_pylist(), batch.column("record").to_pylist()):
+        for file, page_id, digest, full, record in zip(*(batch.column(c).to_pylist() for c in ("file", "page_id", "digest", "full", "record"))):
+            if not full:
+                revisit = page_id, digest
+            elif revisit == (page_id, digest):
+                continue
             if file != last and parts:
                 yield row(last, parts)
                 parts = []
@@ -162,20 +170,29 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES) -
         raise FileExistsError(folder)
     scratch = Scratch(spark, "web-archive")
     schema = "page_id long, url string, digest string, length long, size long, record binary"
-    responses = scratch.store(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(_responses, schema), "responses")
-    records = scratch.store(_deduplicated(responses), "records")
-    scratch.drop("responses")
+    responses = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(_responses, schema)
+    # Records are made twice, once for their sizes and once to be written, rather than stored in between.
+    described = scratch.store(responses.drop("record"), "described")
+    revisits = scratch.store(_repeats(described), "revisits")
+    stored = described.join(revisits.select("page_id", "digest").distinct(), ["page_id", "digest"], "left_anti")
+    begins = scratch.store(_file_begins(stored.select("page_id", "size").unionAll(revisits.select("page_id", "size")), roll_bytes), "begins")
+    columns = ["page_id", "digest", "record"]
+    records = responses.select(*columns, F.lit(True).alias("full")).unionAll(revisits.select(*columns, F.lit(False)))
+    own = F.array_max(F.transform(F.filter("files", lambda f: f["begin"] <= F.col("place")), lambda f: f["file"]))
     joined = (
-        _numbered(records, roll_bytes, scratch)
+        _placed(records)
+        .join(begins, "block")
+        .select(own.alias("file"), "place", "full", *columns)
         .repartition("file")
-        .sortWithinPartitions("file", "place", "record")
+        .sortWithinPartitions("file", "place", "digest", "full", "record")
         .mapInArrow(_joined, "file long, n_records long, sha256 string, data binary")
     )
     # The text writer puts out bytes as they are, and a line end behind them.
     temporary = f"{folder}/_temporary-{uuid.uuid4().hex}"
     named = joined.select(F.format_string("pages-%06d-%s-%d", "file", "sha256", "n_records").alias("name"), F.col("data").cast("string"))
     named.write.partitionBy("name").option("lineSep", _LINE_END).text(temporary)
-    scratch.drop("records")
+    for name in ("described", "revisits", "begins"):
+        scratch.drop(name)
 
     manifest = []
     for entry in files.listStatus(path(temporary)):
