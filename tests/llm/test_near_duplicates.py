@@ -52,6 +52,17 @@ def test_groups_equal_all_pairs(spark, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_many_copies_that_resemble_only_their_original_are_one_group(spark):
+    rng = random.Random(11)
+    base = corpus.prose(rng, 300)
+    texts = [edited(rng, base, 6) for _ in range(1000)]
+    texts[617] = " ".join(base)
+    original = shingles(texts[617], 4)
+    assert all(100 * len(original & s) >= 80 * len(original | s) for s in (shingles(t, 4) for t in texts))
+    found = near_duplicates(corpus.table(spark, texts), 4).collect()
+    assert [r.doc_id for r in found if r.component_id != 0] == []
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     text = " ".join(corpus.prose(random.Random(1), 100))
     docs = corpus.table(spark, [None, re.sub("[a-z]", lambda m: m[0].upper(), text), text, text + " more", "other words here", ""])

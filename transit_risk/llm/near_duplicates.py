@@ -8,10 +8,15 @@ meet in a bucket.
 
 In a bucket, documents are compared with two centres instead of with each other (a star), so
 the number of pairs stays below twice the number of bucket entries however large a group of
-copies is. One centre is the same document wherever it occurs; the other is drawn anew in each
-band, so members of a loose group are compared with many different documents. Each candidate
-pair is then decided on the full shingle sets. Documents with equal sets are merged beforehand
-and take part once.
+copies is. One centre is the member with the most company in all its buckets: edited copies of
+one text resemble that text more than each other, so it is the one that meets them all. The
+other is drawn anew in each bucket, so members of a loose group are compared with many different
+documents. Each candidate pair is then decided on the full shingle sets. Documents with equal
+sets are merged beforehand and take part once.
+
+Further rounds compare members that are still in different groups. Their buckets ask for two
+equal bands, another combination in each round, which parts large buckets of merely similar
+documents and gives other centres. The rounds end when one finds no link.
 """
 
 from __future__ import annotations
@@ -87,29 +92,74 @@ def _full_sets(size: int):
     return full
 
 
-def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
-    """Star-shaped candidate pairs ``(a, b)`` of documents that share a bucket and whose set sizes allow a link."""
-    member = F.struct("doc_id", "n_shingles")
-    entries = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+def _with_company(sketches: DataFrame) -> DataFrame:
+    """The documents that share a bucket, with the sizes of their shared buckets added up as ``company``."""
+    entries = sketches.select("doc_id", F.explode("bands").alias("band"))
+    shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    company = entries.join(shared, "band").groupBy("doc_id").agg(F.sum("n").alias("company"))
+    return sketches.select("doc_id", "n_shingles", "bands").join(company, "doc_id")
+
+
+def _candidates(grouped: DataFrame, shift: int, percent: int) -> DataFrame:
+    """Star-shaped candidate pairs ``(a, b)`` of documents that share a bucket, but no ``root``, and whose set sizes allow a link.
+
+    A bucket holds the documents that agree on a band and on the one ``shift`` bands further on.
+    """
+    buckets = F.transform("bands", lambda band, i: F.xxhash64(band, F.get("bands", (i + shift) % BANDS), i))
+    member = F.struct("doc_id", "n_shingles", "root")
+    entries = grouped.select("doc_id", "n_shingles", "root", "company", F.explode(buckets).alias("bucket"))
     centres = (
-        entries.groupBy("band")
+        entries.groupBy("bucket")
         .agg(
-            F.min(F.struct(F.xxhash64("doc_id").alias("h"), member.alias("m"))).alias("common"),
-            F.min(F.struct(F.xxhash64("doc_id", "band").alias("h"), member.alias("m"))).alias("own"),
-            F.count("*").alias("n"),
+            F.max(F.struct("company", F.xxhash64("doc_id").alias("h"), member.alias("m"))).alias("common"),
+            F.min(F.struct(F.xxhash64("doc_id", "bucket").alias("h"), member.alias("m"))).alias("own"),
+            F.min("root").alias("low"),
+            F.max("root").alias("high"),
         )
-        .where("n > 1")
-        .select("band", F.explode(F.array("common.m", "own.m")).alias("centre"))
+        .where("low < high")
+        .select("bucket", F.explode(F.array_distinct(F.array("common.m", "own.m"))).alias("centre"))
     )
     small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
     return (
-        entries.join(centres, "band")
-        .where((F.col("doc_id") != F.col("centre.doc_id")) & (small * 100 >= large * percent))
+        entries.join(centres, "bucket")
+        .where((F.col("root") != F.col("centre.root")) & (small * 100 >= large * percent))
         .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
         .distinct()
     )
 
 
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return (
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
+        .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent)
+        .select("a", "b")
+    )
+
+
+def _groups(sketches: DataFrame, texts: DataFrame, shingle_words: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Each linked document as ``node`` with the smallest of its group as ``root``, without the roots themselves."""
+    shared = scratch.store(_with_company(sketches), "shared")
+    ids = shared.select("doc_id").distinct()
+    sets = scratch.store(likely_among(texts, ids).join(ids, "doc_id").mapInArrow(_full_sets(shingle_words), "doc_id long, shingles array<long>"), "sets")
+    grouped, compared, roots = shared.withColumn("root", F.col("doc_id")), None, None
+    for shift in range(BANDS // 2 + 1):  # larger shifts combine the same bands again
+        pairs = _candidates(grouped, shift, percent)
+        pairs = scratch.store(pairs.join(compared, ["a", "b"], "left_anti") if compared is not None else pairs, "pairs")
+        links = scratch.store(_linked(pairs, sets, percent), "linked")
+        if shift and links.isEmpty():
+            break
+        known = links.unionAll(roots.select("node", "root")) if roots is not None else links
+        roots = components(known, scratch)
+        compared = compared.unionAll(pairs) if compared is not None else pairs
+        grouped = shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    scratch.drop("sets")
+    return roots
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates each document belongs to.
 
@@ -135,19 +185,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     members = sketches.select("doc_id", "n_shingles", "set_digest").join(same, "set_digest", "left")
     copies = members.where("same_as != doc_id").select("doc_id").distinct()
     single = sketches.where("doc_id is not null and n_shingles > 0").join(copies, "doc_id", "left_anti")
-
-    pairs = scratch.store(_candidates(single, percent), "pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = scratch.store(likely_among(texts, compared).join(compared, "doc_id").mapInArrow(_full_sets(shingle_words), "doc_id long, shingles array<long>"), "sets")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    links = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-        .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent)
-    )
-    roots = components(links.select("a", "b"), scratch)
-    scratch.drop("sets")
+    roots = _groups(single, texts, shingle_words, percent, scratch)
 
     class_id = F.coalesce("same_as", "doc_id")
     component = F.coalesce("root", "class_id")
