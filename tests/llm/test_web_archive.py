@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import random
 import uuid
+from collections import Counter
 
 import pytest
 
@@ -66,6 +67,22 @@ def test_null_and_repeated_page_ids(spark, folder):
     assert found == [(5, "response", None), (5, "response", None), (6, "revisit", 5), (None, "response", None)]
 
 
+def test_pages_with_one_id_or_none_fill_several_files(spark, folder):
+    rng = random.Random(9)
+    bodies = [" ".join(corpus.prose(rng, 400)) for _ in range(60)]
+    rows = [(page_id, None, html, 1) for page_id in (None, 5) for html in bodies + bodies[:1] * 60] + [(6, None, bodies[0], 1)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    write_archive(table.repartition(7), f"{folder}-a", 10_000)
+    write_archive(table.coalesce(1), f"{folder}-b", 10_000)
+    manifests = [sorted(map(tuple, spark.read.json(f"{folder}-{x}/manifest").collect())) for x in "ab"]
+    assert manifests[0] == manifests[1]
+    sizes = [r.length for r in spark.read.format("binaryFile").load(f"{folder}-a/*.warc.gz").select("length").collect()]
+    assert max(sizes) < 40_000 < sum(sizes) / 4
+    found = Counter((r.page_id, r.payload_digest, r.record_type) for r in read_archive(spark, f"{folder}-a").collect())
+    kinds = {None: "response", 5: "response", 6: "revisit"}
+    assert found == Counter((i, hashlib.sha256(html.encode()).hexdigest(), kinds[i]) for i, _, html, _ in rows)
+
+
 def test_no_pages_and_an_existing_folder(spark, folder):
     none = spark.createDataFrame([], SCHEMA)
     write_archive(none, folder)

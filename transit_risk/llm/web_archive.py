@@ -3,7 +3,8 @@
 Records are sorted by page id and rolled into files by compressed size. File numbers follow
 from running totals over all pages, so the same pages give the same files, byte for byte,
 however many tasks or retries it takes. Every record is a gzip member of its own, as archive
-tools expect.
+tools expect. Records that share a page id, or have none, can fill more than one file: they are
+dealt to parts by their content, and the further parts follow the block of neighbouring ids.
 
 Files are written by Spark's own writer, which works on every file system that Spark reaches
 and publishes only the output of tasks that finished. They first lie under a temporary name.
@@ -25,7 +26,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transit_risk.llm.scratch import Scratch
@@ -94,8 +95,8 @@ def _revisits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "digest", "length", "first")))
         records = [make_record(i, url, digest, length, None, first) for i, url, digest, length, first in rows]
-        values = [batch.column("page_id"), batch.column("digest"), pa.array(map(len, records), pa.int64()), pa.array(records, pa.binary())]
-        yield pa.RecordBatch.from_arrays(values, ["page_id", "digest", "size", "record"])
+        values = [*(batch.column(c) for c in ("page_id", "url", "digest")), pa.array(map(len, records), pa.int64()), pa.array(records, pa.binary())]
+        yield pa.RecordBatch.from_arrays(values, ["page_id", "url", "digest", "size", "record"])
 
 
 def _repeats(described: DataFrame) -> DataFrame:
@@ -103,28 +104,53 @@ def _repeats(described: DataFrame) -> DataFrame:
     known = described.where((F.col("length") >= MIN_SHARED) & F.col("page_id").isNotNull())
     first = known.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     again = known.join(first, "digest").where("page_id != first").select("page_id", "url", "digest", "length", "first")
-    return again.mapInArrow(_revisits, "page_id long, digest string, size long, record binary")
+    return again.mapInArrow(_revisits, "page_id long, url string, digest string, size long, record binary")
 
 
-def _placed(records: DataFrame) -> DataFrame:
-    place = F.coalesce("page_id", F.lit(_FIRST))
-    return records.withColumns({"place": place, "block": F.floor(place / _BLOCK)})
+def _place() -> Column:
+    return F.coalesce("page_id", F.lit(_FIRST)).alias("place")
 
 
-def _file_begins(records: DataFrame, roll_bytes: int) -> DataFrame:
-    """Where files begin, for each block of neighbouring page ids, by the compressed bytes that go before.
+def _large_places(sizes: DataFrame, roll_bytes: int) -> DataFrame:
+    """The page ids whose records fill more than a file, with the number of ``parts`` to deal them to."""
+    totals = sizes.groupBy(_place()).agg(F.sum("size").alias("total"), F.count("*").alias("n"))
+    return totals.where((F.col("total") > roll_bytes) & (F.col("n") > 1)).select("place", F.ceil(F.col("total") / roll_bytes).alias("parts"))
 
-    Totals are taken over the blocks first, so only one row a block goes through the running
-    sum over all pages.
+
+def _placed(records: DataFrame, large: DataFrame | None, repeated: DataFrame | None) -> DataFrame:
+    """``records`` with their ``place``, ``block`` and ``part``.
+
+    Equal records of a large place are reduced to one and numbered anew, so that they too are
+    dealt to all parts, and to the same ones each time.
+    """
+    columns = [*records.columns, "place"]
+    records = records.withColumns({"place": _place(), "copy": F.lit(0)})
+    if repeated is not None:
+        counted = records.join(repeated, ["place", "url", "digest"], "left")
+        equal = counted.where("n is not null").dropDuplicates([c for c in columns if c != "record"])
+        copies = equal.select(*columns, F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
+        records = counted.where("n is null").select(*columns, "copy").unionAll(copies)
+    part = F.lit(0).cast("long")
+    if large is not None:
+        records = records.join(large, "place", "left")
+        part = F.coalesce(F.pmod(F.xxhash64("url", "digest", "copy"), F.col("parts")), part)
+    return records.select(*columns, F.floor(F.col("place") / _BLOCK).alias("block"), part.alias("part"))
+
+
+def _file_begins(placed: DataFrame, roll_bytes: int) -> DataFrame:
+    """Where files begin, for each part of a block of neighbouring page ids, by the compressed bytes that go before.
+
+    Totals are taken over the blocks first, so only one row for each part of a block goes
+    through the running sum over all pages.
     """
-    records = _placed(records)
-    totals = records.groupBy("block").agg(F.sum("size").alias("total"))
-    before = totals.select("block", (F.sum("total").over(Window.orderBy("block")) - F.col("total")).alias("before"))
-    inside = F.sum("size").over(Window.partitionBy("block").orderBy("place")) - F.col("size")
-    sizes = records.groupBy("block", "place").agg(F.sum("size").alias("size"))
-    files = sizes.withColumn("inside", inside).join(before, "block").withColumn("file", F.floor((F.col("before") + F.col("inside")) / roll_bytes))
-    begins = files.groupBy("block", "file").agg(F.min("place").alias("begin"))
-    return begins.groupBy("block").agg(F.collect_list(F.struct("begin", "file")).alias("files"))
+    block = ["block", "part"]
+    totals = placed.groupBy(block).agg(F.sum("size").alias("total"))
+    before = totals.select(*block, (F.sum("total").over(Window.orderBy(block)) - F.col("total")).alias("before"))
+    inside = F.sum("size").over(Window.partitionBy(block).orderBy("place")) - F.col("size")
+    sizes = placed.groupBy(*block, "place").agg(F.sum("size").alias("size"))
+    files = sizes.withColumn("inside", inside).join(before, block).withColumn("file", F.floor((F.col("before") + F.col("inside")) / roll_bytes))
+    begins = files.groupBy(*block, "file").agg(F.min("place").alias("begin"))
+    return begins.groupBy(block).agg(F.collect_list(F.struct("begin", "file")).alias("files"))
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,19 +196,27 @@ def write_archive(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES) -
         raise FileExistsError(folder)
     scratch = Scratch(spark, "web-archive")
     schema = "page_id long, url string, digest string, length long, size long, record binary"
-    responses = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(_responses, schema)
+    responses = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), "html").mapInArrow(_responses, schema)
     # Records are made twice, once for their sizes and once to be written, rather than stored in between.
     described = scratch.store(responses.drop("record"), "described")
     revisits = scratch.store(_repeats(described), "revisits")
     stored = described.join(revisits.select("page_id", "digest").distinct(), ["page_id", "digest"], "left_anti")
-    begins = scratch.store(_file_begins(stored.select("page_id", "size").unionAll(revisits.select("page_id", "size")), roll_bytes), "begins")
-    columns = ["page_id", "digest", "record"]
+    columns = ["page_id", "url", "digest", "size"]
+    sizes = stored.select(columns).unionAll(revisits.select(columns))
+    large, repeated = scratch.store(_large_places(sizes, roll_bytes), "large"), None
+    if large.isEmpty():
+        large = None
+    else:
+        equal = described.select(_place(), "url", "digest").join(large, "place", "left_semi").groupBy("place", "url", "digest").agg(F.count("*").alias("n"))
+        repeated = scratch.store(equal.where("n > 1"), "repeated")
+    begins = scratch.store(_file_begins(_placed(sizes, large, repeated), roll_bytes), "begins")
+    columns = ["page_id", "url", "digest", "record"]
     records = responses.select(*columns, F.lit(True).alias("full")).unionAll(revisits.select(*columns, F.lit(False)))
     own = F.array_max(F.transform(F.filter("files", lambda f: f["begin"] <= F.col("place")), lambda f: f["file"]))
     joined = (
-        _placed(records)
-        .join(begins, "block")
-        .select(own.alias("file"), "place", "full", *columns)
+        _placed(records, large, repeated)
+        .join(begins, ["block", "part"])
+        .select(own.alias("file"), "place", "full", "page_id", "digest", "record")
         .repartition("file")
         .sortWithinPartitions("file", "place", "digest", "full", "record")
         .mapInArrow(_joined, "file long, n_records long, sha256 string, data binary")
