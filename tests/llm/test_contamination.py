@@ -62,6 +62,13 @@ def test_proximity_matches(spark):
     assert [(r["items"], r.near_items) for r in found] == [(["a"], []), ([], ["a"]), ([], [])]
 
 
+def test_items_without_an_id_have_hits_but_no_name(spark):
+    item = " ".join(corpus.prose(random.Random(4), 30))
+    benchmark = spark.createDataFrame([(None, item)], "item_id string, text string")
+    (found,) = contamination.contamination(corpus.table(spark, [item]), benchmark).collect()
+    assert (found.n_hit, found.n_items, found.contaminated, found.n_near_items) == (30, 0, True, 0)
+
+
 def test_contaminated_documents_go_and_empty_tables_work(spark):
     item = " ".join(corpus.prose(random.Random(3), 30))
     benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")

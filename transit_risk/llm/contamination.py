@@ -35,7 +35,7 @@ _FOUND = "row long, doc_id long, n_words long, hits array<long>, items array<str
 class Phrases:
     """The phrases of a block of items, as numbers of terms, grouped by their length."""
 
-    def __init__(self, items: list[tuple[str, np.ndarray]], length: int):
+    def __init__(self, items: list[tuple[str | None, np.ndarray]], length: int):
         self.names = [name for name, _ in items]
         self.terms = np.unique(np.concatenate([w for _, w in items])) if items else np.zeros(0, np.uint64)
         by_length: dict[int, tuple[list, list]] = {}
@@ -51,9 +51,9 @@ class Phrases:
 
 def _blocks(benchmark: DataFrame, length: int) -> Iterator[Phrases]:
     """The items in blocks of bounded size, a block at a time on the driver."""
-    items: list[tuple[str, np.ndarray]] = []
+    items: list[tuple[str | None, np.ndarray]] = []
     size = 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null").toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").toLocalIterator():
         words = split_words(pa.array([row.text]), ALPHANUMERIC).hashes
         for start in range(0, max(1, len(words) - length + 1), BLOCK_WORDS):  # an item larger than a block is cut, with overlap
             part = words[start : start + BLOCK_WORDS + length - 1]
@@ -99,11 +99,12 @@ def _look_up(terms: np.ndarray, first: np.ndarray, phrases: np.ndarray, n_terms:
     yield possible[phrase[~exact]], start[~exact], document[~exact]
 
 
-def _names_by_row(documents: list[np.ndarray], owners: list[np.ndarray], names: list[str], n_rows: int) -> list[list[str]]:
+def _names_by_row(documents: list[np.ndarray], owners: list[np.ndarray], names: list[str | None], n_rows: int) -> list[list[str]]:
     found: list[list[str]] = [[] for _ in range(n_rows)]
     if documents:
         for d, o in np.unique(np.stack([np.concatenate(documents), np.concatenate(owners)], axis=1), axis=0).tolist():
-            found[d].append(names[o])
+            if names[o] is not None:
+                found[d].append(names[o])
     return found
 
 
@@ -156,7 +157,8 @@ def find_phrases(documents: DataFrame, benchmark: DataFrame, length: int = 13, s
     phrase) and ``near_items`` (items with a proximity match: every word of a phrase stands
     within ``slop`` words of its place, not all exactly). Null and empty texts have no words
     and no matches, null items no phrases; an empty benchmark matches nothing. Items that share
-    an ``item_id`` count as one. Other columns are ignored.
+    an ``item_id`` count as one; those with a null one have hits, but are not listed. Other
+    columns are ignored.
     """
     spark = documents.sparkSession
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
