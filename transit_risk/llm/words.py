@@ -1,8 +1,8 @@
 """Vectorised splitting of UTF-8 text into hashed words, shared by the operators on words.
 
 Texts arrive as Arrow string arrays, whose bytes numpy can read in place. Words are maximal
-runs of the bytes a table marks as word bytes; each gets a 64-bit hash in which the ASCII
-letters A-Z count as a-z. Two different words share a hash with probability 2**-64.
+runs of the bytes a table marks as word bytes; each gets a 64-bit hash in which, unless asked
+otherwise, the ASCII letters A-Z count as a-z. Two different words share a hash with probability 2**-64.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ NON_SPACE = ~byte_table((0x20, 0x20), (0x09, 0x0D))
 ALPHANUMERIC = byte_table((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 _CODES = mix(np.arange(1, _COLUMNS * 256 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(_COLUMNS, 256)
+_EXACT_CODES = _CODES.ravel().copy()
 _CODES[:, 65:91] = _CODES[:, 97:123]
 _CODES = _CODES.ravel()
 
@@ -65,18 +66,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
     lengths = ends - starts
     before = np.concatenate([[0], np.cumsum(lengths)])
     column = np.arange(before[-1], dtype=np.int64) - np.repeat(before[:-1], lengths)
-    codes = _CODES[(column % _COLUMNS) * 256 + data[np.repeat(starts, lengths) + column]]
+    codes = table[(column % _COLUMNS) * 256 + data[np.repeat(starts, lengths) + column]]
     if len(lengths) and lengths.max() > _COLUMNS:
         codes = codes * (2 * (column // _COLUMNS) + 1).astype(np.uint64)
     return mix(np.add.reduceat(codes, before[:-1])) if len(starts) else np.zeros(0, np.uint64)
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Split texts into words and hash them; ``starts`` and ``ends`` count bytes over all texts."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray, keep_case: bool = False) -> Words:
+    """Split texts into words and hash them; ``starts`` and ``ends`` count bytes over all texts.
+
+    With ``keep_case``, A-Z differ from a-z.
+    """
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes[data]
@@ -85,7 +89,8 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
     step = np.searchsorted(starts, np.arange(0, len(data) + SLICE_BYTES, SLICE_BYTES))
-    parts = [_hash_words(data, starts[a:b], ends[a:b]) for a, b in zip(step, step[1:]) if b > a]
+    table = _EXACT_CODES if keep_case else _CODES
+    parts = [_hash_words(data, starts[a:b], ends[a:b], table) for a, b in zip(step, step[1:]) if b > a]
     hashes = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
