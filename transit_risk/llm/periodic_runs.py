@@ -45,8 +45,8 @@ def _caught(suffixes: np.ndarray, block: int, multiple: int, in_a_row: int) -> t
         together &= catches[in_a_row - 1 - back : len(catches) - back]
     new = together.copy()
     new[1:] &= ~together[:-1]
-    row, column = np.nonzero(new)
-    return (row + multiple + in_a_row - 1) * block + column, multiple * block + column
+    at = np.flatnonzero(new)
+    return at + (multiple + in_a_row - 1) * block, multiple * block + at % block
 
 
 def _reach(words: np.ndarray, at: int, period: int, step: int) -> int:
