@@ -11,5 +11,8 @@ Each module holds one operation on a table of documents (or web pages, or chat t
 * ``languages``: language identification;
 * ``byte_bpe``: encoding to token ids and back;
 * ``web_archive``: writing and reading WARC archives;
-* ``chat``: merging logged conversation snapshots and rendering them.
+* ``chat``: merging logged conversation snapshots and rendering them;
+* ``vector_search``: the nearest embeddings of given ones;
+* ``lexical_search``: the documents that best match the words of given texts;
+* ``periodic_runs``: passages that repeat themselves back to back.
 """
