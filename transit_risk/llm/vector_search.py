@@ -178,6 +178,7 @@ def vector_search(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     rings = {c: per_ring[c].to_numpy() for c in per_ring}
 
     parts = spark.createDataFrame([(int(r), -(-int(m) // BLOCK)) for r, m in zip(rings["ring"], rings["n"])], "ring int, parts int")
+    parts = F.broadcast(parts)  # a row per ring; else a crowded ring's rows would meet in one task
     placed = keyed.join(parts, "ring").withColumn("part", (F.col("row") % F.col("parts")).cast("int"))
     blocks = scratch.store(placed.groupBy("ring", "part").agg(F.collect_list(F.struct("row", "vec_id", "vector")).alias("vectors")), "blocks")
 
