@@ -22,12 +22,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transit_risk.plans import collisions, explore, model_steps, models, quality, ridership, risk, safety_feeds
+from transit_risk.plans import collisions, explore, injury_model, model_steps, models, nowcast, quality, restatements
+from transit_risk.plans import ridership, risk, safety_feeds
 from transit_risk.sources.raw_load import landed_inputs, raw_load
 from transit_risk.sources.tables import read_model_inputs
 from transit_risk.sources.warehouse import Warehouse
 
-_MODULES = (models, ridership, collisions, safety_feeds, risk, quality, explore, model_steps)
+_MODULES = (models, ridership, collisions, safety_feeds, risk, quality, explore, model_steps, injury_model, nowcast, restatements)
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -311,18 +311,22 @@ def run_fct_safety_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     return _sorted(wh.read("analytics", "fct_safety_incidents"), "date_month", "mode")
 
 
-def safety_incidents_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flagship table computed from the feeds without storing the models.
+def safety_incidents_of(raw: dict[str, DataFrame]) -> DataFrame:
+    """The flagship table computed from the four feeds without storing the models.
 
     The monthly ridership model feeds both the trips and the rate conversion; it is cut from
     its lineage with a reliable checkpoint in the shared folder (a few hundred rows), so the
     raw ridership is scanned once however the two uses are planned.
     """
-    raw = read_model_inputs(spark, source_dir)
-    shared_folder(spark)
+    shared_folder(raw["ridership_counts"].sparkSession)
     rides = fct_ridership(raw["ridership_counts"]).checkpoint(eager=True)
     return fct_safety_incidents(
         rides,
         fct_collisions(raw["transit_safety"], raw["collision_persons"], rides),
         fct_felonies(raw["felony_counts"]),
     )
+
+
+def safety_incidents_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flagship table computed from the feeds in ``source_dir`` without storing the models."""
+    return safety_incidents_of(read_model_inputs(spark, source_dir))
