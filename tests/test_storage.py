@@ -82,3 +82,24 @@ def test_time_with_a_line_break_does_not_read(spark, sf0001):
     persons = read_table(spark, sf0001, "collision_persons")
     broken = persons.withColumn("CRASH_TIME", F.lit("7:05\n"))
     assert injuries_by_hour_of_day(broken).count() == 0
+
+
+def test_batch_counts_again_after_its_table_was_replaced(spark, sf0001, warehouse):
+    raw = read_model_inputs(spark, sf0001)
+    late = F.col("as_of") >= F.lit("2024-10-01").cast("timestamp_ntz")
+    old, new = raw["ridership_counts"].where(~late), raw["ridership_counts"].where(late)
+    build_models(warehouse, store_raw(warehouse, raw | {"ridership_counts": old}))
+    first = refresh_models(warehouse, {"ridership_counts": new}).collect()
+    build_models(warehouse, store_raw(warehouse, raw | {"ridership_counts": old}))
+    assert sorted(map(str, refresh_models(warehouse, {"ridership_counts": new}).collect())) == sorted(map(str, first))
+
+
+def test_named_batches_with_equal_rows_count_twice(spark, sf0001, warehouse):
+    raw = read_model_inputs(spark, sf0001)
+    build_models(warehouse, store_raw(warehouse, raw))
+    felonies = spark.createDataFrame([("03/01/2024", "NYCT", "MTA Police", "Robbery", 7)], raw["felony_counts"].schema)
+    march = "date_month = '2024-03-01' and mode = 'Subway'"
+    counts = [warehouse.read("analytics", "fct_safety_incidents").where(march).first().felonies]
+    for batch in ("monday", "tuesday", "tuesday"):
+        counts.append(refresh_models(warehouse, {"felony_counts": felonies}, batch_id=batch).where(march).first().felonies)
+    assert [c - counts[0] for c in counts] == [0, 7, 14, 14]

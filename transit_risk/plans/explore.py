@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transit_risk.plans.models import build_models
+from transit_risk.plans.models import build_models, fct_collisions, fct_felonies, fct_ridership
+from transit_risk.plans.models import fct_safety_incidents, safety_incidents_frame
 from transit_risk.sources.tables import read_model_inputs
 from transit_risk.sources.warehouse import Warehouse, path_exists, rename
 
@@ -162,38 +163,39 @@ ORDER BY mode
 
 
 def _built_warehouse(spark: SparkSession, source_dir: str, job: str) -> Warehouse:
+    """The models stored in a warehouse of the job's own; names in the session catalog keep their meaning."""
     wh = Warehouse.for_job(spark, job, source_dir)
-    build_models(wh, read_model_inputs(spark, source_dir))
+    build_models(wh, read_model_inputs(spark, source_dir), register=False)
     return wh
 
 
-def _flagship(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
-    return _built_warehouse(spark, source_dir, job).read("analytics", "fct_safety_incidents")
-
-
 def run_line_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return line_series(_flagship(spark, source_dir, "explore"))
+    return line_series(safety_incidents_frame(spark, source_dir))
 
 
 def run_bar_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bar_totals(_flagship(spark, source_dir, "explore"))
+    return bar_totals(safety_incidents_frame(spark, source_dir))
 
 
 def run_stacked_bar_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stacked_bar_totals(_flagship(spark, source_dir, "explore"))
+    return stacked_bar_totals(safety_incidents_frame(spark, source_dir))
 
 
 def run_select_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return select_by_type(_flagship(spark, source_dir, "explore"))
+    """Chart axes of the flagship table, from its columns alone; no model is computed."""
+    raw = read_model_inputs(spark, source_dir)
+    rides = fct_ridership(raw["ridership_counts"])
+    injuries = fct_collisions(raw["transit_safety"], raw["collision_persons"], rides)
+    return select_by_type(fct_safety_incidents(rides, injuries, fct_felonies(raw["felony_counts"])))
 
 
 def run_month_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return month_bounds(_flagship(spark, source_dir, "explore"))
+    return month_bounds(safety_incidents_frame(spark, source_dir))
 
 
 def run_explore_month_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship rows from March to August 2024, as the explorer shows them."""
-    flagship = _flagship(spark, source_dir, "explore")
+    flagship = safety_incidents_frame(spark, source_dir)
     return filter_month_range(flagship, dt.date(2024, 3, 1), dt.date(2024, 8, 1)).orderBy("date_month", "mode")
 
 
@@ -209,6 +211,7 @@ def run_table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A caller's SQL, for which the session's ``analytics`` tables become those of the job's warehouse."""
     wh = _built_warehouse(spark, source_dir, "sql_query")
     return wh.sql(INCIDENTS_BY_MODE_SQL)
 

@@ -77,7 +77,7 @@ def total_across_modes(ridership: DataFrame) -> DataFrame:
 
 def left_join_month(ridership: DataFrame) -> DataFrame:
     """Every measured monthly row with its month's total attached."""
-    measured = models.measured_monthly_trips(ridership)
+    measured = models.settled(models.measured_monthly_trips(ridership))
     totals = total_across(measured, ["date_month"], "trips", "mode", "total").select(
         "date_month", F.col("trips").alias("month_total")
     )
@@ -235,7 +235,7 @@ def run_truncate_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _joined(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_model_inputs(spark, source_dir)
-    rides = models.fct_ridership(raw["ridership_counts"])
+    rides = models.settled(models.fct_ridership(raw["ridership_counts"]))
     injuries = models.fct_collisions(raw["transit_safety"], raw["collision_persons"], rides)
     return join_facts(rides, injuries, models.fct_felonies(raw["felony_counts"]))
 
@@ -250,7 +250,7 @@ def run_fill_missing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_round_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_model_inputs(spark, source_dir)
-    rides = models.fct_ridership(raw["ridership_counts"])
+    rides = models.settled(models.fct_ridership(raw["ridership_counts"]))
     return round_measures(models.fct_collisions(raw["transit_safety"], raw["collision_persons"], rides))
 
 

@@ -203,9 +203,12 @@ BUILD_SCHEMA = T.StructType(
 
 
 def build_model(
-    warehouse: Warehouse, name: str, raw: dict[str, DataFrame], build_id: str | None = None, **window
+    warehouse: Warehouse, name: str, raw: dict[str, DataFrame], build_id: str | None = None, register: bool = True, **window
 ) -> DataFrame:
-    """Build one model from the raw feeds and the stored upstream models, and store it."""
+    """Build one model from the raw feeds and the stored upstream models, and store it.
+
+    ``register=False`` leaves the session catalog as it is.
+    """
     if name == "fct_felonies":
         df = fct_felonies(raw["felony_counts"], **window)
     elif name == "fct_ridership":
@@ -225,7 +228,7 @@ def build_model(
         )
     else:
         raise ValueError(f"unknown model {name!r}")
-    return warehouse.replace(df, "analytics", name, build_id=build_id)
+    return warehouse.replace(df, "analytics", name, build_id=build_id, register=register)
 
 
 def stored_row_counts(warehouse: Warehouse, names=MODEL_ORDER) -> DataFrame:
@@ -247,6 +250,7 @@ def build_models(
     end: dt.date = DEFAULT_END,
     build_id: str | None = None,
     resume: bool = False,
+    register: bool = True,
 ) -> DataFrame:
     """Rebuild and store all four fact tables in dependency order.
 
@@ -254,17 +258,18 @@ def build_models(
     failure leaves the earlier table readable and a rerun stores the same rows. With
     ``resume``, tables already stored under the same ``build_id`` are kept and the build
     carries on with the first one missing, so a build stopped at any point can be finished
-    without redoing its work; later models always read complete upstream tables. Returns
-    the stored row count of each table.
+    without redoing its work; later models always read complete upstream tables. With
+    ``register=False`` the tables are found through the warehouse only, and names in the session
+    catalog keep their meaning. Returns the stored row count of each table.
     """
     warehouse.setup()
     for name in MODEL_ORDER:
         if resume and build_id and build_id in warehouse.built_by("analytics", name):
             continue
         if name == "fct_safety_incidents":
-            build_model(warehouse, name, raw, build_id=build_id)
+            build_model(warehouse, name, raw, build_id=build_id, register=register)
         else:
-            build_model(warehouse, name, raw, build_id=build_id, start=start, end=end)
+            build_model(warehouse, name, raw, build_id=build_id, register=register, start=start, end=end)
     return _sorted(stored_row_counts(warehouse), "table_name")
 
 
@@ -311,15 +316,19 @@ def run_fct_safety_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     return _sorted(wh.read("analytics", "fct_safety_incidents"), "date_month", "mode")
 
 
-def safety_incidents_of(raw: dict[str, DataFrame]) -> DataFrame:
-    """The flagship table computed from the four feeds without storing the models.
+def settled(monthly: DataFrame) -> DataFrame:
+    """A small monthly table computed now and cut from its lineage.
 
-    The monthly ridership model feeds both the trips and the rate conversion; it is cut from
-    its lineage with a reliable checkpoint in the shared folder (a few hundred rows), so the
-    raw ridership is scanned once however the two uses are planned.
+    It is kept by a reliable checkpoint in the shared folder, so the feed behind it is scanned once,
+    however many uses of the table are planned.
     """
-    shared_folder(raw["ridership_counts"].sparkSession)
-    rides = fct_ridership(raw["ridership_counts"]).checkpoint(eager=True)
+    shared_folder(monthly.sparkSession)
+    return monthly.checkpoint(eager=True)
+
+
+def safety_incidents_of(raw: dict[str, DataFrame]) -> DataFrame:
+    """The flagship table computed from the four feeds without storing the models."""
+    rides = settled(fct_ridership(raw["ridership_counts"]))
     return fct_safety_incidents(
         rides,
         fct_collisions(raw["transit_safety"], raw["collision_persons"], rides),

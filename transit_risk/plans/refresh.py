@@ -112,16 +112,18 @@ def refresh_models(
     new_rows: dict[str, DataFrame],
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Append new raw rows and rewrite only the touched months of the four fact tables.
 
-    A batch is known by its content, so a refresh that stopped can be run again with the same
-    rows: those already appended are not added twice, and the models are rewritten.
+    A refresh that stopped can be run again with the same rows: those already appended are not
+    added twice, and the models are rewritten. A batch is known by its ``batch_id``, or else by its
+    content, which takes a pass over its rows and takes a second delivery of equal rows for the first.
     Returns the stored flagship table afterwards, which equals a full rebuild over all rows.
     """
     months = touched_months(new_rows, start, end)
     for name, rows in new_rows.items():
-        warehouse.append(rows, "raw", name, cluster_by=RAW_DATE_COLUMNS.get(name), batch_id=content_id(rows))
+        warehouse.append(rows, "raw", name, cluster_by=RAW_DATE_COLUMNS.get(name), batch_id=batch_id or content_id(rows))
     raw = stored_raw(warehouse)
     if months["fct_felonies"]:
         felonies = raw["felony_counts"].where(parse_month_text("Month").isin(*months["fct_felonies"]))

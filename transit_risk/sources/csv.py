@@ -27,6 +27,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# Types that inferred columns get instead: numbers may grow, and the texts name no time zone.
+_WIDER = {T.IntegerType(): T.LongType(), T.TimestampType(): T.TimestampNTZType()}
+
 
 def header_columns(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> list[str]:
     """Column names from the header line (Spark reads only the first line for this)."""
@@ -47,8 +50,8 @@ def csv_scan(
 
     ``types`` declares the type of known columns by name. When every header column has a
     declared type the file is read once with that schema; otherwise a first pass infers the
-    types of the remaining columns (whole numbers as integers, ISO dates as dates, timestamps
-    as timestamps, the rest as text). Declared text is never converted. An empty field
+    types of the remaining columns (whole numbers as 64-bit integers, ISO dates as dates, timestamps
+    as timestamps without time zone, the rest as text). Declared text is never converted. An empty field
     reads as NULL. ``multi_line`` allows quoted line breaks at the price of not splitting
     a file across tasks. Columns named in ``grouped_digits`` hold numbers written with
     thousands separators (``1,234``); they are read as text and converted to their declared
@@ -68,7 +71,7 @@ def csv_scan(
     columns = [(names or {}).get(c, c) for c in header]
     if any(c not in declared for c in columns):
         inferred = spark.read.options(**opts).option("inferSchema", "true").option("preferDate", "true").csv(path).schema
-        declared = {c: f.dataType for c, f in zip(columns, inferred)} | declared
+        declared = {c: _WIDER.get(f.dataType, f.dataType) for c, f in zip(columns, inferred)} | declared
     schema = T.StructType(
         [T.StructField(h, T.StringType() if c in grouped else declared[c]) for h, c in zip(header, columns)]
     )

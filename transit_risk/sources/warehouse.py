@@ -235,12 +235,12 @@ class Warehouse:
         """Add rows to ``layer.name`` without rewriting it: a new complete part is laid on top.
 
         Readers see the part only once it is complete; a later ``replace`` supersedes it. The
-        part's name carries ``batch_id``, so appending the same batch again adds nothing.
+        part's name carries ``batch_id``, so appending the same batch again adds nothing, unless
+        the table was replaced in between.
         """
         self.setup()
-        base = self.table_dir(layer, name)
         mark = hashlib.sha256(batch_id.encode()).hexdigest()[:32] if batch_id else None
-        if not mark or not any(c.endswith(f"-{mark}") and self._is_complete(f"{base}/{c}") for c in list_children(self.spark, base)):
+        if not mark or not any(part.endswith(f"-{mark}") for part in self.current_parts(layer, name)):
             self._write(df, self._new_dir(layer, name, "a", mark), partition_by, cluster_by)
         if register:
             self._register(layer, name)
