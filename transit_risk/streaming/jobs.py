@@ -78,7 +78,7 @@ def replace_keys(warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequ
     warehouse.replace(updates, "analytics", name, register=False)
 
 
-def _upsert_sink(warehouse: Warehouse, name: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def upsert_sink(warehouse: Warehouse, name: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         replace_keys(warehouse, name, batch, keys)
 
@@ -91,7 +91,7 @@ def _late_sink(stream: DataFrame, path: str, checkpoint: str, available_now: boo
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _agg_sink(
+def agg_sink(
     aggregated: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
 ) -> StreamingQuery:
     writer = aggregated.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -113,9 +113,9 @@ def start_ridership_daily(
         .agg(F.sum("Count").cast("long").alias("trips"), F.count(F.lit(1)).cast("long").alias("rows"))
     )
     return [
-        _agg_sink(
+        agg_sink(
             daily,
-            _upsert_sink(warehouse, "stream_ridership_daily", ["Date", "Mode"]),
+            upsert_sink(warehouse, "stream_ridership_daily", ["Date", "Mode"]),
             f"{checkpoint_root}/ridership_daily",
             available_now,
         ),
@@ -145,9 +145,9 @@ def start_collision_injuries_monthly(
         .agg(F.count("unique_id").cast("long").alias("injuries"))
     )
     return [
-        _agg_sink(
+        agg_sink(
             monthly,
-            _upsert_sink(warehouse, "stream_collision_injuries_monthly", ["date_month", "mode"]),
+            upsert_sink(warehouse, "stream_collision_injuries_monthly", ["date_month", "mode"]),
             f"{checkpoint_root}/collision_injuries_monthly",
             available_now,
         ),
@@ -228,8 +228,8 @@ def start_incident_rate(
         return write
 
     return [
-        _agg_sink(trips, sink("stream_measured_trips"), f"{checkpoint_root}/incident_rate_trips", available_now),
-        _agg_sink(street, sink("stream_street_injuries"), f"{checkpoint_root}/incident_rate_street", available_now),
+        agg_sink(trips, sink("stream_measured_trips"), f"{checkpoint_root}/incident_rate_trips", available_now),
+        agg_sink(street, sink("stream_street_injuries"), f"{checkpoint_root}/incident_rate_street", available_now),
     ]
 
 
