@@ -6,7 +6,10 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from tests.llm import corpus
+from transit_risk.llm import repeated_passages as module
 from transit_risk.llm.repeated_passages import drop_repeated_passages, repeated_passages
 
 SIZE = 50
@@ -47,7 +50,9 @@ def spans_as_words(spans) -> list[int]:
     return [i for s in spans for i in range(s.low, s.high)]
 
 
-def test_spans_equal_repeated_windows(spark):
+@pytest.mark.parametrize("common", [2, 12, module.COMMON])
+def test_spans_equal_repeated_windows(spark, monkeypatch, common):
+    monkeypatch.setattr(module, "COMMON", common)
     texts = with_passages(random.Random(5), 120)
     found = repeated_passages(corpus.table(spark, texts)).collect()
     assert {r.doc_id: spans_as_words(r.passages) for r in found} == repeated(texts)
@@ -66,7 +71,9 @@ def test_passage_around_a_phrase_that_many_documents_share(spark):
     assert {r.doc_id: spans_as_words(r.passages) for r in found} == repeated(texts)
 
 
-def test_later_copies_go_and_the_first_stays(spark):
+@pytest.mark.parametrize("common", [5, module.COMMON])
+def test_later_copies_go_and_the_first_stays(spark, monkeypatch, common):
+    monkeypatch.setattr(module, "COMMON", common)
     texts = with_passages(random.Random(6), 60)
     docs = corpus.table(spark, texts)
     cut = drop_repeated_passages(docs)

@@ -3,7 +3,8 @@
 Only some positions of a text start a suffix: in every window of word runs the run with the
 smallest hash is an anchor. The choice depends on the window's words alone, so every copy of a
 passage of ``min_words`` words has an anchor at the same place. Anchors with equal words all
-around are copies of each other, and only the earliest of them goes on. Anchors whose run occurs
+around are copies of each other, and only the earliest of them goes on. The most common ones are
+looked up in every task, where neighbouring copies become one span, instead of being shuffled. Anchors whose run occurs
 once are dropped. The suffixes of the others are range-sorted over the cluster by the words that
 follow, so that copies become neighbours, and each suffix is compared with its last few
 neighbours and with the earliest document of the current series of copies. A match is extended
@@ -39,6 +40,8 @@ from transit_risk.sources.tables import read_table
 RUN = 12
 #: Sorted suffixes before its own that a suffix is compared with, until every window has an earlier copy.
 NEIGHBOURS = 8
+#: Anchors occurring at least this often are looked up in every task; more often, if there would be more than ``LOOKED_UP`` of them.
+COMMON, LOOKED_UP = 256, 1 << 16
 _WORD = 4
 
 _SUFFIX = "following binary, preceding binary, doc_id long, position int"
@@ -269,6 +272,28 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), empty, add)
 
 
+def _common_spans(common: pa.Table):
+    """Spans of the anchors that ``common`` holds, overlapping ones of a text joined; ``common`` has the first place of each."""
+    common = common.sort_by("around")
+    classes, first_doc, first_position = (common.column(c).to_numpy() for c in ("around", "doc_id", "position"))
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            around, doc_id, position, low, high = (batch.column(c).to_numpy() for c in ("around", "doc_id", "position", "low", "high"))
+            at = np.minimum(np.searchsorted(classes, around), len(classes) - 1)
+            known = np.flatnonzero(classes[at] == around)
+            at, doc_id, position, low, high = at[known], doc_id[known], position[known], low[known], high[known]
+            later = (doc_id != first_doc[at]) | (position != first_position[at])
+            begins = np.ones(len(known), bool)
+            begins[1:] = (doc_id[1:] != doc_id[:-1]) | (later[1:] != later[:-1]) | (low[1:] > high[:-1]) | (low[1:] < low[:-1])
+            start = np.flatnonzero(begins)
+            low, high, is_first = low[start], high[np.append(start[1:], len(known))[: len(start)] - 1], ~later[start]
+            columns = [pa.array(doc_id[start]), pa.array(low), pa.array(high), pa.array(low, mask=is_first), pa.array(high, mask=is_first)]
+            yield pa.RecordBatch.from_arrays(columns, _COLUMNS[:5])
+
+    return spans
+
+
 def _spans(found: DataFrame, is_later: Column) -> DataFrame:
     """Spans with a copy; those with an earlier one have it as ``later_low`` and ``later_high`` too."""
     later = [F.when(is_later, F.col(c)).alias(f"later_{c}") for c in ("low", "high")]
@@ -295,10 +320,19 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     schema = "doc_id long, position int, low int, high int, run long, around long"
     found = scratch.store(texts.mapInArrow(_anchor_rows(min_words), schema), "anchors")
     place = F.struct("doc_id", "position")
-    distinct = found.groupBy("around").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min("run").alias("run"))
+    distinct = found.groupBy("around").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.min("run").alias("run"), F.count("*").alias("n")
+    )
     distinct = scratch.store(distinct, "distinct")
-    copies = found.join(distinct.where("first != last").select("around", "first"), "around")
-    copies = scratch.store(_spans(copies, place != F.col("first")), "copies")
+    copied, least = distinct.where("first != last"), max(COMMON, found.count() // LOOKED_UP)
+    common = copied.where(F.col("n") >= least).select("around", "first.*").toArrow()  # at most LOOKED_UP rows
+    rare = found
+    if len(common):
+        rare = found.join(F.broadcast(documents.sparkSession.createDataFrame(common.select(["around"]))), "around", "left_anti")
+    copies = _spans(rare.join(copied.where(F.col("n") < least).select("around", "first"), "around"), place != F.col("first"))
+    if len(common):
+        copies = copies.unionAll(found.mapInArrow(_common_spans(common), copies.schema))
+    copies = scratch.store(copies, "copies")
     scratch.drop("anchors")
 
     repeated = distinct.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
