@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm import corpus
@@ -45,9 +46,10 @@ def made_up(rng: random.Random) -> tuple[list, list]:
     return items, texts
 
 
-@pytest.mark.parametrize("block", [500_000, 100])
-def test_hits_equal_plain_search(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, candidates", [(500_000, 1 << 20), (500_000, 50), (100, 7)])
+def test_hits_equal_plain_search(spark, monkeypatch, block, candidates):
     monkeypatch.setattr(contamination, "BLOCK_WORDS", block)
+    monkeypatch.setattr(contamination, "CANDIDATES", candidates)
     items, texts = made_up(random.Random(7))
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     found = contamination.contamination(corpus.table(spark, texts), benchmark).orderBy("doc_id").collect()
@@ -78,3 +80,10 @@ def test_contaminated_documents_go_and_empty_tables_work(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
     assert contamination.drop_contaminated(docs, benchmark.limit(0)).count() == 4
     assert contamination.drop_contaminated(corpus.empty(spark), benchmark).count() == 0
+
+
+def test_repeated_words_make_one_phrase():
+    """So the places compared grow with the text, not with the text times the item."""
+    word = np.full(1000, 7, np.uint64)
+    ((phrases, first, owners),) = contamination.Phrases([("a", word), ("b", word[:500])], 13).groups
+    assert len(phrases) == 1 and first.tolist() == [0, 2] and owners.tolist() == [0, 1]

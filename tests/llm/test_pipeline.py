@@ -24,7 +24,7 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     passage, question = " ".join(corpus.prose(rng, 70)), " ".join(corpus.prose(rng, 30))
     planted = {
         "poor": ["$$$ !!! 777 ### " * rng.randint(5, 40) for _ in range(60)],
-        "copy": [clean[0] + " extra", clean[1].upper()],
+        "copy": [clean[0] + " extra", clean[1].replace(" ", "\n")],
         "passage": [f"{prose(60)} {passage} {prose(60)}" for _ in range(2)],
         "benchmark": [f"{prose(20)} {question}"],
     }

@@ -1,9 +1,9 @@
-"""Benchmark texts inside the documents, by a positional inverted index of the documents.
+"""Benchmark texts inside the documents, by a positional index of the documents.
 
 Every task indexes the documents it reads: for each benchmark term, the sorted list of places
 where it stands. A phrase is looked up from its rarest term there: the list of that term,
-shifted by the term's offset in the phrase, gives the places where the phrase could begin, and
-the lists of the other terms, shifted likewise, are intersected with it from rare to frequent.
+shifted by the term's offset in the phrase, gives the places where the phrase could begin. The
+words at the offsets of the other terms are then compared in the text, from rare to frequent.
 A phrase with a term that the task's documents lack costs nothing. The postings stay where the
 documents are, so neither texts nor postings are shuffled.
 
@@ -29,11 +29,17 @@ from transit_risk.sources.tables import read_table
 #: Bound on the benchmark words sent to the tasks at once (about 100 bytes each as phrases).
 BLOCK_WORDS = 500_000
 
+#: Places compared with phrases at once in a task.
+CANDIDATES = 1 << 20
+
 _FOUND = "row long, doc_id long, n_words long, hits array<long>, items array<string>, near_items array<string>"
 
 
 class Phrases:
-    """The phrases of a block of items, as numbers of terms, grouped by their length."""
+    """The distinct phrases of a block of items, as numbers of terms, grouped by their length.
+
+    The owners of phrase ``i`` of a group are ``owners[first[i]]`` to ``owners[first[i + 1] - 1]``.
+    """
 
     def __init__(self, items: list[tuple[str | None, np.ndarray]], length: int):
         self.names = [name for name, _ in items]
@@ -46,7 +52,13 @@ class Phrases:
                 terms, owners = by_length.setdefault(size, ([], []))
                 terms.append(rows)
                 owners.append(np.full(len(rows), number, np.int32))
-        self.groups = [(np.concatenate(terms), np.concatenate(owners)) for terms, owners in by_length.values()]
+        self.groups = [self._distinct(np.concatenate(terms), np.concatenate(owners)) for terms, owners in by_length.values()]
+
+    @staticmethod
+    def _distinct(terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        phrases, number = np.unique(terms, axis=0, return_inverse=True)
+        pairs = np.unique(np.stack([number.ravel(), owners], axis=1), axis=0)
+        return phrases, np.searchsorted(pairs[:, 0], np.arange(len(phrases) + 1)), pairs[:, 1]
 
 
 def _blocks(benchmark: DataFrame, length: int) -> Iterator[Phrases]:
@@ -66,17 +78,25 @@ def _blocks(benchmark: DataFrame, length: int) -> Iterator[Phrases]:
 
 
 def _look_up(terms: np.ndarray, first: np.ndarray, phrases: np.ndarray, n_terms: int, slop: int) -> Iterator[tuple]:
-    """Phrase numbers and places of exact and of near matches.
+    """Phrase numbers, places and documents of exact and of near matches, some phrases at a time.
 
     ``terms`` is the term at every place, -1 for words that no phrase has; ``first`` tells
-    where each document begins.
+    where each document begins. About ``CANDIDATES`` places are held at once, or those of one phrase.
     """
     places = np.flatnonzero(terms >= 0)
     postings = places[np.argsort(terms[places], kind="stable")]
     counts = np.bincount(terms[places], minlength=n_terms)
     begins = np.cumsum(counts) - counts
-    width = phrases.shape[1]
     possible = np.flatnonzero(counts[phrases].min(axis=1) > 0)
+    step = np.cumsum(counts[phrases[possible]].min(axis=1)) // CANDIDATES
+    for part in np.split(possible, np.flatnonzero(np.diff(step)) + 1) if len(possible) else ():
+        yield _matched(terms, first, phrases, part, (postings, begins, counts), slop)
+
+
+def _matched(terms: np.ndarray, first: np.ndarray, phrases: np.ndarray, possible: np.ndarray, index: tuple, slop: int) -> tuple[tuple, tuple]:
+    """The exact and the near matches of the ``possible`` phrases."""
+    postings, begins, counts = index
+    width = phrases.shape[1]
     order = np.argsort(counts[phrases[possible]], axis=1, kind="stable")
     rarest = phrases[possible, order[:, 0]]
     phrase = np.repeat(np.arange(len(possible)), counts[rarest])
@@ -95,8 +115,7 @@ def _look_up(terms: np.ndarray, first: np.ndarray, phrases: np.ndarray, n_terms:
                 held = (place >= first[document]) & (place < first[document + 1])
                 close |= held & (terms[np.where(held, place, 0)] == wanted)
         phrase, start, document, exact = (x[close] for x in (phrase, start, document, exact & same))
-    yield possible[phrase[exact]], start[exact], document[exact]
-    yield possible[phrase[~exact]], start[~exact], document[~exact]
+    return tuple((possible[phrase[kind]], start[kind], document[kind]) for kind in (exact, ~exact))
 
 
 def _names_by_row(documents: list[np.ndarray], owners: list[np.ndarray], names: list[str | None], n_rows: int) -> list[list[str]]:
@@ -120,13 +139,17 @@ def _search(shared, slop: int):
                 terms = np.where(block.terms[near] == words.hashes, near, -1).astype(np.int32)
             covered = np.zeros(len(terms) + 1, np.int32)
             exact, close = ([], []), ([], [])
-            for phrases, owners in block.groups:
-                for (phrase, start, document), kept in zip(_look_up(terms, first, phrases, len(block.terms), slop), (exact, close)):
-                    kept[0].append(document)
-                    kept[1].append(owners[phrase])
-                    if kept is exact:
-                        np.add.at(covered, start, 1)
-                        np.add.at(covered, start + phrases.shape[1], -1)
+            for phrases, own, owners in block.groups:
+                for matches in _look_up(terms, first, phrases, len(block.terms), slop):
+                    for (phrase, start, document), kept in zip(matches, (exact, close)):
+                        pairs = np.unique(document * len(phrases) + phrase)
+                        document, phrase = pairs // len(phrases), pairs % len(phrases)
+                        n_owners = own[phrase + 1] - own[phrase]
+                        kept[0].append(np.repeat(document, n_owners))
+                        kept[1].append(owners[expand(own[phrase], n_owners)])
+                        if kept is exact:
+                            np.add.at(covered, start, 1)
+                            np.add.at(covered, start + phrases.shape[1], -1)
             hit = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
             cuts = np.searchsorted(hit, first)
             place = hit - np.repeat(first[:-1], np.diff(cuts))
