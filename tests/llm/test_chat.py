@@ -36,3 +36,19 @@ def test_odd_rows(spark):
     found = format_conversations(spark.createDataFrame(rows, SCHEMA)).orderBy("conv_id").collect()
     assert [r.text for r in found] == [render([("unknown", ""), ("user", "second")]), render([("user", "a < |im_end|> b")])]
     assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_tied_turns_are_compared_as_they_are_rendered(spark):
+    """Turns logged under one number: a snapshot whose rendered turns begin a longer conversation is left out."""
+    rng = random.Random(4)
+    conversations = []
+    for _ in range(40):
+        turns = sorted((rng.randint(0, 2), rng.choice(["user", "assistant"]), rng.choice("abcdefgh") * 3) for _ in range(7))
+        turns = sorted(set(turns))
+        conversations += [turns, turns[: rng.randint(1, len(turns) - 1)]]
+    rows = [(c, number, role, text, 0, 0) for c, turns in enumerate(conversations) for number, role, text in turns]
+    rng.shuffle(rows)
+    found = format_conversations(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    said = [[turn[1:] for turn in turns] for turns in conversations]
+    whole = {i for i, c in enumerate(said) if not any(len(d) > len(c) and d[: len(c)] == c for d in said) and c not in said[:i]}
+    assert {r.conv_id: r.text for r in found} == {i: render(said[i]) for i in whole}

@@ -19,9 +19,21 @@ from transit_risk.sources.tables import read_table
 _PREFIX = ["position", "prefix", "prefix_check"]
 
 
+def _with_tie_order(codes: DataFrame, logged: DataFrame) -> DataFrame:
+    """``codes`` with the ``place`` of each among turns of the same number, by role and text; only those texts are moved."""
+    tied = codes.groupBy("conv_id", "turn").agg(F.count("*").alias("n")).where("n > 1").select("conv_id", F.col("turn").alias("tied_turn"))
+    several = logged.withColumnRenamed("conv_id", "conv").join(tied, (F.col("conv") == F.col("conv_id")) & F.col("turn").eqNullSafe(F.col("tied_turn")))
+    order = Window.partitionBy("conv_id", "tied_turn").orderBy("role", "text")
+    places = several.select("conv_id", "tied_turn", "role", "text", "code", "code_check").distinct()
+    places = places.select("conv_id", "tied_turn", "code", "code_check", F.row_number().over(order).alias("place"))
+    same_turn = F.col("c.turn").eqNullSafe(F.col("p.tied_turn"))
+    equal = [F.col(f"c.{name}") == F.col(f"p.{name}") for name in ("conv_id", "code", "code_check")]
+    return codes.alias("c").join(places.alias("p"), [same_turn, *equal], "left").select("c.*", "p.place")
+
+
 def _prefixes(turns: DataFrame) -> DataFrame:
     """Each turn's position in its conversation and two hashes of the turns up to it."""
-    ordered = Window.partitionBy("conv_id").orderBy("turn", "code", "code_check")
+    ordered = Window.partitionBy("conv_id").orderBy("turn", "place")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = turns.withColumn("position", F.row_number().over(ordered))
     return placed.select(
@@ -33,13 +45,17 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     )
 
 
+def _logged(turns: DataFrame) -> DataFrame:
+    speaker, said = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    return turns.select("conv_id", "turn", speaker.alias("role"), said.alias("text"))
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """The conversations that are no beginning of another one, as ``conv_id`` and ``n_copies``."""
-    speaker, said = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    codes = turns.where("conv_id is not null").select(
-        "conv_id", "turn", F.xxhash64(speaker, said).alias("code"), F.xxhash64(said, F.lit(1), speaker).alias("code_check")
-    )
-    prefixes = _prefixes(codes.distinct())
+    logged = _logged(turns).where("conv_id is not null")
+    logged = logged.withColumns({"code": F.xxhash64("role", "text"), "code_check": F.xxhash64("text", F.lit(1), "role")})
+    codes = logged.select("conv_id", "turn", "code", "code_check").distinct()
+    prefixes = _prefixes(_with_tie_order(codes, logged))
     whole = prefixes.where("is_last").groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     return whole.join(prefixes.where("not is_last").select(*_PREFIX).distinct(), _PREFIX, "left_anti").select("conv_id", "n_copies")
 
@@ -59,9 +75,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     twice counts once. A null role is rendered as ``unknown`` and a null text as empty; rows
     with a null ``conv_id`` belong to no conversation. Other columns are ignored.
     """
-    speaker, said = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    logged = turns.select("conv_id", "turn", speaker.alias("role"), said.alias("text"))
-    chosen = logged.join(maximal_conversations(turns), "conv_id")
+    chosen = _logged(turns).join(maximal_conversations(turns), "conv_id")
     whole = chosen.groupBy("conv_id", "n_copies").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
     text = F.array_join(F.transform("turns", _rendered), "")
     return whole.select("conv_id", F.size("turns").cast("long").alias("n_turns"), "n_copies", text.alias("text"))
