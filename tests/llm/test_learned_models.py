@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import bisect
+import math
+import random
 import zlib
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
@@ -68,3 +73,34 @@ def test_text_unlike_every_language_is_not_accepted(spark):
     found = languages.identify(corpus.table(spark, ["the house in the town by the old river and the people stands", "zxq vkj pqx wzx " * 9]), model)
     near, far = found.orderBy("doc_id").collect()
     assert near.lang_pred == "en" and near.score > far.score and not far.accepted
+
+
+def test_quality_scores_equal_plain_table_lookups():
+    rng = np.random.default_rng(5)
+    features = rng.normal(0, 1, (400, len(quality_model.FEATURES)))
+    model = quality_model.AdditiveModel(features, (features[:, 0] * features[:, 1] + features[:, 2] > 0).astype(float))
+    for row, score in zip(features[:50], model.score(features[:50])):
+        bins = [bisect.bisect_right(edges.tolist(), value) for edges, value in zip(model._edges, row)]
+        total = model._base + sum(table[b] for table, b in zip(model._tables, bins))
+        total += sum(table[bins[i]][bins[j]] for (i, j), table in model._pairs.items())
+        assert math.isclose(score, 1 / (1 + math.exp(-total)), rel_tol=1e-9)
+
+
+def plain_terms(text: str) -> Counter:
+    """Hashed runs of three bytes, in which ASCII letters are lower-cased and other ASCII characters are spaces."""
+    folded = [b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in text.encode()]
+    runs = [a | b << 8 | c << 16 for a, b, c in zip(folded, folded[1:], folded[2:])]
+    return Counter((run * 2654435761 % 2**32) >> 21 for run in runs)
+
+
+def test_languages_equal_plain_cosines(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(corpus.WORDS[i % 2 :: 2]) for _ in range(rng.randint(3, 40))) for i in range(80)]
+    docs = corpus.table(spark, texts)
+    model = languages.train(docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b")))
+    for row in languages.identify(docs, model).collect():
+        vector = {term: math.log1p(n) * float(model.weights[term]) for term, n in plain_terms(texts[row.doc_id]).items()}
+        length = math.sqrt(sum(v * v for v in vector.values()))
+        cosines = [sum(v * float(centre[term]) for term, v in vector.items()) / length for centre in model.vectors]
+        assert math.isclose(row.score, max(cosines), abs_tol=1e-5)
+        assert row.lang_pred in {name for name, c in zip(model.languages, cosines) if c > max(cosines) - 1e-5}

@@ -110,6 +110,7 @@ def train(documents: DataFrame, sample: int = SAMPLE) -> Centroids:
     for group in (["lang", F.pmod(F.hash("doc_id"), F.lit(256))], ["lang"]):  # in parts first, so a large language is no single task
         order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample).drop("rank")
+    chosen = scratch.store(chosen, "chosen")  # so that Spark knows how few they are and sends them to the texts
     texts = documents.select("doc_id", "text").where(F.col("text").rlike(r"\p{L}")).join(chosen, "doc_id").select("lang", "text")
     vectors = scratch.store(texts.mapInArrow(_vector_rows, "lang string, terms array<float>"), "vectors")
     counts = vectors.select("terms").mapInArrow(_document_counts, "n long, found array<long>").collect()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transit_risk.llm.scratch import Scratch
 from transit_risk.llm.words import NON_SPACE, byte_table, slices, split_words, text_bytes
 from transit_risk.sources.tables import read_table
 
@@ -149,8 +150,13 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Addi
     Labels without a document, null labels and null ids are ignored; without labels of both
     kinds, every text gets the same score.
     """
-    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
+    scratch = Scratch(documents.sparkSession, "quality")
+    known = scratch.store(labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct(), "known")
+    order, n = F.xxhash64("doc_id"), known.count()
+    if n > 2 * sample:  # leaves about twice the rows needed for the sort
+        known = known.where(order < F.lit(int(2**64 * (2 * sample / n)) - 2**63))
+    # Stored, so that Spark knows how few they are and sends them to the texts.
+    chosen = scratch.store(known.orderBy(order, "doc_id", "quality").limit(sample), "chosen")
     rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("quality", "text").mapInArrow(_feature_rows, "quality int, features array<double>")
     table = rows.orderBy("quality", "features").toArrow()
     features = np.array(table.column("features").to_pylist(), float).reshape(-1, len(FEATURES))
