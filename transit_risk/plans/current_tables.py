@@ -1,11 +1,9 @@
 """Current tables: keeping the latest version of each ridership and person row as feeds are revised.
 
-A merge rewrites the stored table as a new version (so a stopped merge never leaves a
-partial table), but only the keys that the incoming rows touch are re-decided: the stored
-rows are split by a join against the incoming keys, the untouched ones pass straight
-through, and only the touched ones are shuffled with the incoming rows to choose winners.
-The join side is the incoming key set, which Spark broadcasts when its measured size
-allows and shuffles otherwise. That suits one large snapshot.
+Merging a snapshot rewrites the stored table as a new version, so a stopped merge never leaves a
+partial table. A snapshot touches most keys, so stored and incoming rows are shuffled by key once to
+choose winners. For a batch that touches few keys of a table, ``merge_into`` shuffles only those:
+a join against the incoming keys tells them from the rest, which passes straight through.
 
 Many small batches (daily ridership revisions, streamed person rows) are merged on read
 instead: each batch is appended as a complete part without a shuffle, readers take the
@@ -27,6 +25,7 @@ from transit_risk.operators.latest import (
     RIDERSHIP_ORDER,
     changed_keys,
     latest_by_key,
+    merge_latest,
 )
 from transit_risk.plans.collisions import collision_persons_latest, quarantine_missing_ids
 from transit_risk.sources.warehouse import Warehouse
@@ -68,10 +67,11 @@ def upsert_table(
     """Merge ``incoming`` into the stored ``layer.name`` (created if absent) and return the result.
 
     Merging the same rows again gives the same table, so a replayed or restarted batch is
-    harmless.
+    harmless. A snapshot touches most keys, so all rows are shuffled by key once instead of being
+    told apart by joins first.
     """
     if warehouse.exists(layer, name):
-        merged = merge_into(warehouse.read(layer, name), incoming, keys, order)
+        merged = merge_latest(warehouse.read(layer, name), incoming, keys, order)
     else:
         merged = latest_by_key(incoming, list(keys), order).select(*incoming.columns)
     return warehouse.replace(merged, layer, name, register=register)
@@ -141,15 +141,11 @@ def upsert_ridership_batches(
 def quarantine_snapshot(warehouse: Warehouse, snapshot: DataFrame, snapshot_id: str) -> None:
     """Set aside the snapshot's rows without an id, tagged with ``snapshot_id``.
 
-    Rows set aside earlier under the same id are replaced, so a replayed snapshot or batch
-    does not set its rows aside twice.
+    They are appended, so the cost follows the snapshot. An id adds its rows once, so a replayed snapshot or batch
+    does not set them aside twice.
     """
-    name = "collision_persons_quarantine"
     fresh = quarantine_missing_ids(snapshot).withColumn("snapshot_id", F.lit(snapshot_id))
-    if warehouse.exists("raw", name):
-        kept = warehouse.read("raw", name).where(F.col("snapshot_id") != snapshot_id)
-        fresh = kept.unionByName(fresh)
-    warehouse.replace(fresh, "raw", name)
+    warehouse.append(fresh, "raw", "collision_persons_quarantine", batch_id=snapshot_id, register=False)
 
 
 def upsert_collision_snapshot(

@@ -170,9 +170,11 @@ def start_collision_upsert(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # both writes read it
         quarantine_snapshot(warehouse, batch, f"batch-{batch_id}")
         with_id = batch.where(F.col("unique_id").isNotNull())
         upsert_log(warehouse, "analytics", "collision_persons_current", with_id, COLLISION_KEY, COLLISION_ORDER)
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint_root}/collision_upsert")
     return [(writer.trigger(availableNow=True) if available_now else writer).start()]
