@@ -63,6 +63,18 @@ def test_many_copies_that_resemble_only_their_original_are_one_group(spark):
     assert [r.doc_id for r in found if r.component_id != 0] == []
 
 
+@pytest.mark.parametrize("block", [1 << 19, 1 << 16])
+def test_no_link_is_lost_among_loosely_similar_copies(spark, monkeypatch, block):
+    monkeypatch.setattr("transit_risk.llm.near_duplicates.BLOCK_SHINGLES", block)
+    rng = random.Random(12)
+    base = corpus.prose(rng, 300)
+    texts = [edited(rng, base, 6) for _ in range(500)]
+    expected = groups(texts, 4)
+    assert 100 < len({root for _, root in expected}) < 480
+    found = near_duplicates(corpus.table(spark, texts), 4).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in found] == expected
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     text = " ".join(corpus.prose(random.Random(1), 100))
     docs = corpus.table(spark, [None, re.sub("[a-z]", lambda m: m[0].upper(), text), text, text + " more", "other words here", ""])

@@ -14,9 +14,11 @@ other is drawn anew in each bucket, so members of a loose group are compared wit
 documents. Each candidate pair is then decided on the full shingle sets. Documents with equal
 sets are merged beforehand and take part once.
 
-Further rounds compare members that are still in different groups. Their buckets ask for two
-equal bands, another combination in each round, which parts large buckets of merely similar
-documents and gives other centres. The rounds end when one finds no link.
+The stars join nearly all copies. Members of a bucket that are still in different groups are
+then compared on their full sets inside tasks, a bounded block of documents against another, and
+only the groups found in each pair of blocks come out. So no link between documents that share a
+bucket is lost, and no list of all pairs arises. Members of the bucket's largest group need no
+comparison with each other, so the work grows with the members outside it.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from transit_risk.sources.tables import read_table
 
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
+#: Shingles compared at once in a task; a document counts as ``_LEAST`` shingles at least.
+BLOCK_SHINGLES, _LEAST = 1 << 19, 1 << 10
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 _ORDER = mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)).reshape(BINS, BINS)
 
@@ -100,29 +104,24 @@ def _with_company(sketches: DataFrame) -> DataFrame:
     return sketches.select("doc_id", "n_shingles", "bands").join(company, "doc_id")
 
 
-def _candidates(grouped: DataFrame, shift: int, percent: int) -> DataFrame:
-    """Star-shaped candidate pairs ``(a, b)`` of documents that share a bucket, but no ``root``, and whose set sizes allow a link.
-
-    A bucket holds the documents that agree on a band and on the one ``shift`` bands further on.
-    """
-    buckets = F.transform("bands", lambda band, i: F.xxhash64(band, F.get("bands", (i + shift) % BANDS), i))
-    member = F.struct("doc_id", "n_shingles", "root")
-    entries = grouped.select("doc_id", "n_shingles", "root", "company", F.explode(buckets).alias("bucket"))
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """Star-shaped candidate pairs ``(a, b)`` of documents that share a bucket and whose set sizes allow a link."""
+    member = F.struct("doc_id", "n_shingles")
+    entries = shared.select("doc_id", "n_shingles", "company", F.explode("bands").alias("bucket"))
     centres = (
         entries.groupBy("bucket")
         .agg(
             F.max(F.struct("company", F.xxhash64("doc_id").alias("h"), member.alias("m"))).alias("common"),
             F.min(F.struct(F.xxhash64("doc_id", "bucket").alias("h"), member.alias("m"))).alias("own"),
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
+            F.count("*").alias("n"),
         )
-        .where("low < high")
+        .where("n > 1")
         .select("bucket", F.explode(F.array_distinct(F.array("common.m", "own.m"))).alias("centre"))
     )
     small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
     return (
         entries.join(centres, "bucket")
-        .where((F.col("root") != F.col("centre.root")) & (small * 100 >= large * percent))
+        .where((F.col("doc_id") != F.col("centre.doc_id")) & (small * 100 >= large * percent))
         .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
         .distinct()
     )
@@ -140,24 +139,80 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _open_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets whose members are in different groups, with the numbers of blocks to compare.
+
+    ``main`` is the largest group of the bucket. Its members are dealt to ``main_blocks`` and the
+    others to ``other_blocks``; a bucket that fits into one block has only that. Of buckets
+    with the same members one is enough, and the stars compared all members of a pair.
+    """
+    groups = entries.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    total, largest = F.sum("weight").alias("total"), F.max(F.struct("weight", "root")).alias("largest")
+    buckets = groups.groupBy("bucket").agg(total, largest, F.sum("n").alias("n"), F.bit_xor("members").alias("members"), F.count("*").alias("n_groups"))
+    one_each = buckets.where("n_groups > 1 and n > 2").groupBy("members", "n").agg(F.min(F.struct("bucket", "largest", "total")).alias("of")).select("of.*")
+    fits = F.col("total") <= BLOCK_SHINGLES
+    others = F.ceil((F.col("total") - F.col("largest.weight")) / BLOCK_SHINGLES)
+    return one_each.select(
+        "bucket",
+        F.col("largest.root").alias("main"),
+        F.when(fits, 1).otherwise(others).alias("other_blocks"),
+        F.when(fits, 0).otherwise(F.ceil(F.col("largest.weight") / BLOCK_SHINGLES)).alias("main_blocks"),
+    )
+
+
+def _block_groups(percent: int):
+    def groups(table: pa.Table) -> pa.Table:
+        """The groups that similar sets form among the documents of two blocks, as links to one member each."""
+        ids, sets = table.column("doc_id").to_numpy(), table.column("shingles").combine_chunks()
+        sizes = sets.value_lengths().to_numpy()
+        _, shingle, found = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        column = np.where(found > 1, np.cumsum(found > 1) - 1, -1)[shingle]
+        order = np.argsort(column, kind="stable")
+        row, column = np.repeat(np.arange(len(ids)), sizes)[order], column[order]
+        common, width = np.zeros((len(ids), len(ids)), np.float32), max(1, (1 << 21) // len(ids))
+        for start in range(0, int(column[-1]) + 1, width):
+            a, b = np.searchsorted(column, [start, start + width])
+            holds = np.zeros((len(ids), width), np.float32)
+            holds[row[a:b], column[a:b] - start] = 1
+            common += holds @ holds.T
+        common = common.astype(np.int64)
+        similar = common * 100 >= (np.add.outer(sizes, sizes).astype(np.int64) - common) * percent
+        np.fill_diagonal(similar, True)
+        first = np.arange(len(ids))
+        while (lower := np.where(similar, first, len(ids)).min(axis=1)).tolist() != first.tolist():
+            first = lower
+        linked = first != np.arange(len(ids))
+        return pa.table({"a": ids[linked], "b": ids[first[linked]]})
+
+    return groups
+
+
+def _remaining_links(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Links ``(a, b)`` between members of a bucket that are in different groups so far."""
+    grouped = shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    weight = F.greatest("n_shingles", F.lit(_LEAST)).alias("weight")
+    entries = grouped.select("doc_id", "root", weight, F.explode("bands").alias("bucket"))
+    buckets = scratch.store(_open_buckets(entries), "buckets")
+    deal = F.xxhash64("doc_id")
+    main = (F.col("root") == F.col("main")) & (F.col("main_blocks") > 0)
+    block = F.when(main, F.col("other_blocks") + F.pmod(deal, "main_blocks")).otherwise(F.pmod(deal, "other_blocks"))
+    # A pair of blocks is compared unless both hold the main group only.
+    met = F.sequence(F.lit(0).cast("long"), F.when(main, F.col("other_blocks")).otherwise(F.col("other_blocks") + F.col("main_blocks")) - 1)
+    dealt = entries.join(buckets, "bucket").select("doc_id", "bucket", block.alias("block"), F.explode(met).alias("other"))
+    blocks = dealt.select("doc_id", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return blocks.join(sets, "doc_id").groupBy("bucket", "low", "high").applyInArrow(_block_groups(percent), "a long, b long")
+
+
 def _groups(sketches: DataFrame, texts: DataFrame, shingle_words: int, percent: int, scratch: Scratch) -> DataFrame:
     """Each linked document as ``node`` with the smallest of its group as ``root``, without the roots themselves."""
     shared = scratch.store(_with_company(sketches), "shared")
     ids = shared.select("doc_id").distinct()
-    sets = scratch.store(likely_among(texts, ids).join(ids, "doc_id").mapInArrow(_full_sets(shingle_words), "doc_id long, shingles array<long>"), "sets")
-    grouped, compared, roots = shared.withColumn("root", F.col("doc_id")), None, None
-    for shift in range(BANDS // 2 + 1):  # larger shifts combine the same bands again
-        pairs = _candidates(grouped, shift, percent)
-        pairs = scratch.store(pairs.join(compared, ["a", "b"], "left_anti") if compared is not None else pairs, "pairs")
-        links = scratch.store(_linked(pairs, sets, percent), "linked")
-        if shift and links.isEmpty():
-            break
-        known = links.unionAll(roots.select("node", "root")) if roots is not None else links
-        roots = components(known, scratch)
-        compared = compared.unionAll(pairs) if compared is not None else pairs
-        grouped = shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    full = likely_among(texts, ids).join(ids, "doc_id").mapInArrow(_full_sets(shingle_words), "doc_id long, shingles array<long>")
+    sets = scratch.store(full, "sets")
+    roots = components(_linked(_candidates(shared, percent), sets, percent), scratch)
+    remaining = scratch.store(_remaining_links(shared, roots, sets, percent, scratch), "remaining")
     scratch.drop("sets")
-    return roots
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(remaining), scratch)
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
