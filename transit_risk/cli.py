@@ -22,15 +22,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transit_risk.plans import collisions, crash_patterns, explore, injury_model, model_steps, models, nowcast, places
-from transit_risk.plans import quality, restatements, ridership, risk, safety_feeds
+from transit_risk.plans import cleaned, collisions, crash_patterns, explore, injury_model, model_steps, models, nowcast, places
+from transit_risk.plans import quality, restatements, ridership, ridership_forecast, risk, safety_feeds
 from transit_risk.sources.raw_load import landed_inputs, raw_load
 from transit_risk.sources.tables import read_model_inputs
 from transit_risk.sources.warehouse import Warehouse
 
 _MODULES = (
     models, ridership, collisions, safety_feeds, risk, quality, explore, model_steps,
-    injury_model, nowcast, restatements, crash_patterns, places,
+    injury_model, nowcast, restatements, crash_patterns, places, cleaned, ridership_forecast,
 )
 
 
