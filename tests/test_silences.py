@@ -9,7 +9,7 @@ import uuid
 from transit_risk.sources.schemas import RIDERSHIP_COUNTS
 from transit_risk.sources.warehouse import Warehouse, shared_folder
 from transit_risk.streaming.jobs import await_all
-from transit_risk.streaming.silences import changed_silences, read_silences, start_silent_devices
+from transit_risk.streaming.silences import HEARD_DAYS, changed_silences, note_heard_days, read_silences, start_silent_devices
 
 START = dt.date(2024, 1, 1)
 
@@ -38,6 +38,21 @@ def test_silences_while_they_last_and_after_a_restart(spark):
     assert deliver("e", [(1, 37, 1)]) == late | {(3, day(24), None, 14)}
 
 
+def test_a_repeated_batch_changes_nothing(spark):
+    wh = Warehouse(spark, f"{shared_folder(spark)}/tests-{uuid.uuid4().hex}")
+
+    def note(days: range, last: int) -> list[tuple]:
+        """Device 1 is heard on ``days``, device 2 and one without an id on the last day; silences of the first two then known."""
+        rows = [(1, d, d + 1) for d in days] * 2 + [(2, last, last + 1), (None, last, last + 1)]
+        note_heard_days(wh, spark.createDataFrame(rows, "unit_id long, day int, published int"))
+        assert wh.read("analytics", HEARD_DAYS).count() == 3
+        return sorted((r["unit_id"], r["days"]) for r in read_silences(wh).collect() if r["unit_id"])
+
+    assert note(range(100, 130, 3), 130) == []
+    for _ in range(2):
+        assert note(range(150, 191, 20), 190) == [(1, 19), (1, 19), (1, 22), (2, 59)]
+
+
 def test_gaps_equal_those_of_all_days():
     rng = random.Random(8)
     for _ in range(300):

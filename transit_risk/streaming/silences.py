@@ -1,36 +1,36 @@
 """Noticing counting devices that stop reporting, while the ridership stream runs.
 
-For each device the stream keeps the days on which it was lately heard. A row that closes a gap of
-``SILENT_DAYS`` or more reports the silence with its last day. A timer reports it while it still lasts, with no
-further row of that device: the publication times of all other devices move the clock.
+For each device a table keeps the days on which it was lately heard. Every micro-batch is reduced to the
+distinct days of each device and joined with that table once. A day that closes a gap of ``SILENT_DAYS`` or more
+reports the silence with its last day. A silence is also reported while it still lasts, with no further row of
+that device: the latest day heard from any other device is the clock.
 
 Rows may arrive up to eight days after their day, so a reported silence can turn out shorter. It is then
 reported again under the same first day, and readers leave out what is too short. Reports replace each
-other by device and first day, so a batch that is repeated after a failure changes nothing.
+other by device and first day, and are stored before the days. All days that a batch can still touch are kept,
+so a batch that is repeated after a failure changes nothing.
 """
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from transit_risk.sources.warehouse import Warehouse
-from transit_risk.streaming.jobs import ON_TIME_DAYS, agg_sink, replace_keys, ridership_on_time, upsert_sink
+from transit_risk.streaming.jobs import ON_TIME_DAYS, agg_sink, replace_keys, ridership_on_time
 
 SILENT_DAYS = 14
-SILENCES, LATEST_DAY = "device_silences", "device_latest_day"
-_DAY_MS = 24 * 60 * 60 * 1000
-_REPORT = "unit_id long, silent_from date, silent_to date"
-
-
-def _day(number: int) -> dt.date:
-    return dt.date(1970, 1, 1) + dt.timedelta(number)
+SILENCES, HEARD_DAYS = "device_silences", "device_heard_days"
+_EPOCH = dt.date(1970, 1, 1)
+_HEARD = "unit_id long, heard array<int>, open_reported boolean, latest int"
+_NOTED = f"{_HEARD}, reports array<struct<silent_from:date,silent_to:date>>"
+_REPORTS = pa.list_(pa.struct([("silent_from", pa.date32()), ("silent_to", pa.date32())]))
 
 
 def changed_silences(heard: list[int], new: set[int], open_reported: bool, min_days: int = SILENT_DAYS) -> list[tuple[int, int]]:
@@ -49,28 +49,58 @@ def changed_silences(heard: list[int], new: set[int], open_reported: bool, min_d
     return gaps
 
 
-def _listener(min_days: int):
-    def listen(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        heard, open_reported = (list(state.get[0]), state.get[1]) if state.exists else ([], False)
-        reports: list[tuple[int, int | None]]
-        if state.hasTimedOut:
-            reports, open_reported = [(heard[-1] + 1, None)], True
-        else:
-            new = {int(day) for part in rows for day in part["day"].unique()} - set(heard)
-            reports = changed_silences(heard, new, open_reported, min_days)
-            open_reported = open_reported and max(new, default=-1) < heard[-1]
-            days = sorted({*heard, *new})
-            settled = [day for day in days if day < days[-1] - ON_TIME_DAYS]  # no row can come between these any more
-            heard = settled[-1:] + days[len(settled) :]
-        state.update((heard, open_reported))
-        if not open_reported:  # a day early, so that the silence is known once it is long enough
-            state.setTimeoutTimestamp(max((heard[-1] + min_days - 1) * _DAY_MS, state.getCurrentWatermarkMs() + 1))
-        dates = [(key[0], _day(first), None if last is None else _day(last)) for first, last in reports]
-        yield pd.DataFrame(dates, columns=["unit_id", "silent_from", "silent_to"])
+def _listener(latest: int, settled_before: int, min_days: int):
+    """Add the new days of each device to those kept, and report its silences.
+
+    ``latest`` is the latest day heard from any device. No row for a day before ``settled_before`` can come any more.
+    """
+
+    def listen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: tuple[list, ...] = ([], [], [])
+            for heard, open_reported, new in zip(*(batch.column(c).to_pylist() for c in ("heard", "open_reported", "new"))):
+                heard, reports = heard or [], []
+                if new := set(new or ()).difference(heard):
+                    reports = changed_silences(heard, new, open_reported, min_days)
+                    open_reported = open_reported and max(new) < heard[-1]
+                    days = sorted({*heard, *new})
+                else:
+                    days = heard
+                if not open_reported and latest - days[-1] >= min_days:
+                    reports, open_reported = [*reports, (days[-1] + 1, None)], True
+                n_settled = bisect.bisect_left(days, settled_before)
+                for column, value in zip(out, (days[max(n_settled - 1, 0) :], open_reported, [{"silent_from": a, "silent_to": b} for a, b in reports])):
+                    column.append(value)
+            columns = [batch.column("unit_id"), *(pa.array(x, k) for x, k in zip(out[:2], (pa.list_(pa.int32()), pa.bool_())))]
+            columns += [pa.array([latest] * batch.num_rows, pa.int32()), pa.array(out[2], _REPORTS)]
+            yield pa.RecordBatch.from_arrays(columns, ["unit_id", "heard", "open_reported", "latest", "reports"])
 
     return listen
 
 
+def note_heard_days(warehouse: Warehouse, batch: DataFrame, min_days: int = SILENT_DAYS) -> None:
+    """Report the silences that on-time rows (``unit_id, day, published``, in days since 1970) close, shorten or show."""
+    days = F.collect_set("day").alias("new"), F.max("day").alias("last"), F.min("published").alias("published")
+    new = batch.groupBy("unit_id").agg(*days).persist()
+    latest, published = new.agg(F.max("last"), F.min("published")).first()
+    if latest is None:
+        new.unpersist()
+        return
+    if warehouse.exists("analytics", HEARD_DAYS):
+        known = warehouse.read("analytics", HEARD_DAYS)
+        latest = max(latest, known.agg(F.max("latest")).first()[0])
+    else:
+        known = batch.sparkSession.createDataFrame([], _HEARD)
+    known = known.select(F.col("unit_id").alias("known_id"), "heard", "open_reported")
+    both = known.join(new, F.col("known_id").eqNullSafe(F.col("unit_id")), "full_outer")
+    both = both.select(F.coalesce("unit_id", "known_id").alias("unit_id"), "heard", F.coalesce("open_reported", F.lit(False)).alias("open_reported"), "new")
+    noted = both.mapInArrow(_listener(latest, published - ON_TIME_DAYS + 1, min_days), _NOTED).persist()
+    replace_keys(warehouse, SILENCES, noted.select("unit_id", F.inline("reports")), ["unit_id", "silent_from"])
+    warehouse.replace(noted.drop("reports"), "analytics", HEARD_DAYS, register=False)
+    noted.unpersist()
+    new.unpersist()
+
+
 def start_silent_devices(
     stream: DataFrame, warehouse: Warehouse, checkpoint_root: str, available_now: bool = True, min_days: int = SILENT_DAYS
 ) -> list[StreamingQuery]:
@@ -78,27 +108,18 @@ def start_silent_devices(
 
     Read the result with :func:`read_silences`.
     """
-    on_time = stream.where(ridership_on_time())
-    heard = on_time.select("unit_id", F.datediff("Date", F.lit(_day(0))).alias("day"), F.col("as_of").cast("timestamp").alias("as_of"))
-    silences = (
-        heard.withWatermark("as_of", "1 second")
-        .groupBy("unit_id")
-        .applyInPandasWithState(_listener(min_days), _REPORT, "heard array<int>, open_reported boolean", "update", GroupStateTimeout.EventTimeTimeout)
-    )
-    latest = on_time.groupBy(F.lit("all").alias("devices")).agg(F.max("Date").alias("latest_day"))
+    day, published = (F.datediff(c, F.lit(_EPOCH)).alias(name) for c, name in (("Date", "day"), ("as_of", "published")))
+    heard = stream.where(ridership_on_time()).select("unit_id", day, published)
 
-    def report(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(warehouse, SILENCES, batch, ["unit_id", "silent_from"])
+    def note(batch: DataFrame, batch_id: int) -> None:
+        note_heard_days(warehouse, batch, min_days)
 
-    return [
-        agg_sink(silences, report, f"{checkpoint_root}/silences", available_now),
-        agg_sink(latest, upsert_sink(warehouse, LATEST_DAY, ["devices"]), f"{checkpoint_root}/latest_day", available_now),
-    ]
+    return [agg_sink(heard, note, f"{checkpoint_root}/silences", available_now)]
 
 
 def read_silences(warehouse: Warehouse, min_days: int = SILENT_DAYS) -> DataFrame:
     """The silences so far: ``unit_id, silent_from, silent_to, days``; one that lasts has no last day and counts to the latest day heard from any device."""
-    latest = warehouse.read("analytics", LATEST_DAY).agg(F.max("latest_day")).first()[0]
-    days = (F.datediff(F.coalesce("silent_to", F.lit(latest)), "silent_from") + 1).cast("int")
-    silences = warehouse.read("analytics", SILENCES).withColumn("days", days)
+    latest = warehouse.read("analytics", HEARD_DAYS).agg(F.max("latest")).first()[0]
+    last_day = F.coalesce("silent_to", F.lit(_EPOCH + dt.timedelta(latest)))
+    silences = warehouse.read("analytics", SILENCES).withColumn("days", (F.datediff(last_day, "silent_from") + 1).cast("int"))
     return silences.where(F.col("days") >= min_days)
