@@ -87,12 +87,16 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str,
     """One row per key: the row that ranks first by ``order``; exact repeats collapse.
 
     NULL key values form groups of their own, as in ``GROUP BY``. A full tie on the ordering
-    is broken by the remaining columns in table order, so every run picks the same row.
+    is broken by the remaining columns in table order, so every run picks the same row. Keys and
+    columns that the ordering holds as they are travel once, which keeps the shuffled rows small.
     """
     for_min = _use_min(df, order)
-    packed = F.struct(ordering_key(df, order, for_min).alias("_order"), F.struct(*df.columns).alias("_row"))
+    as_is = {name: f"_w._order._k{i}" for i, (name, direction) in enumerate(order) if direction == ("asc" if for_min else "desc")}
+    rest = [c for c in df.columns if c not in keys and c not in as_is]
+    packed = F.struct(ordering_key(df, order, for_min).alias("_order"), *rest)
     pick = F.min(packed) if for_min else F.max(packed)
-    return df.groupBy(*keys).agg(pick.alias("_w")).select("_w._row.*")
+    latest = df.groupBy(*keys).agg(pick.alias("_w"))
+    return latest.select(*(F.col(c if c in keys else as_is.get(c, f"_w.{c}")).alias(c) for c in df.columns))
 
 
 def merge_latest(

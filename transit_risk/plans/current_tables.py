@@ -7,8 +7,9 @@ a join against the incoming keys tells them from the rest, which passes straight
 
 Many small batches (daily ridership revisions, streamed person rows) are merged on read
 instead: each batch is appended as a complete part without a shuffle, readers take the
-latest row per key over the stored version and its parts, and the parts are compacted into
-a new version every so many batches.
+latest row per key over the stored version and its parts. Every so many parts, the newest are
+joined with older ones of their size, and the stored version is rewritten only when the parts
+have grown to a good share of it. So the rows written follow the batches, not their number times the table.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ from transit_risk.operators.latest import (
     merge_latest,
 )
 from transit_risk.plans.collisions import collision_persons_latest, quarantine_missing_ids
-from transit_risk.sources.warehouse import Warehouse
+from transit_risk.sources.warehouse import Warehouse, folder_bytes
+
+#: Parts of less than this fraction (one in so many) of the stored table's size touch few of its keys.
+SMALL_SHARE = 50
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -100,7 +104,8 @@ def upsert_log(
     """Merge ``incoming`` by appending it; readers resolve keys with :func:`read_current`.
 
     A merge writes only the batch (no shuffle), so its cost follows the batch, not the table.
-    Every ``compact_every`` parts the table is rewritten as one version with one row per key.
+    From ``compact_every`` parts on, the newest parts become one, with every older part of up to twice
+    their size. Once this includes the stored version, the table is rewritten with one row per key.
     Appending the same batch twice leaves exact repeats, which the latest-row step collapses,
     so a replayed batch changes nothing; a part is only read once complete, so a stopped
     merge loses nothing.
@@ -112,16 +117,33 @@ def upsert_log(
         return
     warehouse.append(incoming, layer, name, register=False)
     if len(parts) >= compact_every:
-        warehouse.replace(read_current(warehouse, layer, name, keys, order), layer, name, register=False)
+        parts = warehouse.current_parts(layer, name)
+        sizes = [folder_bytes(warehouse.spark, part) for part in parts]
+        start = len(parts) - 1
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        if start == 0:
+            warehouse.replace(read_current(warehouse, layer, name, keys, order), layer, name, register=False)
+        elif start < len(parts) - 1:
+            warehouse.merge_appends(layer, name, parts[start:])
 
 
 def compact(
     warehouse: Warehouse, layer: str, name: str, keys: Sequence[str], order: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """Store a table kept by :func:`upsert_log` with one row per key, for readers by name, and return it."""
-    if warehouse.pending_appends(layer, name):
-        return warehouse.replace(read_current(warehouse, layer, name, keys, order), layer, name)
-    return warehouse.read(layer, name)
+    """Store a table kept by :func:`upsert_log` with one row per key, for readers by name, and return it.
+
+    If the parts merged since the stored version are small beside it, only the keys that they touch are shuffled.
+    """
+    stored, *parts = warehouse.current_parts(layer, name)
+    if not parts:
+        return warehouse.read(layer, name)
+    read, size = warehouse.spark.read.parquet, lambda part: folder_bytes(warehouse.spark, part)
+    if SMALL_SHARE * sum(map(size, parts)) <= size(stored):
+        current = merge_into(read(stored), read(*parts), keys, order)
+    else:
+        current = read_current(warehouse, layer, name, keys, order)
+    return warehouse.replace(current, layer, name)
 
 
 def upsert_ridership_batches(

@@ -29,6 +29,7 @@ LAYERS = ("raw", "analytics")
 _NAME = re.compile(r"^[A-Za-z0-9_]+$")
 _VERSION = re.compile(r"^v[0-9]{20}-[0-9a-f]{8}$")
 _APPEND = re.compile(r"^a[0-9]{20}-([0-9a-f]{8}|[0-9a-f]{32})$")
+_MERGED = re.compile(r"^m([0-9]{20})-([0-9]{20})-[0-9a-f]{8}$")
 _SUCCESS = "_SUCCESS"
 _BUILD_MARK = "_BUILD-"
 
@@ -87,6 +88,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def _touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
@@ -106,6 +113,16 @@ def validate_table_name(name: str) -> str:
     return name.lower()
 
 
+def _span(part: str) -> tuple[str, str]:
+    """The times of the first and the last append that a part holds."""
+    merged = _MERGED.match(part)
+    return (merged[1], merged[2]) if merged else (part[1:21], part[1:21])
+
+
+def _within(span: tuple[str, str], merged: list[str], spans: dict[str, tuple[str, str]]) -> bool:
+    return any(spans[m][0] <= span[0] and span[1] <= spans[m][1] for m in merged)
+
+
 class Warehouse:
     """Versioned Parquet tables in layers ``raw`` and ``analytics`` under one root folder."""
 
@@ -144,7 +161,7 @@ class Warehouse:
         """The folders that make up the table now: the latest full version and later appends.
 
         Versions are checked from the newest down, so the cost does not grow with the number
-        of versions kept.
+        of versions kept. Appends that were merged into one part are read from that part.
         """
         base = self.table_dir(layer, name)
         children = list_children(self.spark, base)
@@ -152,10 +169,18 @@ class Warehouse:
             (v for v in reversed(children) if _VERSION.match(v) and self._is_complete(f"{base}/{v}")), None
         )
         stamp = latest[1:] if latest else ""
+        spans = {m: _span(m) for m in children if _MERGED.match(m) or _APPEND.match(m)}
+        merged: list[str] = []  # widest first, so that one that was merged again is left out
+        for m in sorted((m for m in spans if _MERGED.match(m) and spans[m][0] > stamp[:20]), key=lambda m: (spans[m][0], -int(spans[m][1]))):
+            if not _within(spans[m], merged, spans) and self._is_complete(f"{base}/{m}"):
+                merged.append(m)
         appends = [
-            a for a in children if _APPEND.match(a) and a[1:] > stamp and self._is_complete(f"{base}/{a}")
+            a
+            for a in spans
+            if _APPEND.match(a) and a[1:] > stamp and not _within(spans[a], merged, spans) and self._is_complete(f"{base}/{a}")
         ]
-        return ([f"{base}/{latest}"] if latest else []) + [f"{base}/{a}" for a in appends]
+        later = sorted([*merged, *appends], key=lambda p: spans[p])
+        return ([f"{base}/{latest}"] if latest else []) + [f"{base}/{p}" for p in later]
 
     def latest_version(self, layer: str, name: str) -> str | None:
         parts = self.current_parts(layer, name)
@@ -167,7 +192,7 @@ class Warehouse:
     def pending_appends(self, layer: str, name: str) -> int:
         """How many appended parts lie on top of the latest full version."""
         parts = self.current_parts(layer, name)
-        return sum(1 for p in parts if _APPEND.match(p.rsplit("/", 1)[1]))
+        return sum(1 for p in parts if not _VERSION.match(p.rsplit("/", 1)[1]))
 
     def built_by(self, layer: str, name: str) -> set[str]:
         """Build ids recorded on the latest full version (see ``replace(build_id=...)``)."""
@@ -245,6 +270,15 @@ class Warehouse:
         if register:
             self._register(layer, name)
 
+    def merge_appends(self, layer: str, name: str, parts: list[str]) -> None:
+        """Store neighbouring appended ``parts`` of :meth:`current_parts` as one part, with the same rows.
+
+        The earlier parts stay readable, and are left out once the new one is complete.
+        """
+        spans = [_span(p.rsplit("/", 1)[1]) for p in parts]
+        target = f"{self.table_dir(layer, name)}/m{spans[0][0]}-{spans[-1][1]}-{uuid.uuid4().hex[:8]}"
+        self._write(self.spark.read.parquet(*parts), target, None)
+
     def _register(self, layer: str, name: str) -> None:
         qualified = f"{layer}.{validate_table_name(name)}"
         parts = self.current_parts(layer, name)
