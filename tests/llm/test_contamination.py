@@ -5,12 +5,16 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import corpus
 from transit_risk.llm import contamination
+from transit_risk.llm.words import ALPHANUMERIC, split_words
 
 
 def words(text: str | None) -> list[str]:
@@ -87,3 +91,17 @@ def test_repeated_words_make_one_phrase():
     word = np.full(1000, 7, np.uint64)
     ((phrases, first, owners),) = contamination.Phrases([("a", word), ("b", word[:500])], 13).groups
     assert len(phrases) == 1 and first.tolist() == [0, 2] and owners.tolist() == [0, 1]
+
+
+def test_a_task_holds_few_times_the_text_it_searches():
+    text = "some words of a plain text " * 400
+    phrase = split_words(pa.array(["a phrase that no text has"]), ALPHANUMERIC).hashes
+    block = SimpleNamespace(value=contamination.Phrases([("a", phrase)], 13))
+    batch = pa.RecordBatch.from_pydict({"row": range(800), "doc_id": range(800), "text": [text] * 800})
+    tracemalloc.start()
+    try:
+        n_rows = sum(found.num_rows for found in contamination._search(block, 1)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_rows == 800 and peak < 6 * batch.nbytes

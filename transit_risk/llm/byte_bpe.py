@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from transit_risk.llm.token_counts import merge_pairs
-from transit_risk.llm.words import expand, int_list, slices
+from transit_risk.llm.words import SMALL_SLICE_BYTES, expand, int_list, slices
 from transit_risk.sources.tables import read_table
 
 #: The split pattern of the rank files.
@@ -186,7 +186,7 @@ def encode(documents: DataFrame, ranks: str) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(ranks)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             ids = int_list(*bpe.encode(batch.column("text").to_pylist()), pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), ids], ["doc_id", "ids"])
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_risk.llm.scratch import Scratch, without
-from transit_risk.llm.words import ALPHANUMERIC, expand, int_list, slices, split_words
+from transit_risk.llm.words import ALPHANUMERIC, SMALL_SLICE_BYTES, expand, int_list, slices, split_words
 from transit_risk.sources.tables import read_table
 
 #: Bound on the benchmark words sent to the tasks at once (about 100 bytes each as phrases).
@@ -130,7 +130,7 @@ def _names_by_row(documents: list[np.ndarray], owners: list[np.ndarray], names:
 def _search(shared, slop: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: Phrases = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             words = split_words(batch.column("text"), ALPHANUMERIC)
             first, n_rows = words.first, batch.num_rows
             terms = np.full(len(words.hashes), -1, np.int32)

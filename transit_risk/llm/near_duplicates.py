@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from transit_risk.llm.components import components
 from transit_risk.llm.scratch import Scratch, likely_among, without
-from transit_risk.llm.words import NON_SPACE, mix, run_hashes, slices, split_words
+from transit_risk.llm.words import NON_SPACE, SMALL_SLICE_BYTES, mix, run_hashes, slices, split_words
 from transit_risk.sources.tables import read_table
 
 BINS, ROWS = 128, 4
@@ -70,7 +70,7 @@ def band_keys(signed: np.ndarray) -> np.ndarray:
 
 def _sketches(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             words = split_words(batch.column("text"), NON_SPACE)
             sets = [shingle_set(words.hashes[a:b], size) for a, b in zip(words.first, words.first[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -88,7 +88,7 @@ def _sketches(size: int):
 
 def _full_sets(size: int):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             words = split_words(batch.column("text"), NON_SPACE)
             sets = [shingle_set(words.hashes[a:b], size).view(np.int64) for a, b in zip(words.first, words.first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transit_risk.llm.scratch import Scratch
-from transit_risk.llm.words import NON_SPACE, SLICE_BYTES, byte_table, slices, split_words, text_bytes
+from transit_risk.llm.words import NON_SPACE, SMALL_SLICE_BYTES, byte_table, slices, split_words, text_bytes
 from transit_risk.sources.tables import read_table
 
 #: Most labelled texts that training uses.
@@ -45,10 +45,6 @@ _CLASSES = {
 FEATURES = [*_CLASSES, "words", "word_length", "distinct_words", "distinct_lines", "short_words"]
 
 
-#: Text measured at once in a task; the statistics take about 50 bytes for each of its bytes.
-_SLICE_BYTES = SLICE_BYTES // 2
-
-
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row of ``FEATURES`` for each text; shares are per byte, word or line."""
     data, offsets = text_bytes(texts)
@@ -143,7 +139,7 @@ class AdditiveModel:
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=_SLICE_BYTES):
+    for batch in slices(batches, size=SMALL_SLICE_BYTES):
         values = pa.array(list(text_features(batch.column("text"))), pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([batch.column("quality").cast(pa.int32()), values], ["quality", "features"])
 
@@ -174,7 +170,7 @@ def quality_scores(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=_SLICE_BYTES):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             yield batch.append_column("quality_score", pa.array(model.score(text_features(batch.column("text"))), pa.float64()))
 
     rest = documents.drop("quality_score")
@@ -185,7 +181,7 @@ def drop_poor(documents: DataFrame, model: AdditiveModel, least: float = GOOD) -
     """``documents`` whose text scores at least ``least``, with all their columns."""
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=_SLICE_BYTES):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             yield batch.filter(pa.array(model.score(text_features(batch.column("text"))) >= least))
 
     return documents.mapInArrow(good, documents.schema)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_risk.llm.scratch import Scratch, likely_among, without
-from transit_risk.llm.words import NON_SPACE, SLICE_BYTES, mix, run_hashes, slices, split_words, text_bytes
+from transit_risk.llm.words import NON_SPACE, SMALL_SLICE_BYTES, mix, run_hashes, slices, split_words, text_bytes
 from transit_risk.sources.tables import read_table
 
 #: Words whose hash makes a position an anchor.
@@ -43,8 +43,6 @@ NEIGHBOURS = 8
 #: Anchors occurring at least this often are looked up in every task; more often, if there would be more than ``LOOKED_UP`` of them.
 COMMON, LOOKED_UP = 256, 1 << 16
 _WORD = 4
-#: Text searched for anchors at once in a task; hashing its words takes about 35 bytes for each of its bytes.
-_SLICE_BYTES = SLICE_BYTES // 4
 
 _SUFFIX = "following binary, preceding binary, doc_id long, position int"
 _MATCH = "doc_id long, low int, high int, later_low int, later_high int, window long"
@@ -84,7 +82,7 @@ def _anchor_rows(min_words: int):
     before = min_words - RUN
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=_SLICE_BYTES):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             words = split_words(batch.column("text"), NON_SPACE)
             out: tuple[list, ...] = ([], [], [], [], [], [])
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), words.first, words.first[1:]):
@@ -107,7 +105,7 @@ def _suffix_rows(min_words: int):
     before = min_words - RUN
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=_SLICE_BYTES):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             words = split_words(batch.column("text"), NON_SPACE)
             out: tuple[list, ...] = ([], [], [], [])
             for doc_id, positions, a, b in zip(batch.column("doc_id").to_pylist(), batch.column("positions").to_pylist(), words.first, words.first[1:]):
@@ -375,7 +373,7 @@ def _cut(column: str):
     """Remove the word spans in ``column`` from each text, and that column."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SMALL_SLICE_BYTES):
             words = split_words(batch.column("text"), NON_SPACE)
             _, offsets = text_bytes(batch.column("text"))
             texts = []

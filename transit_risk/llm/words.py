@@ -15,6 +15,10 @@ import pyarrow as pa
 
 #: Text handled at once in a task; a longer single text is handled alone.
 SLICE_BYTES = 4 << 20
+#: The same for steps that hold many times the size of the text; two or more tasks share an executor's memory.
+SMALL_SLICE_BYTES = SLICE_BYTES // 4
+#: Text whose words are hashed at once, which takes about 35 bytes for each of its bytes.
+_HASHED_BYTES = 1 << 18
 _COLUMNS = 64
 
 
@@ -88,7 +92,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, keep_case: bool = False
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
-    step = np.searchsorted(starts, np.arange(0, len(data) + SLICE_BYTES, SLICE_BYTES))
+    step = np.searchsorted(starts, np.arange(0, len(data) + _HASHED_BYTES, _HASHED_BYTES))
     table = _EXACT_CODES if keep_case else _CODES
     parts = [_hash_words(data, starts[a:b], ends[a:b], table) for a, b in zip(step, step[1:]) if b > a]
     hashes = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
